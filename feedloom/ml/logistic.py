@@ -66,7 +66,7 @@ def fit_per_key(
     one shard that is the answer. With more, their mean is the start of a Newton search whose sums
     Spark aggregates over all samples, so the largest key needs neither one task nor many passes.
     """
-    scaling = fit_scaling(samples, keys, also=LABEL_COUNTS)
+    scaling = fit_scaling(samples, keys, also=LABEL_COUNTS).where("up_samples NOT IN (0, samples)")
     design = standardize(samples, scaling, keys).selectExpr(
         *keys,
         "seq",
