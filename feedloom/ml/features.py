@@ -1,5 +1,6 @@
 """Samples from priced ticks. The features ``d1`` to ``d5`` are the last moves, oldest first."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.numbers import ratio_or_zero
 from feedloom.functions.times import whole_second_ms
 from feedloom.operators.ticks import number_ticks
-from feedloom.plans.ordered import with_history
+from feedloom.plans.ordered import lag_names, with_history, with_lags
 
 LAGS = 5
 FEATURES = tuple(f"d{number}" for number in range(1, LAGS + 1))
@@ -18,13 +19,8 @@ THRESHOLD = 0.0005
 
 def delta_features(ticks: DataFrame, lags: int = LAGS) -> DataFrame:
     """Add the features to every tick that has ``lags`` predecessors."""
-    prices = [f"_price{back}" for back in range(lags, 0, -1)]
-
-    def add_lags(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns(_lagged("price", lags, window))
-
-    rows = with_history(ticks, lags, add_lags)
-    return rows.selectExpr(*ticks.columns, *_differences([*prices, "price"]))
+    rows = with_history(ticks, lags, partial(with_lags, name="price", count=lags))
+    return rows.selectExpr(*ticks.columns, *_differences(lag_names("price", lags)))
 
 
 def next_move_samples(ticks: DataFrame, lags: int = LAGS) -> DataFrame:
@@ -33,16 +29,15 @@ def next_move_samples(ticks: DataFrame, lags: int = LAGS) -> DataFrame:
     A sample is assembled at the tick after it, so that a look backwards is all it needs.
     """
     carried = [name for name in ticks.columns if name not in ("product_id", "price")]
-    prices = [f"_price{back}" for back in range(lags + 1, 0, -1)]
 
     def add_lags(rows: DataFrame, window: WindowSpec) -> DataFrame:
         others = {f"_{name}1": F.lag(name).over(window) for name in carried}
-        return rows.withColumns({**_lagged("price", lags + 1, window), **others})
+        return with_lags(rows, window, "price", lags + 1).withColumns(others)
 
     return with_history(ticks, lags + 1, add_lags).selectExpr(
         "product_id",
         *(f"_{name}1 AS {name}" for name in [*carried, "price"]),
-        *_differences(prices),
+        *_differences(lag_names("price", lags + 1)[:-1]),
         "price AS next_price",
         "IF(price > _price1, 1, 0) AS label",
     )
@@ -65,13 +60,10 @@ def current_move_samples(ticks: DataFrame, threshold: float = THRESHOLD) -> Data
     exceeds the threshold, else -1. That move is also the last feature, so the label leaks; use
     :func:`next_return_samples` to measure real foresight.
     """
-
-    def add_lags(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns(_lagged("tick", LAGS, window))
-
+    add_lags = partial(with_lags, name="tick", count=LAGS)
     tick = F.struct(whole_second_ms(F.col("ts")).alias("ts_ms"), "seq", "price").alias("tick")
     rows = with_history(ticks.select("seq", "product_id", tick), LAGS, add_lags)
-    in_time_order = F.sort_array(F.array(*(f"_tick{back}" for back in range(LAGS, 0, -1)), "tick"))
+    in_time_order = F.sort_array(F.array(*lag_names("tick", LAGS)))
     prices = [f"recent[{place}].price" for place in range(LAGS + 1)]
     return (
         rows.withColumn("recent", in_time_order)
@@ -97,9 +89,5 @@ def _exceeds(earlier: Column, later: Column, threshold: float) -> Column:
     return F.when(ratio_or_zero(later - earlier, earlier) > threshold, 1).otherwise(-1)
 
 
-def _lagged(name: str, count: int, window: WindowSpec) -> dict[str, Column]:
-    return {f"_{name}{back}": F.lag(name, back).over(window) for back in range(1, count + 1)}
-
-
 def _differences(prices: list[str]) -> list[str]:
     return [f"{b} - {a} AS d{number}" for number, (a, b) in enumerate(pairwise(prices), start=1)]

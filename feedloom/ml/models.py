@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.ml.features import delta_features
+from feedloom.ml.features import FEATURES, delta_features
 from feedloom.ml.preparation import Z_SCORES, with_z_scores
 from feedloom.plans.joins import join_facts
 from feedloom.schemas import ddl
@@ -46,7 +46,7 @@ class DirectionModels:
 
     def predict(self, ticks: DataFrame) -> DataFrame:
         """:meth:`score` every priced tick that has enough predecessors."""
-        return self.score(delta_features(ticks))
+        return self.score(delta_features(ticks)).drop(*FEATURES)
 
     def score(self, samples: DataFrame) -> DataFrame:
         """Add ``prediction``, ``prob_up`` and ``prob_not_up``. Products without a model drop out."""

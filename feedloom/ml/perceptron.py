@@ -25,7 +25,8 @@ def learn(
     Some rows also note the ``weights`` reached; :func:`final_weights` picks the last. Products begin
     at zero unless they have a row in ``start``, which comes out again without a prediction.
     """
-    rows = samples.withColumn("weights", F.lit(None).cast("array<double>"))
+    # Empty rather than null: Arrow takes quadratic time to write a long run of null lists.
+    rows = samples.withColumn("weights", F.array().cast("array<double>"))
     if start is not None:
         rows = rows.unionByName(start, allowMissingColumns=True)
     kept = rows.drop(*FEATURES, "weights").dtypes

@@ -1,4 +1,4 @@
-"""The jobs that train one direction model per product and save it for serving."""
+"""The batch jobs that train one direction model per product, save them and score with them."""
 
 from dataclasses import dataclass
 
@@ -40,12 +40,17 @@ def stored_samples(ticks: DataFrame) -> DataFrame:
 
 def train_from_table(spark: SparkSession, ticks_path: str, model_path: str) -> DataFrame:
     """Fit and save a model for every product of a tick table whose samples have both labels."""
-    ticks = Location(spark, ticks_path).require("tick table").read(TICK)
-    models = fit_per_key(stored_samples(priced(ticks)))
+    models = fit_per_key(stored_samples(_stored_ticks(spark, ticks_path)))
     save_models(models, model_path)
     return models
 
 
+def score_table(spark: SparkSession, ticks_path: str, model_path: str) -> DataFrame:
+    """Load the saved models and predict the next move at every tick of a tick table."""
+    models = DirectionModels.load(spark, model_path)
+    return models.predict(_stored_ticks(spark, ticks_path))
+
+
 def train_from_topic(
     spark: SparkSession, topic: str, model_path: str, product: str | None = None
 ) -> Training:
@@ -80,3 +85,7 @@ def census(ticks: DataFrame, samples: DataFrame) -> DataFrame:
     return counted.selectExpr(
         "*", "try_divide(up_samples, samples) AS up_share", f"{_ENOUGH_DATA} AS has_enough_data"
     )
+
+
+def _stored_ticks(spark: SparkSession, path: str) -> DataFrame:
+    return priced(Location(spark, path).require("tick table").read(TICK)).drop("ts")

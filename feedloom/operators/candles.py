@@ -17,6 +17,7 @@ PARTIAL_CANDLE = (
     f"product_id string, bar_start_ms bigint, first {_TICK}, high double, low double, last {_TICK}"
 )
 
+_MERGED = ("min(first) AS first", "max(high) AS high", "min(low) AS low", "max(last) AS last")
 _BARS_PER_RUN = 4096
 
 
@@ -24,41 +25,54 @@ def candles(
     ticks: DataFrame,
     bar: timedelta = ONE_MINUTE,
     keys: Sequence[str] = ("product_id",),
-    arrival: Sequence[str] = ("seq",),
+    logs: Sequence[str] = (),
 ) -> DataFrame:
     """One candle per key and epoch-aligned bar that holds a tick, with its ``tick_count``.
 
-    Open and close follow trade time; the ``arrival`` columns settle equal times.
+    Open and close follow trade time, and ``seq`` settles equal times. If the ticks come from several
+    logs, one after the other, the ``logs`` columns give that order.
     """
-    return finish_candles(partial_candles(ticks, bar, keys, arrival))
+    return finish_candles(partial_candles(ticks, bar, keys, logs))
 
 
 def partial_candles(
     ticks: DataFrame,
     bar: timedelta = ONE_MINUTE,
     keys: Sequence[str] = ("product_id",),
-    arrival: Sequence[str] = ("seq",),
+    logs: Sequence[str] = (),
 ) -> DataFrame:
-    """Candles that still know their ``first`` and ``last`` tick, so that others can be merged in."""
-    tick = F.struct("ts", *arrival, "price")
+    """Candles that still know their ``first`` and ``last`` tick, so that others can be merged in.
+
+    To compare (time, position) pairs Spark would sort all ticks. Within one stretch of positions the
+    pair fits a single integer, which a hash aggregate handles; only the stretches are then sorted.
+    """
+    bar_micros = millis(bar) * 1000
+    bits = 63 - bar_micros.bit_length()
+    place = f"shiftleft(pmod(unix_micros(ts), {bar_micros}L), {bits}) + pmod(seq, {1 << bits}L)"
     start = floor_to(F.unix_millis("ts"), millis(bar)).alias("bar_start_ms")
-    return ticks.groupBy(*keys, start).agg(
-        F.min(tick).alias("first"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max(tick).alias("last"),
-        F.count("*").alias("tick_count"),
+
+    def tick_at(end: str) -> str:
+        fields = (f"{end}({name}, place) AS {name}" for name in ("ts", *logs, "seq", "price"))
+        return f"struct({', '.join(fields)})"
+
+    stretches = (
+        ticks.withColumn("place", F.expr(place))
+        .groupBy(*keys, start, *logs, F.shiftright("seq", bits))
+        .agg(
+            F.expr(tick_at("min_by")).alias("first"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.expr(tick_at("max_by")).alias("last"),
+            F.count("*").alias("tick_count"),
+        )
     )
+    merged = (*_MERGED, "sum(tick_count) AS tick_count")
+    return stretches.groupBy(*keys, "bar_start_ms").agg(*map(F.expr, merged))
 
 
 def merge_candles(partials: DataFrame) -> DataFrame:
     """Combine partial candles of the same bar. Merging one twice changes nothing."""
-    return partials.groupBy("product_id", "bar_start_ms").agg(
-        F.min("first").alias("first"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max("last").alias("last"),
-    )
+    return partials.groupBy("product_id", "bar_start_ms").agg(*map(F.expr, _MERGED))
 
 
 def finish_candles(partials: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from feedloom.functions.json_text import read_object
 from feedloom.functions.numbers import ratio_or_zero, read_number
-from feedloom.plans.ordered import with_history
+from feedloom.plans.ordered import lag_names, with_history, with_lags
 from feedloom.schemas import texts
 
 RSI_PERIOD = 100
@@ -25,43 +27,49 @@ def rsi(ticks: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     if period < 2:
         raise ValueError("the period must be at least 2")
 
-    def index(rises: Column, falls: Column) -> Column:
-        return F.when(falls == 0, 100.0).otherwise(F.round(100 - 100 / (1 + rises / falls), 4))
+    def index(rises: str, falls: str) -> str:
+        return f"IF({falls} = 0, 100, round(100 - 100 / (1 + ({rises}) / ({falls})), 4))"
 
-    def add_sums(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        rows = rows.withColumn("move", F.col("price") - F.lag("price").over(window))
-        rows = rows.selectExpr("*", "greatest(move, 0) AS rise", "greatest(-move, 0) AS fall")
-        return _with_trailing_sums(rows, window, ["rise", "fall"], period - 1)
-
-    rises, falls = F.col("rise_before"), F.col("fall_before")
-    return with_history(ticks, period, add_sums).select(
+    last_rise, last_fall = _move_sums(lag_names("price", 1))
+    return with_history(ticks, period, partial(_add_earlier_moves, moves=period - 1)).selectExpr(
         *ticks.columns,
-        index(rises, falls).alias("rsi14"),
-        index(rises + F.col("rise"), falls + F.col("fall")).alias("rsi_with_last"),
+        index("rises", "falls") + " AS rsi14",
+        index(f"rises + {last_rise}", f"falls + {last_fall}") + " AS rsi_with_last",
     )
 
 
-def _with_trailing_sums(
-    rows: DataFrame, window: WindowSpec, names: Sequence[str], length: int
-) -> DataFrame:
-    """Add ``<name>_before``, each column's sum over the ``length`` rows before the current one.
+def _add_earlier_moves(rows: DataFrame, window: WindowSpec, moves: int) -> DataFrame:
+    """Add the summed ``rises`` and ``falls`` of the ``moves`` that end at the previous tick.
 
-    Spark adds up a sliding frame afresh for every row. Summing short runs and then the runs takes
-    about the square root of that work, and unlike a difference of running totals loses no digits.
+    Spark adds up a sliding frame afresh for every row. Summing a short run and then the earlier runs
+    takes about the square root of that work, and unlike a difference of running totals loses no digits.
     """
-    run = math.isqrt(2 * length)
-    whole_runs = length // run * run
+    run = math.isqrt(moves)
+    runs, rest = divmod(moves, run)
+    # The newest stretch also takes the moves that do not fill a run.
+    earlier = lag_names("price", run + rest + 1)[:-1]
+    (run_rises, run_falls), (rises, falls) = _move_sums(earlier[rest:]), _move_sums(earlier)
+    rows = with_lags(rows, window, "price", len(earlier)).selectExpr(
+        *rows.columns,
+        earlier[-1],
+        f"{run_rises} AS _run_rises",
+        f"{run_falls} AS _run_falls",
+        f"{rises} AS rises",
+        f"{falls} AS falls",
+    )
+
+    def total(name: str) -> Column:
+        older = (F.lag(f"_run_{name}", rest + run * back).over(window) for back in range(1, runs))
+        return sum(older, F.col(name))
 
-    def sums(frame: WindowSpec) -> Column:
-        return F.struct(*(F.sum(name).over(frame).alias(name) for name in names))
+    return rows.withColumns({"rises": total("rises"), "falls": total("falls")})
 
-    pieces = {f"_run{lag}": F.lag("_run", lag).over(window) for lag in range(run, whole_runs, run)}
-    if whole_runs < length:
-        pieces["_rest"] = sums(window.rowsBetween(-length, -whole_runs - 1))
-    rows = rows.withColumn("_run", sums(window.rowsBetween(-run, -1))).withColumns(pieces)
-    parts = ["_run", *pieces]
-    totals = (" + ".join(f"{part}.{name}" for part in parts) + f" AS {name}_before" for name in names)
-    return rows.selectExpr("*", *totals).drop(*parts)
+
+def _move_sums(prices: Sequence[str]) -> tuple[str, str]:
+    """The sum of the rises and that of the falls along some price columns, oldest first."""
+    rises = " + ".join(f"greatest({b} - {a}, 0)" for a, b in pairwise(prices))
+    falls = " + ".join(f"greatest({a} - {b}, 0)" for a, b in pairwise(prices))
+    return rises, falls
 
 
 def read_rsi_messages(messages: DataFrame) -> DataFrame:
@@ -96,15 +104,21 @@ class SignalRule:
         return max(self.length - 1, self.momentum_lag)
 
     def add_bands(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
-        """Add ``sma`` and the bands, population deviations above and below it."""
-        frame = window.rowsBetween(1 - self.length, Window.currentRow)
-        width = F.stddev_pop("price").over(frame) * self.deviations
+        """Add ``sma`` and the bands, population deviations above and below it.
+
+        Arithmetic on lagged prices compiles to straight code, which a sliding aggregate does not.
+        The mean is taken around the newest price, so that equal prices give exactly that price.
+        """
+        prices = lag_names("price", self.length - 1)
+        offsets = " + ".join(f"({price} - price)" for price in prices)
+        squares = " + ".join(f"({price} - sma) * ({price} - sma)" for price in prices)
+        width = f"{self.deviations!r}D * sqrt(({squares}) / {self.length})"
         return (
-            rows.withColumns({"_mean": F.avg("price").over(frame), "_width": width})
-            # Summing equal prices can miss their value by a last digit; their deviation is exactly 0.
-            .selectExpr("*", "IF(_width = 0, price, _mean) AS sma")
+            with_lags(rows, window, "price", self.length - 1)
+            .selectExpr("*", f"price + ({offsets}) / {self.length} AS sma")
+            .selectExpr(*rows.columns, "sma", f"{width} AS _width")
             .selectExpr("*", "sma + _width AS upper_band", "sma - _width AS lower_band")
-            .drop("_mean", "_width")
+            .drop("_width")
         )
 
     def add_signal(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -115,7 +129,7 @@ class SignalRule:
             WHEN momentum < 0 AND price >= upper_band - abs(upper_band) * {self.tolerance!r}D
                 THEN 'PUT_BUY'
         END"""
-        rows = _add_momentum(self.add_bands(rows, window), window, self.momentum_lag)
+        rows = self.add_bands(_add_momentum(rows, window, self.momentum_lag), window)
         return rows.withColumn("signal_type", F.expr(signal))
 
 
@@ -129,11 +143,7 @@ def bollinger_bands(ticks: DataFrame, length: int = 20, deviations: float = 2.0)
 
 def momentum(ticks: DataFrame, lag: int = MOMENTUM_LAG) -> DataFrame:
     """Add ``momentum``: the price minus that ``lag`` ticks earlier, or 0 if there is none."""
-
-    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return _add_momentum(rows, window, lag)
-
-    return with_history(ticks, lag, compute, keep_warmup=True)
+    return with_history(ticks, lag, partial(_add_momentum, lag=lag), keep_warmup=True)
 
 
 def _add_momentum(rows: DataFrame, window: WindowSpec, lag: int) -> DataFrame:
@@ -143,7 +153,9 @@ def _add_momentum(rows: DataFrame, window: WindowSpec, lag: int) -> DataFrame:
 
 def trading_signals(ticks: DataFrame, rule: SignalRule = STANDARD_RULE) -> DataFrame:
     """The ticks at which the rule fires, with no cool-down, and the figures behind each."""
-    signals = with_history(ticks, rule.depth, rule.add_signal).where("signal_type IS NOT NULL")
+    # A filter would be pushed below the bands and repeat their arithmetic for every use of them.
+    if_any = F.explode(F.when(F.isnotnull("signal_type"), F.array("signal_type")))
+    signals = with_history(ticks, rule.depth, rule.add_signal).withColumn("signal_type", if_any)
     return signals.withColumn("confidence", F.lit(rule.confidence))
 
 

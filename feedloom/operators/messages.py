@@ -32,7 +32,7 @@ def json_table(
 ) -> DataFrame:
     """A typed table over messages that :func:`to_messages` wrote, led by the columns to ``keep``."""
     row = F.from_json("payload", ddl(fields), {"timeZone": "UTC"})
-    return messages.select(*keep, F.inline(F.array(row)))
+    return messages.select(*map(F.expr, keep), F.inline(F.array(row)))
 
 
 def finite_numbers(archive: DataFrame) -> DataFrame:

@@ -59,6 +59,17 @@ def with_history(
     return reduce(DataFrame.unionByName, finished).where("_due").drop("_due", "_block", "_place")
 
 
+def with_lags(rows: DataFrame, window: WindowSpec, name: str, count: int) -> DataFrame:
+    """Add a column's last ``count`` values, under the names that :func:`lag_names` gives."""
+    lags = {f"_{name}{back}": F.lag(name, back).over(window) for back in range(1, count + 1)}
+    return rows.withColumns(lags)
+
+
+def lag_names(name: str, count: int) -> list[str]:
+    """The columns of :func:`with_lags`, oldest first, and then the column itself."""
+    return [*(f"_{name}{back}" for back in range(count, 0, -1)), name]
+
+
 def number_rows(
     rows: DataFrame,
     name: str,

@@ -6,22 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators import averages, candles, indicators, ticks
+from feedloom.queries.inputs import price_series, timed_series
 from feedloom.queries.workspace import Workspace
 from feedloom.sources.tables import read_table
 from feedloom.sources.topics import open_topic
 from feedloom.streaming.market import rsi_messages
 
 
-def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ticks with a product and a price, for work that ignores trade time."""
-    return ticks.priced(read_table(spark, data_dir, "ticks")).drop("ts")
-
-
-def timed_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ticks with a product, a price and a time."""
-    return ticks.timed(read_table(spark, data_dir, "ticks"))
-
-
 def ohlc_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute candles of every product."""
     bars = candles.candles(timed_series(spark, data_dir))

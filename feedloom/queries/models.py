@@ -7,7 +7,7 @@ from feedloom.ml.models import DirectionModels
 from feedloom.operators.frames import parse_first_ticker
 from feedloom.operators.messages import json_table
 from feedloom.operators.ticks import hopping_windows, number_ticks
-from feedloom.queries.history import price_series, timed_series
+from feedloom.queries.inputs import price_series, timed_series
 from feedloom.queries.workspace import Workspace
 from feedloom.sources.tables import read_table, table_path
 from feedloom.streaming import learning

@@ -8,7 +8,7 @@ from feedloom.ml.features import FEATURES
 from feedloom.ml.logistic import BATCH_TICKS
 from feedloom.operators import ticks
 from feedloom.plans.joins import join_facts
-from feedloom.queries.history import price_series, timed_series
+from feedloom.queries.inputs import price_series, timed_series
 from feedloom.sources.locations import materialize
 
 

@@ -11,6 +11,7 @@ from feedloom.operators import lookups, posts, rankings, stores, threads, timeli
 from feedloom.operators.ticks import latest_instant
 from feedloom.plans.joins import join_spread
 from feedloom.plans.selection import latest_rows
+from feedloom.queries.inputs import logged_posts
 from feedloom.queries.workspace import Workspace
 from feedloom.schemas import ACCOUNT_FIELDS, FLAT_POST_FIELDS, ddl
 from feedloom.sources.keyed_table import KeyedTable
@@ -135,7 +136,7 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post store after the whole log was merged into it in three batches."""
     work = Workspace(spark)
     store = stores.post_store(spark, work / "store")
-    _upsert_in_thirds(posts.flatten_posts(_posts(spark, data_dir)), store, stores.POST_KEY, work)
+    _upsert_in_thirds(posts.flatten_posts(logged_posts(spark, data_dir)), store, stores.POST_KEY, work)
     return _in_millis(store.read()).select(
         "account_id",
         "id",
@@ -160,7 +161,7 @@ def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account store after the whole log was merged into it in three batches."""
     work = Workspace(spark)
     store = stores.account_store(spark, work / "store")
-    _upsert_in_thirds(posts.accounts_of(_posts(spark, data_dir)), store, stores.ACCOUNT_KEY, work)
+    _upsert_in_thirds(posts.accounts_of(logged_posts(spark, data_dir)), store, stores.ACCOUNT_KEY, work)
     plain = [name for name in _plain_names(ACCOUNT_FIELDS) if name not in stores.ACCOUNT_KEY]
     accounts = store.read().select(*stores.ACCOUNT_KEY, "seq", *plain)
     return _in_millis(accounts).withColumnRenamed("group", "is_group")
@@ -168,7 +169,7 @@ def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows of every requested post, newest first."""
-    stored = stores.last_writes(posts.flatten_posts(_posts(spark, data_dir)), stores.POST_KEY)
+    stored = stores.last_writes(posts.flatten_posts(logged_posts(spark, data_dir)), stores.POST_KEY)
     found = lookups.lookup_posts(stored, read_table(spark, data_dir, "lookup_requests"))
     return _in_millis(found).select(
         "request_id",
@@ -184,7 +185,7 @@ def lookup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored accounts for every request by id or by username."""
-    stored = stores.last_writes(posts.accounts_of(_posts(spark, data_dir)), stores.ACCOUNT_KEY)
+    stored = stores.last_writes(posts.accounts_of(logged_posts(spark, data_dir)), stores.ACCOUNT_KEY)
     found = lookups.lookup_accounts(stored, read_table(spark, data_dir, "lookup_requests"))
     return found.select(
         "request_id", *stores.ACCOUNT_KEY, "seq", "display_name", "followers_count", "statuses_count"
@@ -193,24 +194,24 @@ def lookup_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's thread root and its depth below it."""
-    return threads.thread_roots(posts.flatten_posts(_posts(spark, data_dir)))
+    return threads.thread_roots(posts.flatten_posts(logged_posts(spark, data_dir)))
 
 
 def rank_window_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct posts of all 30-second windows, most favourited first."""
-    ranked = rankings.rank_versions(_posts(spark, data_dir))
+    ranked = rankings.rank_versions(logged_posts(spark, data_dir))
     return ranked.select("window_end_ms", "id", "content", "favourites_count", "favourites_rank")
 
 
 def top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most favourited posts of all windows together."""
-    top = rankings.top_versions(_posts(spark, data_dir))
+    top = rankings.top_versions(logged_posts(spark, data_dir))
     return top.select("rank_no", "window_end_ms", "id", "content", "favourites_count")
 
 
 def top_posts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most favourited posts of each 30-second window."""
-    return _ranked_per_window(rankings.deliveries(_posts(spark, data_dir)))
+    return _ranked_per_window(rankings.deliveries(logged_posts(spark, data_dir)))
 
 
 def stream_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,10 +229,6 @@ def stream_recent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.feed_cache(spark, work / "feed").read().select(feed_no, "*")
 
 
-def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return posts.with_instants(read_table(spark, data_dir, "post_log"))
-
-
 def _in_millis(rows: DataFrame) -> DataFrame:
     converted = rows.withColumn("created_at", F.unix_millis("created_at"))
     return converted.withColumnRenamed("created_at", "created_at_ms")

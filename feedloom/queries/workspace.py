@@ -5,8 +5,9 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.schemas import MESSAGE_FIELDS, ddl
 from feedloom.sources.locations import Location, scratch
-from feedloom.sources.topics import Start, open_topic
+from feedloom.sources.topics import Start
 from feedloom.streaming.run import Run
 
 
@@ -25,7 +26,7 @@ class Workspace:
         return Run(checkpoint=self / f"{name}-checkpoint", start=start)
 
     def messages(self, topic: str) -> DataFrame:
-        return open_topic(self._spark, self / topic).scan()
+        return self.rows(topic, ddl(MESSAGE_FIELDS))
 
     def rows(self, folder: str, schema: str, file_format: str = "parquet") -> DataFrame:
         return Location(self._spark, self / folder).read(schema, file_format)

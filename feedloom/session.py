@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Results never depend on this; it only makes printed times read as UTC.
     "spark.sql.session.timeZone": "UTC",
+    # Noting the Python call site of every expression slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -9,6 +10,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LEAST_SPLIT_BYTES = 4 << 20
+_TRIFLING_BYTES = 512 << 10
+
 
 class Location:
     """A file or folder that every executor can reach."""
@@ -66,6 +70,20 @@ class Location:
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         return reader.options(**options).parquet(path)
 
+    def spread(self, rows: DataFrame, position: str) -> DataFrame:
+        """Deal rows read from here out to all cores, if the files are too few to keep them busy.
+
+        Compressed JSON is small on disk and slow to parse, so Spark gives it too few tasks. Anything
+        that fills half the cores by itself is left alone, and so is what is too small to matter.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        files, tasks, size = self._files.listFiles(self._handle, True), 0, 0
+        while 2 * tasks < cores and files.hasNext():
+            length = files.next().getLen()
+            tasks, size = tasks + math.ceil(length / _LEAST_SPLIT_BYTES), size + length
+        worthwhile = 2 * tasks < cores and size > _TRIFLING_BYTES
+        return rows.repartition(cores, position) if worthwhile else rows
+
     def publish(self, name: str, write: Callable[[str], None]) -> bool:
         """Create the entry ``name`` of this folder unless it exists; say whether it was created.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import schemas
+from feedloom.sources.locations import Location
 
 _RAW_MESSAGE = "msg_id bigint, received_at timestamp, payload string"
 
@@ -24,4 +25,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    position, *others = rows.columns
+    return Location(spark, path).spread(rows, position) if "payload" in others else rows

@@ -23,6 +23,8 @@ Start = Literal["earliest", "latest"]
 _UNSAFE_IN_FOLDER_NAME = "[^A-Za-z0-9-]"
 _READABLE_LENGTH, _DIGEST_LENGTH = 64, 16
 _MAX_KAFKA_PARTITIONS = 4096
+# Files that another tool dropped into a topic carry no segment; their age stands in for it.
+_SEGMENT_OR_FILE_TIME = "coalesce(segment, unix_micros(_metadata.file_modification_time))"
 
 
 def open_topic(spark: SparkSession, address: str) -> "FolderTopic | KafkaTopic":
@@ -44,15 +46,16 @@ class FolderTopic:
 
     def scan(self) -> DataFrame:
         """All messages up to the current end. The parent of a fan-out gives all its topics."""
-        return self.folder.require("topic").read(ddl(MESSAGE_FIELDS))
+        messages = self.folder.require("topic").read(ddl(MESSAGE_FIELDS))
+        return self.folder.spread(messages, "msg_id")
 
     def follow(self, start: Start, checkpoint: str, options: Mapping[str, str]) -> DataFrame:
         """The messages as a stream. ``start`` only matters when the checkpoint is new."""
         messages = self.folder.require("topic").follow(ddl(MESSAGE_FIELDS), options)
-        if _checked(start) == "earliest":
-            return messages
-        skipped = Location(self.folder.spark, checkpoint).remember("skipped", self._last_segment)
-        return messages.where(_SEGMENT_OR_FILE_TIME + f" > {int(skipped)}")
+        if _checked(start) == "latest":
+            past = Location(self.folder.spark, checkpoint).remember("skipped", self._last_segment)
+            messages = messages.where(f"{_SEGMENT_OR_FILE_TIME} > {int(past)}")
+        return self.folder.spread(messages, "msg_id")
 
     def append(self, messages: DataFrame, name: str | None = None, codec: str = "snappy") -> None:
         """Add messages. An append with the ``name`` of an earlier one does nothing."""
@@ -77,7 +80,8 @@ class FolderTopic:
         return f"{self.folder.path}/{readable}-{digest}"
 
     def _last_segment(self) -> str:
-        return str(self.scan().selectExpr(f"coalesce(max({_SEGMENT_OR_FILE_TIME}), 0)").first()[0])
+        messages = self.folder.read(ddl(MESSAGE_FIELDS))
+        return str(messages.selectExpr(f"coalesce(max({_SEGMENT_OR_FILE_TIME}), 0)").first()[0])
 
 
 class KafkaTopic:
@@ -134,38 +138,41 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages from the rows of Spark's Kafka source, with positions unique across partitions."""
-    origin = F.get(F.filter("headers", lambda header: header["key"] == "origin"), 0)["value"]
-    return records.select(
+    """Messages from the rows of Spark's Kafka source.
+
+    One that came without a position gets one from its offset, unique across partitions.
+    """
+
+    def header(name: str) -> str:
+        return f"string(get(filter(headers, header -> header.key = '{name}'), 0).value)"
+
+    by_offset = f"`offset` * {_MAX_KAFKA_PARTITIONS} + `partition`"
+    return records.selectExpr(
         "topic",
-        F.lit(0).cast("bigint").alias("segment"),
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("msg_id"),
-        F.col("timestamp").alias("received_at"),
-        origin.cast("string").alias("origin"),
-        F.col("key").cast("string"),
-        F.col("value").cast("string").alias("payload"),
+        "0L AS segment",
+        f"coalesce(try_cast({header('msg_id')} AS bigint), {by_offset}) AS msg_id",
+        "`timestamp` AS received_at",
+        f"{header('origin')} AS origin",
+        "string(key) AS key",
+        "string(value) AS payload",
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """The rows that Spark's Kafka sink takes, each task's share in log order."""
-    header = F.struct(F.lit("origin").alias("key"), F.col("origin").cast("binary").alias("value"))
+    """The rows that Spark's Kafka sink takes. Position and origin travel as headers."""
+    headers = (f"struct('{n}' AS key, binary(string({n})) AS value)" for n in ("msg_id", "origin"))
     return (
         _with_all_fields(messages)
         .sortWithinPartitions("msg_id")
-        .select(
+        .selectExpr(
             "topic",
-            F.col("key").cast("binary"),
-            F.col("payload").cast("binary").alias("value"),
-            F.when(F.col("origin").isNotNull(), F.array(header)).alias("headers"),
+            "binary(key) AS key",
+            "binary(payload) AS value",
+            f"filter(array({', '.join(headers)}), header -> header.value IS NOT NULL) AS headers",
         )
     )
 
 
-# Files that another tool dropped into a topic carry no segment; their age stands in for it.
-_SEGMENT_OR_FILE_TIME = "coalesce(segment, unix_micros(_metadata.file_modification_time))"
-
-
 def _as_segment(messages: DataFrame) -> DataFrame:
     now = F.lit(time.time_ns() // 1000)
     arrival = F.coalesce("received_at", F.timestamp_micros(now))

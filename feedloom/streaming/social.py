@@ -183,14 +183,14 @@ def posts_view(
 
 def accounts_view(messages: DataFrame, name: str) -> DataFrame:
     """Offer the messages of :func:`extract_accounts` to SQL as the typed view ``name``."""
-    return _as_view(json_table(messages, ACCOUNT_FIELDS), name)
+    return _as_view(json_table(messages, ACCOUNT_FIELDS, keep=["msg_id AS seq"]), name)
 
 
 def flat_posts_view(messages: DataFrame, name: str) -> DataFrame:
     """Offer the messages of :func:`extract_posts` to SQL as the typed view ``name``."""
-    return _as_view(json_table(messages, FLAT_POST_FIELDS), name)
+    return _as_view(json_table(messages, FLAT_POST_FIELDS, keep=["msg_id AS seq"]), name)
 
 
 def _as_view(rows: DataFrame, name: str) -> DataFrame:
-    rows.withColumnRenamed("msg_id", "seq").createOrReplaceTempView(name)
+    rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
