@@ -1,6 +1,6 @@
 """The arithmetic that runs inside Python workers. It imports nothing else from the library."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -95,7 +95,7 @@ def _hold_out(up: np.ndarray, seed: int) -> np.ndarray:
 def learn_online(
     batches: Iterator[pa.RecordBatch], features: Sequence[str], rate: float
 ) -> Iterator[pa.RecordBatch]:
-    """Run one perceptron per product over rows sorted by product and arrival.
+    """Run one five-feature perceptron per product over rows sorted by product and arrival.
 
     A product's first row may bring ``weights`` (bias last) to start from instead of a sample. On the
     way out each sample has a ``prediction``, and a product's last row in each batch has the weights
@@ -104,16 +104,15 @@ def learn_online(
     product, weights = None, []
     for batch in batches:
         runs = pc.run_end_encode(batch["product_id"])
-        samples = np.column_stack([batch[name].to_numpy(False) for name in features]).tolist()
-        labels = batch["label"].fill_null(0).to_numpy().tolist()
+        columns = [batch[name].fill_null(0).to_numpy() for name in (*features, "label")]
         predictions, reached = [], [None] * len(batch)
         for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
             if name != product:
                 product, given = name, batch["weights"][len(predictions)].as_py()
                 weights = given or [0.0] * (len(features) + 1)
                 predictions += [None] if given else []
-            start = len(predictions)
-            weights = _perceive(weights, samples[start:end], labels[start:end], rate, predictions)
+            values = (column[len(predictions) : end].tolist() for column in columns)
+            weights = _perceive(weights, zip(*values, strict=True), rate, predictions.append)
             reached[end - 1] = weights
         yield (
             batch.drop_columns([*features, "weights"])
@@ -123,18 +122,16 @@ def learn_online(
 
 
 def _perceive(
-    start: list[float], samples: list[list[float]], labels: list[int], rate: float, out: list
+    weights: list[float], samples: Iterable[tuple], rate: float, emit: Callable[[int], None]
 ) -> list[float]:
-    *weights, bias = start
-    for sample, label in zip(samples, labels, strict=True):
-        # Terms are added one by one, left to right: near zero, another order changes the sign.
-        total = 0.0
-        for term in map(float.__mul__, weights, sample):
-            total += term
-        prediction = 1 if total + bias >= 0 else -1
-        out.append(prediction)
-        if prediction != label:
+    # Spelled out because this loop is the serial part, and because near zero the order in which the
+    # terms are added decides the sign.
+    w1, w2, w3, w4, w5, bias = weights
+    for d1, d2, d3, d4, d5, label in samples:
+        said_up = w1 * d1 + w2 * d2 + w3 * d3 + w4 * d4 + w5 * d5 + bias >= 0
+        emit(1 if said_up else -1)
+        if said_up != (label > 0):
             change = rate * label
-            weights = [weight + change * x for weight, x in zip(weights, sample, strict=True)]
-            bias += change
-    return [*weights, bias]
+            w1, w2, w3 = w1 + change * d1, w2 + change * d2, w3 + change * d3
+            w4, w5, bias = w4 + change * d4, w5 + change * d5, bias + change
+    return [w1, w2, w3, w4, w5, bias]

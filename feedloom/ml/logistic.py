@@ -127,20 +127,20 @@ def _newton_pass(
     loss = "greatest(margin, 0) - label * margin + log1p(exp(-abs(margin)))"
     gradient = (f"sum(slope * {term})" for term in _TERMS)
     triangle = (f"sum(bend * {a} * {b})" for a, b in combinations_with_replacement(_TERMS, 2))
-    state = f"""struct(
-        first(theta) AS theta, first(step) AS step, first(objective) AS objective,
-        sum(weight * ({loss})) AS loss,
-        array({", ".join(gradient)}) AS gradient,
-        array({", ".join(triangle)}) AS triangle) AS state"""
     sums = (
         join_facts(design, searches, keys)
         .selectExpr("*", f"{margin} AS margin")
         .selectExpr("*", "1 / (1 + exp(-margin)) AS p")
         .selectExpr("*", "weight * (p - label) AS slope", "weight * p * (1 - p) AS bend")
         .groupBy(*keys)
-        .agg(F.expr(state))
+        .agg(
+            F.expr(f"sum(weight * ({loss})) AS loss"),
+            F.expr(f"array({', '.join(gradient)}) AS gradient"),
+            F.expr(f"array({', '.join(triangle)}) AS triangle"),
+        )
     )
-    return sums.select(*keys, advance("state").alias("search")).select(*keys, "search.*")
+    moved = advance(F.struct("theta", "step", "objective", "loss", "gradient", "triangle"))
+    return searches.join(sums, list(keys)).withColumn("moved", moved).select(*keys, "moved.*")
 
 
 def evaluate_batches(batches: DataFrame, max_samples: int = BATCH_SAMPLES) -> DataFrame:

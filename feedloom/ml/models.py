@@ -58,7 +58,7 @@ class DirectionModels:
         rows = with_z_scores(rows).selectExpr("*", f"intercept + ({' + '.join(terms)}) AS margin")
         return rows.selectExpr(
             *samples.columns,
-            "IF(margin > 0, 'UP', 'NOT UP') AS prediction",
+            "IF(1 / (1 + exp(-margin)) > 0.5, 'UP', 'NOT UP') AS prediction",
             "1 / (1 + exp(-margin)) AS prob_up",
             "1 / (1 + exp(margin)) AS prob_not_up",
         )

@@ -11,7 +11,7 @@ from feedloom.ml.logistic import fit_per_key
 from feedloom.ml.models import DirectionModels, save_models
 from feedloom.ml.preparation import label_counts, stratified_split
 from feedloom.operators.frames import parse_first_ticker
-from feedloom.operators.ticks import of_products, priced
+from feedloom.operators.ticks import of_product, priced
 from feedloom.schemas import TICK
 from feedloom.sources.locations import Location, materialize
 from feedloom.sources.topics import open_topic
@@ -55,14 +55,19 @@ def train_from_topic(
     spark: SparkSession, topic: str, model_path: str, product: str | None = None
 ) -> Training:
     """Train on a ticker topic up to its current end, evaluate on a hold-out, refit and save."""
-    ticks = parse_first_ticker(open_topic(spark, topic).scan(), require_update=True)
-    training = train_and_evaluate(of_products(ticks, None if product is None else [product]))
+    training = train_and_evaluate(topic_ticks(spark, topic, product))
     save_models(training.models, model_path)
     return training
 
 
+def topic_ticks(spark: SparkSession, topic: str, product: str | None = None) -> DataFrame:
+    """The ticks in a topic's update frames up to its current end, parsed once and written down."""
+    ticks = parse_first_ticker(open_topic(spark, topic).scan(), require_update=True)
+    return materialize(of_product(ticks, product).select("seq", "product_id", "price"))
+
+
 def train_and_evaluate(ticks: DataFrame) -> Training:
-    """Per product, judge a model on a fifth of the samples it never saw, and fit one on them all."""
+    """Per product, test a model on a fifth of the samples it never saw, and fit one on them all."""
     samples = stored_samples(ticks)
     split = stratified_split(samples).where(_ENOUGH_DATA).select(*samples.columns, "is_test")
     split = materialize(split)

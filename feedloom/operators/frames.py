@@ -84,24 +84,19 @@ def parse_any_ticker(messages: DataFrame) -> DataFrame:
     rows = _parsed(messages, f"{flat_members}, {_frame_members('product_id', 'price')}")
     frame, payload = F.col("frame"), F.col("payload")
     event = F.get("frame.events", 0)
-    is_update = (frame["channel"] == "ticker") & (event["type"] == "update")
-    ticker = F.when(is_update, F.get(event["tickers"], 0))
-    is_flat = has_member(payload, frame, "product_id") & has_member(payload, frame, "price")
 
-    def by_shape(flat: Column | str, framed: Column | str) -> Column:
-        return F.when(is_flat, flat).otherwise(framed)
+    def stated(shape: str, ticker: Column, time: Column) -> Column:
+        members = (ticker[name].alias(name) for name in ("product_id", "price"))
+        return F.array(F.struct(F.lit(shape).alias("shape"), *members, time.alias("ts")))
 
-    flat_time = F.coalesce("frame.parent_timestamp", "frame.time")
-    ticks = rows.withColumns(
-        {
-            "shape": by_shape("flat", "frame"),
-            "product_id": by_shape(frame["product_id"], ticker["product_id"]),
-            "price": read_number(by_shape(frame["price"], ticker["price"])),
-            "ts": read_time(by_shape(flat_time, frame["timestamp"])),
-        }
-    )
+    is_flat = has_member(payload, frame, "product_id") & has_member(payload, frame, "price")
+    is_update = (frame["channel"] == "ticker") & (event["type"] == "update")
+    flat = stated("flat", frame, F.coalesce("frame.parent_timestamp", "frame.time"))
+    framed = stated("frame", F.get(event["tickers"], 0), frame["timestamp"])
     return (
-        ticks.where("product_id != '' AND price IS NOT NULL")
+        rows.select("*", F.inline(F.when(is_flat, flat).when(is_update, framed)))
+        .withColumns({"price": read_number(F.col("price")), "ts": read_time(F.col("ts"))})
+        .where("product_id != '' AND price IS NOT NULL")
         .withColumnRenamed("msg_id", "seq")
         .drop("frame", "payload")
     )

@@ -1,7 +1,6 @@
 """The root and depth of each post's reply thread."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedloom.plans.joins import join_spread
 from feedloom.plans.selection import latest_rows

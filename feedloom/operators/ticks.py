@@ -22,9 +22,14 @@ def timed(ticks: DataFrame) -> DataFrame:
     return priced(ticks).where("ts IS NOT NULL")
 
 
-def of_products(ticks: DataFrame, products: Iterable[str] | None) -> DataFrame:
-    """The ticks of a watch list, matched exactly; all ticks if there is no list."""
-    return ticks if products is None else ticks.where(F.col("product_id").isin(list(products)))
+def of_products(ticks: DataFrame, products: Iterable[str]) -> DataFrame:
+    """The ticks of a watch list, matched exactly."""
+    return ticks.where(F.col("product_id").isin(list(products)))
+
+
+def of_product(ticks: DataFrame, product: str | None) -> DataFrame:
+    """The ticks of one product, or all ticks if none is named."""
+    return ticks if product is None else of_products(ticks, [product])
 
 
 def latest_instant(rows: DataFrame, column: str) -> datetime:

@@ -12,11 +12,10 @@ from feedloom.plans import sizing
 def latest_rows(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """For each key, the whole row that is greatest by ``order``, its nulls included.
 
-    There is one aggregate per column, so that columns nobody reads are pruned down to the scan.
+    Spark applies the limit of one in every map task, so even the hottest key sends one row per task.
     """
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    values = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.expr(f"max_by(`{v}`, {rank}) AS `{v}`") for v in values))
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
 def top_rows(

@@ -16,8 +16,7 @@ from feedloom.streaming import archive, averages, market, transport
 def stream_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-second averages in all product topics, after the input has ended."""
     work, frames = Workspace(spark), table_path(data_dir, "ticker_frames")
-    averages.publish_moving_average(spark, frames, work / "averages", work.run()).awaitTermination()
-    averages.flush_moving_average(spark, work / "averages", work.run())
+    averages.publish_moving_average(spark, frames, work / "averages", work.run(), input_ends=True)
     return json_table(work.messages("averages"), averages.average_fields(), keep=["topic"])
 
 

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.ml import features, logistic, perceptron, training
 from feedloom.ml.models import DirectionModels
-from feedloom.operators.frames import parse_first_ticker
 from feedloom.operators.messages import json_table
 from feedloom.operators.ticks import hopping_windows, number_ticks
 from feedloom.queries.inputs import price_series, timed_series
 from feedloom.queries.workspace import Workspace
-from feedloom.sources.tables import read_table, table_path
+from feedloom.sources.tables import table_path
 from feedloom.streaming import learning
 
 
@@ -102,8 +101,7 @@ def stream_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = parse_first_ticker(read_table(spark, data_dir, "ticker_frames"), require_update=True)
-    return parsed.select("seq", "product_id", "price")
+    return training.topic_ticks(spark, table_path(data_dir, "ticker_frames"))
 
 
 def _batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,13 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Results never depend on this; it only makes printed times read as UTC.
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding, this one has the statistics that let a time filter skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Noting the Python call site of every expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let micro-batches, and streams among each other, reuse generated code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedloom.sources.locations import Location, Versions
+from feedloom.sources.locations import Entries
 
 
 class KeyedTable:
@@ -27,7 +27,7 @@ class KeyedTable:
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._reduce = reduce
-        self._parts = Versions(Location(spark, path))
+        self._parts = Entries(spark, path)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been merged yet."""

@@ -112,27 +112,27 @@ class Location:
         if not self._files.rename(staged._handle, (self / name)._handle):
             raise OSError(f"could not publish {staged.path} as {self.path}/{name}")
 
-    def remember(self, name: str, first_value: Callable[[], str]) -> str:
-        """The text saved in this folder under ``name``, saving ``first_value()`` if there is none."""
-        self.publish(name, lambda path: Location(self.spark, path).write_text(first_value()))
-        return (self / name).read_text()
-
 
-class Versions:
-    """A folder of entries that supersede each other.
+class Entries:
+    """A folder of entries that are written once, and may be retired when newer ones supersede them.
 
     It retires only entries that this very object published, so whatever an earlier run or another
     writer left in the folder is never removed.
     """
 
-    def __init__(self, folder: Location):
-        self.folder = folder
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = Location(spark, path)
         self._published: set[str] = set()
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         if self.folder.publish(name, write):
             self._published.add(name)
 
+    def remember(self, name: str, first_value: Callable[[], str]) -> str:
+        """The text saved under ``name``, saving ``first_value()`` if there is none yet."""
+        self.publish(name, lambda path: Location(self.folder.spark, path).write_text(first_value()))
+        return (self.folder / name).read_text()
+
     def keep_only(self, names: set[str]) -> None:
         for name in self._published - names:
             self.folder._files.delete((self.folder / name)._handle, True)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.schemas import MESSAGE_FIELDS, ddl
-from feedloom.sources.locations import Location
+from feedloom.sources.locations import Entries, Location
 
 Start = Literal["earliest", "latest"]
 
@@ -53,7 +53,7 @@ class FolderTopic:
         """The messages as a stream. ``start`` only matters when the checkpoint is new."""
         messages = self.folder.require("topic").follow(ddl(MESSAGE_FIELDS), options)
         if _checked(start) == "latest":
-            past = Location(self.folder.spark, checkpoint).remember("skipped", self._last_segment)
+            past = Entries(self.folder.spark, checkpoint).remember("skipped", self._last_segment)
             messages = messages.where(f"{_SEGMENT_OR_FILE_TIME} > {int(past)}")
         return self.folder.spread(messages, "msg_id")
 

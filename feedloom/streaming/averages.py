@@ -25,12 +25,15 @@ def publish_moving_average(
     run: Run,
     windows: Windows = FIVE_SECONDS,
     disorder: timedelta = DISORDER,
+    input_ends: bool = False,
 ) -> StreamingQuery:
     """Publish each window's mean price once, when the stream's clock closes the window.
 
     A window closes as soon as a tick of any product has a time of its end plus ``disorder``, and
     later ticks no longer count in it. That is decided tick by tick, whereas a watermark moves once
     per micro-batch, so the result does not depend on how the stream is cut.
+
+    With ``input_ends`` the call waits for the job to finish and then publishes the windows still open.
     """
     state = _open_windows(spark, run)
     grace = disorder // timedelta(milliseconds=1)
@@ -49,7 +52,11 @@ def publish_moving_average(
                 _publish(averages.means(sums.where(is_closed), windows), windows, output, batch.name)
                 state.leave(batch.name, sums.where(~is_closed).union(_clock_row(spark, closed_now)))
 
-    return run.each_batch(_ticks(spark, source, run), on_batch)
+    job = run.each_batch(_ticks(spark, source, run), on_batch)
+    if input_ends:
+        job.awaitTermination()
+        flush_moving_average(spark, output, run, windows)
+    return job
 
 
 def flush_moving_average(
@@ -86,7 +93,7 @@ def average_fields(windows: Windows = FIVE_SECONDS) -> dict[str, str]:
 
 
 def _ticks(spark: SparkSession, source: str, run: Run) -> DataFrame:
-    parsed = parse_first_ticker(run.topic(spark, source), time_from="frame")
+    parsed = parse_first_ticker(run.topic(spark, source, in_order=True), time_from="frame")
     return parsed.select("seq", "product_id", "ts", "price")
 
 

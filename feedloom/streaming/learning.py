@@ -9,7 +9,7 @@ from feedloom.ml.features import LAGS, THRESHOLD, current_move_samples
 from feedloom.ml.models import DirectionModels, prediction_line
 from feedloom.operators.frames import parse_first_ticker
 from feedloom.operators.messages import to_messages
-from feedloom.operators.ticks import hopping_windows, of_products
+from feedloom.operators.ticks import hopping_windows, of_product
 from feedloom.sources.topics import open_topic
 from feedloom.streaming.run import Batch, Run, cached
 from feedloom.streaming.series import Handover, follow_series
@@ -115,7 +115,7 @@ def learn_perceptron(
 def _updates(
     spark: SparkSession, source: str, run: Run, product: str | None, timed: bool = False
 ) -> DataFrame:
-    messages = run.topic(spark, source)
+    messages = run.topic(spark, source, in_order=True)
     parsed = parse_first_ticker(messages, require_update=True, time_from="frame" if timed else None)
     ticks = parsed.select("seq", "product_id", "price", *(["ts"] if timed else []))
-    return of_products(ticks, None if product is None else [product])
+    return of_product(ticks, product)

@@ -42,8 +42,8 @@ def publish_rsi(
     period: int = indicators.RSI_PERIOD,
 ) -> StreamingQuery:
     """Publish the relative strength index on every tick, of all products or of one."""
-    parsed = parse_first_ticker(run.topic(spark, source)).select("seq", "product_id", "price")
-    followed = ticks.of_products(parsed, None if product is None else [product])
+    parsed = parse_first_ticker(run.topic(spark, source, in_order=True))
+    followed = ticks.of_product(parsed, product).select("seq", "product_id", "price")
     output = open_topic(spark, topic)
 
     def on_batch(series: DataFrame, batch: Batch) -> None:
@@ -64,7 +64,7 @@ def publish_signals(
     rule = indicators.SignalRule(length, deviations)
     topic = open_topic(spark, open_topic(spark, output).address_of(SIGNALS_TOPIC))
     parsed = parse_first_ticker(
-        run.topic(spark, source), require_channel=True, time_from="frame_or_arrival"
+        run.topic(spark, source, in_order=True), require_channel=True, time_from="frame_or_arrival"
     )
 
     def on_batch(series: DataFrame, batch: Batch) -> None:
@@ -85,7 +85,7 @@ def emit_count_windows(
     """Write a tick table's full windows of size prices per product, one every slide ticks."""
     if size < 2:
         raise ValueError("a window must hold at least two ticks")
-    series = ticks.priced(run.table(spark, source, TICK)).drop("ts")
+    series = ticks.priced(run.table(spark, source, TICK, in_order=True)).drop("ts")
     hopping = slide != 1
 
     def on_batch(rows: DataFrame, batch: Batch) -> None:

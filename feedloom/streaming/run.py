@@ -8,9 +8,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.sources.locations import Location
+from feedloom.sources.locations import Entries, Location
 from feedloom.sources.topics import Start, open_topic
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -31,29 +33,41 @@ class Run:
     every: str | None = None
     # Where in a topic a new checkpoint begins.
     start: Start = "earliest"
-    # Options for Spark's source, such as maxOffsetsPerTrigger.
+    # Options for Spark's source, such as maxOffsetsPerTrigger, in place of the default batch size.
     source_options: Mapping[str, str] = field(default_factory=dict)
 
-    def topic(self, spark: SparkSession, address: str) -> DataFrame:
-        """A topic's messages as a stream."""
-        return open_topic(spark, address).follow(self.start, self.checkpoint, self.source_options)
+    def topic(self, spark: SparkSession, address: str, in_order: bool = False) -> DataFrame:
+        """A topic's messages as a stream; see :meth:`table` for ``in_order``."""
+        options = self._options(spark, in_order)
+        return open_topic(spark, address).follow(self.start, self.checkpoint, options)
+
+    def table(self, spark: SparkSession, path: str, schema: str, in_order: bool = False) -> DataFrame:
+        """The Parquet files that land at ``path`` as a stream.
+
+        A backlog comes in micro-batches of bounded size, so that progress is saved along the way. A job
+        that needs its rows ``in_order`` gets all waiting files at once instead and orders them by
+        position itself, because files that were written in parallel have no order among them.
+        """
+        if self.start != "earliest":
+            raise ValueError("only a topic can be followed from its latest position")
+        return Location(spark, path).require("source").follow(schema, self._options(spark, in_order))
 
-    def table(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
-        """The Parquet files that land at ``path`` as a stream."""
-        return Location(spark, path).require("source").follow(schema, self.source_options)
+    def _options(self, spark: SparkSession, in_order: bool) -> Mapping[str, str]:
+        if self.source_options or in_order:
+            return self.source_options
+        return {"maxBytesPerTrigger": str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, Batch], object]
     ) -> StreamingQuery:
         """Start the stream. A batch can reach ``handle`` again after a failure."""
-        checkpoint = Location(stream.sparkSession, self.checkpoint)
-        job = checkpoint.remember("job", lambda: uuid.uuid4().hex)
+        job = Entries(stream.sparkSession, self.checkpoint).remember("job", lambda: uuid.uuid4().hex)
 
         def on_batch(rows: DataFrame, number: int) -> None:
             handle(rows, Batch(number, f"{job}-{number:010d}"))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", f"{checkpoint.path}/progress")
+        writer = stream.writeStream.option("checkpointLocation", f"{self.checkpoint}/progress")
         return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
     def to_topic(self, messages: DataFrame, address: str) -> StreamingQuery:
@@ -80,9 +94,11 @@ def append_files(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several outputs read. A lost executor's share is computed again."""
+    """Compute rows once for several readers. A lost executor's share is computed again."""
     try:
-        yield rows.persist()
+        # Filled up front, or two stages that start together would each compute the rows.
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -8,13 +8,14 @@ stream and batch cannot disagree.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators.ticks import last_ticks, number_ticks
-from feedloom.sources.locations import Location, Versions
+from feedloom.sources.locations import Entries
 from feedloom.streaming.run import Batch, Run, cached
 
 _BEFORE_ANY_POSITION = -(2**63)
@@ -27,7 +28,7 @@ class Handover:
     """
 
     def __init__(self, spark: SparkSession, run: Run, name: str, schema: str):
-        self._versions = Versions(Location(spark, f"{run.checkpoint}/{name}"))
+        self._versions = Entries(spark, f"{run.checkpoint}/{name}")
         self._schema = schema
 
     def newest(self, before: Batch | None = None) -> str | None:
@@ -72,9 +73,10 @@ def follow_series(
 
     def on_batch(new: DataFrame, batch: Batch) -> None:
         earlier = history.take(batch)
-        with cached(new if earlier is None else new.unionByName(earlier)) as series:
+        with ExitStack() as kept:
+            series = kept.enter_context(cached(new if earlier is None else new.union(earlier)))
             if numbered:
-                series = number_ticks(series, step=F.col("step"))
+                series = kept.enter_context(cached(number_ticks(series, step=F.col("step"))))
             handle(series, batch)
             history.leave(batch.name, _tail(series, depth, numbered).select(ticks.columns))
 

@@ -15,6 +15,7 @@ from feedloom.operators import posts, rankings, stores
 from feedloom.operators.messages import json_table, to_messages
 from feedloom.schemas import ACCOUNT_FIELDS, FLAT_POST_FIELDS, POST_LOG, STATUS
 from feedloom.sources.keyed_table import KeyedTable
+from feedloom.sources.locations import Location
 from feedloom.sources.topics import open_topic
 from feedloom.streaming.run import Batch, Run, append_files, cached
 
@@ -62,7 +63,11 @@ def store_timelines(
             stored_accounts.merge(posts.accounts_of(valid))
             stored_posts.merge(posts.flatten_posts(valid))
 
-    return run.each_batch(posts.check_posts(run.table(spark, source, STATUS)), on_batch)
+    return run.each_batch(posts.check_posts(_follow_statuses(spark, source, run)), on_batch)
+
+
+def _follow_statuses(spark: SparkSession, path: str, run: Run) -> DataFrame:
+    return Location(spark, path).spread(run.table(spark, path, STATUS), "fetch_id")
 
 
 def _sift(checked: DataFrame, rejects: str, batch: Batch) -> DataFrame:

@@ -82,8 +82,9 @@ def test_top_rows_equal_the_plain_window(configure, uneven, count, wide):
     assert_same_rows(selection.top_rows(uneven, "n", ["product_id"], ["seq"], count), expected)
 
 
-def test_top_rows_are_thinned_before_the_shuffle(uneven):
-    assert "Partial" in plan_of(selection.top_rows(uneven, "n", ["product_id"], ["seq"], 1000))
+def test_top_and_latest_rows_are_thinned_before_the_shuffle(uneven):
+    assert "1000, Partial" in plan_of(selection.top_rows(uneven, "n", ["product_id"], ["seq"], 1000))
+    assert "1, Partial" in plan_of(selection.latest_rows(uneven, ["product_id"], "seq"))
 
 
 def test_the_latest_row_wins_with_its_nulls(spark):

@@ -15,7 +15,7 @@ from feedloom.schemas import ARCHIVE_FIELDS
 from feedloom.sources import topics
 from feedloom.sources.database import DatabaseTable
 from feedloom.sources.keyed_table import KeyedTable
-from feedloom.sources.locations import Location, scratch
+from feedloom.sources.locations import Entries, Location, scratch
 from feedloom.sources.topics import open_topic
 from feedloom.streaming import archive
 from feedloom.streaming.run import Run
@@ -23,7 +23,7 @@ from tests.building import frame, messages, ticker, values
 
 
 def test_a_failed_write_leaves_nothing_and_a_repeated_one_changes_nothing(spark, tmp_path):
-    folder = Location(spark, tmp_path)
+    folder = Entries(spark, tmp_path)
 
     def fail(path):
         Path(path).write_text("half")
@@ -159,6 +159,24 @@ def test_an_interrupted_insert_is_completed_without_doubling(spark, database_url
         DatabaseTable(spark, database_url, "absent").read()
 
 
+def test_an_insert_survives_a_task_that_fails_after_others_have_committed(spark, tmp_path, database_url):
+    lost = tmp_path / "lost"
+
+    @F.udf("bigint")
+    def fail_once(number):
+        if number == 99 and not lost.exists():
+            lost.touch()
+            raise RuntimeError("executor lost")
+        return number
+
+    table = DatabaseTable(spark, f"{database_url};create=true", "numbers")
+    table.create_if_absent({"id": "bigint"})
+    unlucky = spark.range(99, 100, numPartitions=1).select(fail_once("id"))
+    table.insert(spark.range(0, 99, numPartitions=3).union(unlucky))
+    assert lost.exists()
+    assert values(table.read(), "id", order="id") == list(range(100))
+
+
 def test_a_missing_archive_is_reported_and_nothing_is_sent(spark, tmp_path, database_url):
     missing, topic = f"{tmp_path}/missing", f"{tmp_path}/topic"
     for replay in (archive.replay_parquet, archive.replay_jsonl):

@@ -227,49 +227,77 @@ def test_a_job_with_a_trigger_keeps_running(spark, tmp_path):
     assert values(open_topic(spark, output).scan(), "msg_id", order="msg_id") == [0, 1]
 
 
-def test_polls_flow_through_the_posts_topic_into_the_stores_and_the_warehouse(spark, tmp_path):
+def test_polls_flow_through_the_posts_topic_into_the_stores_and_the_warehouse(spark):
+    work = workspace.Workspace(spark)
     polls = {
         "one.example": [post("1", 9, content="old"), post("2", 3, url=None)],
-        "two.example": [post("1", 9, content="new", tags=[{"name": "t"}]), post("3", 1, account=account("2"))],
+        "two.example": [post("1", 9, content="new", tags=[{"name": "t"}]), post("3", account=account("2"))],
     }
     for first_id, (server, payloads) in zip([0, 10], polls.items(), strict=True):
-        statuses(spark, payloads, server, first_id).coalesce(1).write.parquet(f"{tmp_path}/{server}")
-    sources, topic = {server: f"{tmp_path}/{server}" for server in polls}, f"{tmp_path}/topic"
-    rejects = f"{tmp_path}/rejects"
-    social_jobs.ingest_timelines(spark, sources, topic, rejects, Run(f"{tmp_path}/a")).awaitTermination()
+        statuses(spark, payloads, server, first_id).coalesce(1).write.parquet(work / server)
+    sources, topic = {server: work / server for server in polls}, work / "topic"
+    social_jobs.ingest_timelines(spark, sources, topic, work / "invalid", work.run()).awaitTermination()
     for job in (
-        social_jobs.upsert_posts(spark, topic, f"{tmp_path}/posts", f"{rejects}2", Run(f"{tmp_path}/b"), "json"),
-        social_jobs.upsert_accounts(spark, topic, f"{tmp_path}/users", f"{rejects}3", Run(f"{tmp_path}/c"), "json"),
-        social_jobs.warehouse_posts(spark, topic, f"{tmp_path}/warehouse", Run(f"{tmp_path}/d"), "json"),
+        social_jobs.upsert_posts(spark, topic, work / "posts", work / "keyless", work.run("a"), "json"),
+        social_jobs.upsert_accounts(spark, topic, work / "users", work / "nameless", work.run("b"), "json"),
+        social_jobs.warehouse_posts(spark, topic, work / "warehouse", work.run("c"), "json"),
     ):
         job.awaitTermination()
 
-    set_aside = Location(spark, rejects).read("fetch_id long, reason string")
+    set_aside = work.rows("invalid", "fetch_id long, reason string")
     assert values(set_aside, "fetch_id", "reason") == [(1, "post.url is missing")]
-    stored = stores.post_store(spark, f"{tmp_path}/posts").read().where("id = '1'")
+    stored = stores.post_store(spark, work / "posts").read().where("id = '1'")
     assert values(stored, "content", "tags") == [("new", [{"name": "t"}])]
-    assert stores.account_store(spark, f"{tmp_path}/users").read().count() == 2
-    files = [pq.read_table(path)["created_at"].to_pylist() for path in tmp_path.glob("warehouse/*/part*")]
-    assert sum(map(len, files)) == 3
-    assert all(times == sorted(times) for times in files)
+    assert stores.account_store(spark, work / "users").read().count() == 2
+    in_file_order = work.rows("warehouse", "created_at long").select("_metadata.file_path", "created_at")
+    rows = in_file_order.collect()
+    assert len(rows) == 3
+    assert all(earlier <= later for earlier, later in pairwise(rows) if earlier[0] == later[0])
+
+
+def test_rows_without_a_full_key_are_set_aside(spark):
+    work = workspace.Workspace(spark)
+    authors = [account(), account(account_id=None), account("2", acct=None)]
+    log = [post(account=author, created_at=1_700_000_000) for author in authors]
+    open_topic(spark, work / "topic").append(messages(spark, log))
+    for job, store, stored, rejected in [
+        (social_jobs.upsert_posts, stores.post_store, [0, 2], [1]),
+        (social_jobs.upsert_accounts, stores.account_store, [0], [1, 2]),
+    ]:
+        name = job.__name__
+        running = job(spark, work / "topic", work / name, work / f"not-{name}", work.run(name), "json")
+        running.awaitTermination()
+        assert values(store(spark, work / name).read(), "seq", order="seq") == stored
+        assert values(work.rows(f"not-{name}", "seq long"), "seq", order="seq") == rejected
+
+
+def test_a_backlog_is_cut_into_bounded_batches_unless_its_order_matters(spark, monkeypatch):
+    monkeypatch.setattr("feedloom.streaming.run._BATCH_BYTES_PER_CORE", 1)
+    work = workspace.Workspace(spark)
+    open_topic(spark, work / "ticker").append(messages(spark, [frame(ticker())] * 9).repartition(3))
+    relay = transport_jobs.relay_frames(spark, work / "ticker", work / "copy", work.run("relay"))
+    rsi = market.publish_rsi(spark, work / "ticker", work / "rsi", work.run("rsi"))
+    for job in (relay, rsi):
+        job.awaitTermination()
+    assert (len(relay.recentProgress), len(rsi.recentProgress)) == (3, 1)
 
 
-def test_a_commit_delivered_again_neither_repeats_a_post_nor_revives_it(spark, tmp_path):
-    collection, source = "app.bsky.feed.post", f"{tmp_path}/feed"
+def test_a_commit_delivered_again_neither_repeats_a_post_nor_revives_it(spark):
+    work, collection = workspace.Workspace(spark), "app.bsky.feed.post"
 
     def change(seq, action, key):
         return commit(seq, [(action, f"{collection}/{key}", "c")], [("c", collection)])
 
-    early, kept, doomed = change(10, "create", "early"), change(20, "create", "kept"), change(21, "create", "x")
-    posts_run = Run(f"{tmp_path}/posts-job")
-    for delivery in ([early, kept, doomed], [change(40, "delete", "x")], [kept, doomed]):
+    kept, doomed = change(20, "create", "kept"), change(21, "create", "doomed")
+    early, deletion = change(10, "create", "early"), change(40, "delete", "doomed")
+    source = work / "feed"
+    for delivery in ([early, kept, doomed], [deletion], [kept, doomed]):
         feed(spark, delivery).write.mode("append").parquet(source)
         for job in (
-            firehose_jobs.collect_new_posts(spark, source, f"{tmp_path}/posts", posts_run, start_cursor=10),
-            firehose_jobs.keep_live_records(spark, source, f"{tmp_path}/live", Run(f"{tmp_path}/live-job")),
+            firehose_jobs.collect_new_posts(spark, source, work / "posts", work.run(), start_cursor=10),
+            firehose_jobs.keep_live_records(spark, source, work / "live", work.run("live")),
         ):
             job.awaitTermination()
-    written = Location(spark, f"{tmp_path}/posts").read(firehose_jobs.NEW_POST)
-    assert values(written, "seq", order="seq") == [20, 21]
-    assert values(firehose_jobs.live_records(spark, f"{tmp_path}/live"), "seq", order="seq") == [10, 20]
-    assert firehose_jobs.saved_cursor(spark, posts_run) == 40
+    assert values(work.rows("posts", firehose_jobs.NEW_POST), "seq", order="seq") == [20, 21]
+    assert values(firehose_jobs.live_records(spark, work / "live"), "seq", order="seq") == [10, 20]
+    assert firehose_jobs.saved_cursor(spark, work.run()) == 40
