@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
@@ -77,6 +78,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job to its end and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     job = options["job"]
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("feedloom").setLevel(logging.INFO)
     spark = start_session(f"feedloom-{job.__name__}", options["master"])
     try:
         _present(job(spark, **_values(job, options)))

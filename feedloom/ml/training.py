@@ -52,11 +52,17 @@ def score_table(spark: SparkSession, ticks_path: str, model_path: str) -> DataFr
 
 
 def train_from_topic(
-    spark: SparkSession, topic: str, model_path: str, product: str | None = None
+    spark: SparkSession, topic: str, model_path: str, product: str | None = None, reports: str | None = None
 ) -> Training:
-    """Train on a ticker topic up to its current end, evaluate on a hold-out, refit and save."""
+    """Train on a ticker topic up to its current end, evaluate on a hold-out, refit and save.
+
+    The census and the hold-out report are returned, and written below ``reports`` if that is given.
+    """
     training = train_and_evaluate(topic_ticks(spark, topic, product))
     save_models(training.models, model_path)
+    if reports:
+        training.census.write.parquet(f"{reports}/census")
+        training.report.write.parquet(f"{reports}/holdout")
     return training
 
 

@@ -13,7 +13,9 @@ from feedloom.plans.selection import top_rows
 from feedloom.sources.locations import materialize
 
 WINDOW = timedelta(seconds=30)
-DELIVERY = "window_end_ms bigint, seq bigint, id string, content string, favourites_count int"
+WINDOW_RANKING = (
+    "window_end_ms bigint, rank_no int, seq bigint, id string, content string, favourites_count int"
+)
 
 
 def deliveries(posts: DataFrame, window: timedelta = WINDOW) -> DataFrame:
@@ -46,7 +48,14 @@ def rank_versions(posts: DataFrame, window: timedelta = WINDOW) -> DataFrame:
 
 
 def top_versions(posts: DataFrame, count: int = 10, window: timedelta = WINDOW) -> DataFrame:
-    """The ``count`` most favourited distinct versions of all windows together, with ``rank_no``."""
+    """The ``count`` most favourited distinct versions of all windows together, with ``rank_no``.
+
+    Each of the ``count`` highest favourites counts belongs to another version, so no post below them can
+    be in the result. Finding them reads one column and spares shuffling everyone else's content.
+    """
+    highest = posts.select("favourites_count").distinct().orderBy(F.desc("favourites_count")).take(count)
+    if len(highest) == count and highest[-1].favourites_count is not None:
+        posts = posts.where(F.col("favourites_count") >= highest[-1].favourites_count)
     order = [F.desc("favourites_count"), "id", "window_end_ms", "content"]
     top = distinct_versions(posts, window).orderBy(*order).limit(count)
     return top.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
@@ -55,7 +64,8 @@ def top_versions(posts: DataFrame, count: int = 10, window: timedelta = WINDOW)
 def top_per_window(delivered: DataFrame, count: int = 10) -> DataFrame:
     """The most favourited :func:`deliveries` of each window. One post can take several places."""
     order = [F.desc("favourites_count"), "id", "seq"]
-    return top_rows(delivered, "rank_no", ["window_end_ms"], order, count)
+    top = top_rows(delivered, "rank_no", ["window_end_ms"], order, count)
+    return top.select("window_end_ms", "rank_no", "seq", "id", "content", "favourites_count")
 
 
 def most_recent(rows: DataFrame, count: int) -> DataFrame:

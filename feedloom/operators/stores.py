@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators import board, candles, firehose, rankings, ticks
@@ -52,31 +52,34 @@ def candle_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def price_history(spark: SparkSession, path: str, length: int = HISTORY_LENGTH) -> KeyedTable:
-    """The most recent prices of each product."""
+    """The most recent prices of each product, numbered from the oldest."""
 
     def newest(rows: DataFrame) -> DataFrame:
-        return ticks.last_ticks(rows, length).drop("age").distinct()
+        kept = ticks.last_ticks(rows, length).dropDuplicates(["product_id", "seq"])
+        oldest_first = Window.partitionBy("product_id").orderBy("seq")
+        return kept.withColumn("point_no", F.row_number().over(oldest_first))
 
-    schema = "product_id string, seq bigint, received_at timestamp, price double"
+    schema = "product_id string, point_no int, seq bigint, received_at timestamp, price double"
     return KeyedTable(spark, path, schema, newest)
 
 
 def window_rankings(spark: SparkSession, path: str, count: int = 10) -> KeyedTable:
-    """The most favourited deliveries of each window; ``rankings.top_per_window`` numbers them."""
+    """The ranking of the most favourited deliveries of each window."""
 
     def best(rows: DataFrame) -> DataFrame:
-        return rankings.top_per_window(rows, count).drop("rank_no").distinct()
+        return rankings.top_per_window(rows, count).distinct()
 
-    return KeyedTable(spark, path, rankings.DELIVERY, best)
+    return KeyedTable(spark, path, rankings.WINDOW_RANKING, best)
 
 
 def feed_cache(spark: SparkSession, path: str, length: int = FEED_LENGTH) -> KeyedTable:
-    """The posts that were delivered last."""
+    """The posts that were delivered last, numbered from the oldest."""
 
     def newest(rows: DataFrame) -> DataFrame:
-        return rankings.most_recent(rows.distinct(), length)
+        kept = rankings.most_recent(rows.dropDuplicates(["seq"]), length)
+        return kept.withColumn("feed_no", F.row_number().over(Window.orderBy("seq")))
 
-    return KeyedTable(spark, path, "seq bigint, username string, content string", newest)
+    return KeyedTable(spark, path, "feed_no int, seq bigint, username string, content string", newest)
 
 
 def record_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -33,6 +33,6 @@ def join_facts(
 
     ``facts`` has one narrow row per key. It is counted here, so it should be a stored table.
     """
-    if facts.count() <= sizing.size(rows, "broadcastRows"):
+    if sizing.fits_broadcast(facts):
         return rows.join(F.broadcast(facts), list(keys))
     return join_spread(rows, facts, keys, spread_by)

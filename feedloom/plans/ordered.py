@@ -84,7 +84,7 @@ def number_rows(
 
     ``block`` must never fall along that order. A row advances the number by ``step``, by default 1.
     ``total`` names a further column for the key's last number. With ``limit`` only rows up to that
-    number are returned, and later blocks are never sorted.
+    number are returned, and later blocks are dropped early.
     """
     step = F.lit(1) if step is None else step
     rows = rows.withColumn("_block", block)
@@ -92,7 +92,9 @@ def number_rows(
     if total:
         blocks = blocks.withColumn(total, F.sum("_own").over(Window.partitionBy(*keys)))
     if limit is not None:
-        blocks = blocks.where(F.col("_earlier") < limit)
+        blocks = materialize(blocks.where(F.col("_earlier") < limit))
+        if sizing.fits_broadcast(blocks):
+            rows = rows.join(F.broadcast(blocks), [*keys, "_block"], "left_semi")
     rows, so_far = _join_summaries(rows, blocks, keys, order)
     rows = rows.withColumn(name, F.col("_earlier") + F.sum(step).over(so_far))
     if limit is not None:

@@ -26,3 +26,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def is_wide(rows: DataFrame) -> bool:
     """Whether there are so many tasks that one task gathering a little from each would lag."""
     return shuffle_partitions(rows) > size(rows, "widePartitions")
+
+
+def fits_broadcast(narrow_rows: DataFrame) -> bool:
+    """Count rows of a few small columns, and tell whether every executor can be sent them all."""
+    return narrow_rows.count() <= size(narrow_rows, "broadcastRows")

@@ -1,6 +1,6 @@
 """What the market's stream jobs make of the recorded ticker topic."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import read_time
@@ -83,8 +83,7 @@ def live_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     work, frames = Workspace(spark), table_path(data_dir, "ticker_frames")
     market.keep_price_history(spark, frames, work / "history", work.run()).awaitTermination()
     history = stores.price_history(spark, work / "history").read()
-    point_no = F.row_number().over(Window.partitionBy("product_id").orderBy("seq"))
-    return history.withColumn("point_no", point_no).selectExpr(
+    return history.selectExpr(
         "product_id", "point_no", "seq AS msg_id", "unix_millis(received_at) AS received_ms", "price"
     )
 

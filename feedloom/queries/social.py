@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators import lookups, posts, rankings, stores, threads, timelines
@@ -211,22 +211,21 @@ def top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_posts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most favourited posts of each 30-second window."""
-    return _ranked_per_window(rankings.deliveries(logged_posts(spark, data_dir)))
+    return rankings.top_per_window(rankings.deliveries(logged_posts(spark, data_dir)))
 
 
 def stream_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final ranking of each 30-second window, as kept current from the stream."""
     work, log = Workspace(spark), table_path(data_dir, "post_log")
     social.keep_top_posts(spark, log, work / "top", work.run()).awaitTermination()
-    return _ranked_per_window(stores.window_rankings(spark, work / "top").read())
+    return stores.window_rankings(spark, work / "top").read()
 
 
 def stream_recent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed's final cache of fifty posts, numbered from the oldest."""
     work, log = Workspace(spark), table_path(data_dir, "post_log")
     social.keep_recent_posts(spark, log, work / "feed", work.run()).awaitTermination()
-    feed_no = F.row_number().over(Window.orderBy("seq")).alias("feed_no")
-    return stores.feed_cache(spark, work / "feed").read().select(feed_no, "*")
+    return stores.feed_cache(spark, work / "feed").read()
 
 
 def _in_millis(rows: DataFrame) -> DataFrame:
@@ -243,11 +242,6 @@ def _plain_fields(fields: dict[str, str], **stored_as: str) -> str:
     return ddl({"seq": "bigint", **plain})
 
 
-def _ranked_per_window(delivered: DataFrame) -> DataFrame:
-    top = rankings.top_per_window(delivered)
-    return top.select("window_end_ms", "rank_no", "seq", "id", "content", "favourites_count")
-
-
 def _upsert_in_thirds(rows: DataFrame, store: KeyedTable, key: Sequence[str], work: Workspace) -> None:
     first, last = rows.agg(F.min("seq"), F.max("seq")).first()
     if first is None:

@@ -12,7 +12,7 @@ class KeyedTable:
     """A table that absorbs batches of changes without being rewritten for each of them.
 
     ``reduce`` resolves rows that compete for a key, for instance by keeping the last write. It must
-    keep the schema and give the same result however its input is split, ordered or repeated; then
+    give the schema's columns, with the same result however its input is split, ordered or repeated; then
     neither batch cuts nor a replayed batch change the table.
 
     Merge number ``n`` publishes one part, which folds in the newest earlier parts the way a binary
@@ -35,19 +35,21 @@ class KeyedTable:
         if not parts:
             return self._spark.createDataFrame([], self._schema)
         rows = self._scan(parts)
-        return rows if len(parts) == 1 else self._reduce(rows).select(self._schema.names)
+        return rows if len(parts) == 1 else self._resolve(rows)
 
     def merge(self, changes: DataFrame) -> None:
         """Insert the rows with new keys and let the others compete with the stored ones."""
         merges = self._merges()
         before, after = _parts_after(merges), _parts_after(merges + 1)
-        rows = changes.select(self._schema.names)
         if folded := before - after:
-            rows = rows.unionByName(self._scan(folded))
-        self._parts.publish(max(after), self._reduce(rows).write.parquet)
+            changes = changes.unionByName(self._scan(folded), allowMissingColumns=True)
+        self._parts.publish(max(after), self._resolve(changes).write.parquet)
         # The parts just folded in stay for one more merge, for readers that are under way.
         self._parts.keep_only(before | after)
 
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return self._reduce(rows).select(self._schema.names)
+
     def _merges(self) -> int:
         return max(map(int, self._parts.folder.names()), default=0)
 

@@ -1,5 +1,7 @@
 """How a stream job is started, and how it names its micro-batches."""
 
+import logging
+import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -13,6 +15,8 @@ from feedloom.sources.topics import Start, open_topic
 
 _BATCH_BYTES_PER_CORE = 512 << 20
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -64,7 +68,9 @@ class Run:
         job = Entries(stream.sparkSession, self.checkpoint).remember("job", lambda: uuid.uuid4().hex)
 
         def on_batch(rows: DataFrame, number: int) -> None:
+            began = time.monotonic()
             handle(rows, Batch(number, f"{job}-{number:010d}"))
+            _log.info("%s: batch %d took %.1f s", self.checkpoint, number, time.monotonic() - began)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", f"{self.checkpoint}/progress")

@@ -106,6 +106,13 @@ def test_a_repeat_is_one_version_but_takes_two_places_in_its_window(spark):
     ]
 
 
+@pytest.mark.parametrize(("count", "expected"), [(2, ["1", "1"]), (3, ["1", "1", "2"]), (9, list("1123"))])
+def test_the_overall_top_breaks_ties_by_id_and_may_be_short(spark, count, expected):
+    favourites = [("2", 5), ("1", 5), ("1", 5), ("1", 9), ("3", 0)]
+    log = typed(spark, [post(post_id, favourites_count=number) for post_id, number in favourites])
+    assert values(rankings.top_versions(log, count), "id", order="rank_no") == expected
+
+
 def test_ranked_posts_are_delivered_most_favourited_first(spark, data_dir):
     counts = [row.favourites_count for row in social.rank_window_posts(spark, data_dir).collect()]
     assert counts == sorted(counts, reverse=True)
