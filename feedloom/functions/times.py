@@ -12,9 +12,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 _LOCAL_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
-_PER_SECOND = {"seconds": 1, "millis": 1000}
-# Epoch seconds at which the years 1 and 10000 begin.
-_CALENDAR_START, _CALENDAR_END = -62_135_596_800, 253_402_300_800
+_MICROS = {"seconds": 1_000_000, "millis": 1000}
 
 
 def millis(duration: timedelta) -> int:
@@ -37,10 +35,9 @@ def read_time(text: Column) -> Column:
 
 
 def from_epoch(epoch: Column, unit: EpochUnit = "seconds") -> Column:
-    """The instant of an epoch number, or null outside the years 1 to 9999."""
-    per_second = _PER_SECOND[unit]
-    in_calendar = epoch.between(_CALENDAR_START * per_second, _CALENDAR_END * per_second - 1)
-    return F.when(in_calendar, F.timestamp_micros(epoch * (1_000_000 // per_second)))
+    """The instant of an epoch number, or null if it is beyond what a timestamp can hold."""
+    limit = (2**63 - 1) // _MICROS[unit]
+    return F.timestamp_micros(F.when(epoch.between(-limit, limit), epoch) * _MICROS[unit])
 
 
 def to_epoch(instant: Column, unit: EpochUnit = "seconds") -> Column:

@@ -25,7 +25,8 @@ def save_models(models: DataFrame, path: str) -> None:
     """Publish a new version at ``path``. Earlier ones stay, for jobs that still serve them."""
     folder = Location(models.sparkSession, path)
     version = max(map(int, folder.names()), default=0) + 1
-    folder.publish(f"{version:06d}", models.select("product_id", *_PARAMETERS).write.parquet)
+    if not folder.publish(f"{version:06d}", models.select("product_id", *_PARAMETERS).write.parquet):
+        raise FileExistsError(f"another job saved version {version} of {path} meanwhile")
 
 
 class DirectionModels:

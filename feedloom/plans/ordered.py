@@ -3,6 +3,7 @@
 ``Window.partitionBy(key)`` sorts each key in a single task, and a market has few, very uneven keys.
 These functions cut a series into blocks, run the window within each block, and pass only a small
 summary of each block on to the blocks after it. The results equal those of the plain window.
+On a wide cluster the blocks are grouped once more, so that not even their summaries meet in one task.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from feedloom.plans import sizing
 from feedloom.sources.locations import materialize
 
+_BLOCKS_PER_GROUP = 4096
+
 
 def position_block(rows: DataFrame, position: str, widen: int = 1) -> Column:
     """The number of the block that a log position falls in."""
@@ -37,9 +40,11 @@ def with_history(
     Most rows find their history inside their own block. The first rows of a block do not, so they
     are computed in a coarser pass that sees only the first and last ``depth`` rows of each block.
     """
+    # A deep history gets longer blocks, to keep the edges a small part of them.
     widen = 1 + depth // 32
-    widths = [widen, widen * 4096] if sizing.is_wide(rows) else [widen]
+    widths = [widen, widen * _BLOCKS_PER_GROUP] if sizing.is_wide(rows) else [widen]
     has_history = F.col("_place") > depth
+    # A row is due until a pass has computed it. After that it only serves as history.
     rows = rows.withColumn("_due", F.lit(True))
     finished = []
     for width in widths:
@@ -83,14 +88,15 @@ def number_rows(
     """Number the rows of each non-null key from 1 in ``order``.
 
     ``block`` must never fall along that order. A row advances the number by ``step``, by default 1.
-    ``total`` names a further column for the key's last number. With ``limit`` only rows up to that
-    number are returned, and later blocks are dropped early.
+    ``total``, which needs keys, names a further column for the key's last number. With ``limit`` only
+    rows up to that number are returned, and later blocks are dropped early.
     """
     step = F.lit(1) if step is None else step
     rows = rows.withColumn("_block", block)
     blocks = _block_summaries(rows, keys, F.sum, step).fillna({"_earlier": 0})
     if total:
-        blocks = blocks.withColumn(total, F.sum("_own").over(Window.partitionBy(*keys)))
+        totals = blocks.groupBy(*keys).agg(F.max(F.col("_earlier") + F.col("_own")).alias(total))
+        blocks = blocks.join(totals, list(keys))
     if limit is not None:
         blocks = materialize(blocks.where(F.col("_earlier") < limit))
         if sizing.fits_broadcast(blocks):
@@ -126,9 +132,23 @@ def _block_summaries(
     rows: DataFrame, keys: Sequence[str], aggregate: Callable[[Column], Column], value: Column
 ) -> DataFrame:
     """One row per key and block: its own aggregate and that of all earlier blocks."""
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+    def earlier(partition: Sequence[str], order: str) -> Column:
+        before = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return aggregate(F.col("_own")).over(before)
+
     blocks = rows.groupBy(*keys, "_block").agg(aggregate(value).alias("_own"))
-    return blocks.withColumn("_earlier", aggregate(F.col("_own")).over(earlier))
+    if not sizing.is_wide(rows):
+        return blocks.withColumn("_earlier", earlier(keys, "_block"))
+    # Each group of blocks starts from one extra row, without a block, for all the groups before it.
+    blocks = blocks.withColumn("_group", F.expr(f"_block div {_BLOCKS_PER_GROUP}"))
+    groups = blocks.groupBy(*keys, "_group").agg(aggregate(F.col("_own")).alias("_own"))
+    return (
+        blocks.unionByName(groups.withColumn("_own", earlier(keys, "_group")), allowMissingColumns=True)
+        .withColumn("_earlier", earlier([*keys, "_group"], "_block"))
+        .where("_block IS NOT NULL")
+        .drop("_group")
+    )
 
 
 def _join_summaries(

@@ -1,6 +1,5 @@
 """The results of the frame queries in DuckDB SQL, without columns whose wording is free."""
 
-from feedloom.operators.board import QUOTE_MEMBERS
 from feedloom.queries.common_sql import (
     ANY_TICKS,
     CHANNEL_TICKS,
@@ -12,6 +11,7 @@ from feedloom.queries.common_sql import (
     gapless,
     micros,
 )
+from feedloom.queries.live_sql import LATEST_QUOTES
 from feedloom.queries.transport_sql import FRAME_PARTS
 
 _NOW = "(SELECT epoch_us(max(received_at)) FROM ticker_frames)"
@@ -37,11 +37,6 @@ PRODUCT_LIST = f"""
 SELECT product_id, row_number() OVER (ORDER BY product_id)::INTEGER AS sort_no
 FROM (SELECT DISTINCT product_id FROM {FIRST_TICKERS} WHERE on_ticker_channel)"""
 
-_QUOTE = ", ".join(f"coalesce(ticker->>'{name}', 'N/A') AS {name}" for name in QUOTE_MEMBERS)
-LATEST_QUOTES = f"""
-SELECT product_id, seq AS msg_id, {_QUOTE} FROM {FIRST_TICKERS} WHERE on_ticker_channel
-QUALIFY seq = max(seq) OVER (PARTITION BY product_id)"""
-
 BOARD_CARDS = f"""
 WITH quotes AS ({LATEST_QUOTES}),
 last_ticks AS (SELECT * FROM {banded(CHANNEL_TICKS)} WHERE next_price IS NULL)

@@ -60,8 +60,9 @@ def ingest_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of valid posts that all servers' timelines were merged into."""
     work, source = Workspace(spark), table_path(data_dir, "timeline_statuses")
     servers = read_table(spark, data_dir, "timeline_statuses").select("server_name").distinct()
-    names = [*(row.server_name for row in servers.take(_OWN_STREAMS)), social.OTHER_SERVERS]
-    sources = dict.fromkeys(names, source)
+    sources = {row.server_name: source for row in servers.orderBy("server_name").take(_OWN_STREAMS)}
+    if len(sources) in (0, _OWN_STREAMS):
+        sources[social.OTHER_SERVERS] = source
     job = social.ingest_timelines(spark, sources, work / "posts", work / "rejects", work.run())
     job.awaitTermination()
     members = "id string, content string, created_at bigint, account struct<id string, created_at bigint>"

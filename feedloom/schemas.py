@@ -28,6 +28,9 @@ MESSAGE_FIELDS = {
     "payload": "string",
 }
 
+# A message as it lands from a feed.
+RAW_MESSAGE = "msg_id bigint, received_at timestamp, payload string"
+
 # A price tick. ``seq`` is its unique position in arrival order and ``ts`` its trade time.
 TICK = "seq bigint, product_id string, ts timestamp, price double"
 

@@ -94,8 +94,7 @@ class Location:
             return False
         with self.staging() as staged:
             write(staged.path)
-            self.adopt(staged, name)
-        return True
+            return self.adopt(staged, name)
 
     @contextmanager
     def staging(self) -> Iterator[Location]:
@@ -106,11 +105,15 @@ class Location:
         finally:
             self._files.delete(staged._handle, True)
 
-    def adopt(self, staged: Location, name: str) -> None:
-        """Make a staged file or folder the entry ``name`` of this folder."""
+    def adopt(self, staged: Location, name: str) -> bool:
+        """Make a staged file or folder the entry ``name`` of this folder, unless there is one already."""
+        entry = self / name
+        if entry.exists():
+            return False
         self._files.mkdirs(self._handle)
-        if not self._files.rename(staged._handle, (self / name)._handle):
-            raise OSError(f"could not publish {staged.path} as {self.path}/{name}")
+        if not self._files.rename(staged._handle, entry._handle):
+            raise OSError(f"could not publish {staged.path} as {entry.path}")
+        return True
 
 
 class Entries:

@@ -5,18 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom import schemas
 from feedloom.sources.locations import Location
 
-_RAW_MESSAGE = "msg_id bigint, received_at timestamp, payload string"
-
 TABLE_SCHEMAS = {
     "ticks": schemas.TICK,
-    "ticker_frames": _RAW_MESSAGE,
+    "ticker_frames": schemas.RAW_MESSAGE,
     "ticker_archive": schemas.ddl({"id": "bigint", **schemas.ARCHIVE_FIELDS}),
     "archive_lines": "line_no bigint, line_text string",
     "timeline_statuses": schemas.STATUS,
     "post_log": schemas.POST_LOG,
     "lookup_requests": schemas.LOOKUP_REQUEST,
     "firehose_messages": schemas.FIREHOSE_MESSAGE,
-    "code_events": _RAW_MESSAGE,
+    "code_events": schemas.RAW_MESSAGE,
 }
 
 

@@ -9,19 +9,23 @@ import re
 import time
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Literal, get_args
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.plans.ordered import position_block
 from feedloom.schemas import MESSAGE_FIELDS, ddl
 from feedloom.sources.locations import Entries, Location
 
 Start = Literal["earliest", "latest"]
 
-_UNSAFE_IN_FOLDER_NAME = "[^A-Za-z0-9-]"
+_UNSAFE_IN_NAME = "[^A-Za-z0-9-]"
+_LEGAL_ON_KAFKA = "[A-Za-z0-9][A-Za-z0-9._-]{0,248}"
 _READABLE_LENGTH, _DIGEST_LENGTH = 64, 16
+_PARALLEL_RENAMES = 8
 _MAX_KAFKA_PARTITIONS = 4096
 # Files that another tool dropped into a topic carry no segment; their age stands in for it.
 _SEGMENT_OR_FILE_TIME = "coalesce(segment, unix_micros(_metadata.file_modification_time))"
@@ -64,20 +68,19 @@ class FolderTopic:
 
     def fan_out(self, messages: DataFrame, name: str) -> None:
         """Append each message to the topic below this folder that its ``topic`` column names."""
-        routed = _as_segment(messages).withColumn("folder", _folder_name(F.col("topic")))
+        routed = _as_segment(messages).withColumn("folder", _safe_names(F.col("topic")))
         with self.folder.staging() as staged:
-            # Rebalancing gives a quiet topic one file and spreads a busy one over many tasks.
-            routed.hint("rebalance", "folder").write.partitionBy("folder").parquet(staged.path)
-            for part in staged.names():
-                topic = self.folder / part.removeprefix("folder=")
-                if not (topic / name).exists():
-                    topic.adopt(staged / part, name)
+            _gathered_by_folder(routed).write.partitionBy("folder").parquet(staged.path)
+
+            def deliver(part: str) -> bool:
+                return (self.folder / part.removeprefix("folder=")).adopt(staged / part, name)
+
+            with ThreadPoolExecutor(_PARALLEL_RENAMES) as renames:
+                list(renames.map(deliver, staged.names()))
 
     def address_of(self, topic: str) -> str:
         """Where :meth:`fan_out` puts the topic of that name."""
-        readable = re.sub(_UNSAFE_IN_FOLDER_NAME, "-", topic[:_READABLE_LENGTH])
-        digest = hashlib.sha256(topic.encode()).hexdigest()[:_DIGEST_LENGTH]
-        return f"{self.folder.path}/{readable}-{digest}"
+        return f"{self.folder.path}/{_safe_name(topic)}"
 
     def _last_segment(self) -> str:
         messages = self.folder.read(ddl(MESSAGE_FIELDS))
@@ -127,16 +130,24 @@ class KafkaTopic:
 
     def fan_out(self, messages: DataFrame, name: str) -> None:
         """Append each message to the topic of this broker that its ``topic`` column names."""
-        self._send(messages, "snappy")
+        self._send(with_legal_topics(messages), "snappy")
 
     def address_of(self, topic: str) -> str:
         """Where :meth:`fan_out` puts the topic of that name."""
-        return self._address._replace(path=f"/{topic}").geturl()
+        name = topic if re.fullmatch(_LEGAL_ON_KAFKA, topic) else _safe_name(topic)
+        return self._address._replace(path=f"/{name}").geturl()
 
     def _send(self, messages: DataFrame, codec: str) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.write_options(codec)).save()
 
 
+def with_legal_topics(messages: DataFrame) -> DataFrame:
+    """Rename the topics that a broker would refuse, so that a misspelt product cannot stop a job."""
+    topic = F.col("topic")
+    is_legal = topic.rlike(rf"^{_LEGAL_ON_KAFKA}\z")
+    return messages.withColumn("topic", F.when(is_legal, topic).otherwise(_safe_names(topic)))
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Messages from the rows of Spark's Kafka source.
 
@@ -179,6 +190,14 @@ def _as_segment(messages: DataFrame) -> DataFrame:
     return _with_all_fields(messages).withColumns({"segment": now, "received_at": arrival})
 
 
+def _gathered_by_folder(routed: DataFrame) -> DataFrame:
+    """Give a quiet topic few files, and spread a busy one over many tasks."""
+    if routed.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return routed.hint("rebalance", "folder")
+    # Streams with state run without adaptive execution, which would ignore the hint.
+    return routed.repartition("folder", position_block(routed, "msg_id"))
+
+
 def _with_all_fields(messages: DataFrame) -> DataFrame:
     given = {"payload", *messages.columns}
     return messages.selectExpr(
@@ -189,9 +208,15 @@ def _with_all_fields(messages: DataFrame) -> DataFrame:
     )
 
 
-def _folder_name(topic: Column) -> Column:
-    # Topic names come from the data. The digest keeps apart those that look alike once made safe.
-    readable = F.regexp_replace(topic.substr(1, _READABLE_LENGTH), _UNSAFE_IN_FOLDER_NAME, "-")
+def _safe_name(topic: str) -> str:
+    """A name that folders and brokers accept. The digest keeps apart topics that then look alike."""
+    readable = re.sub(_UNSAFE_IN_NAME, "-", topic[:_READABLE_LENGTH])
+    return f"{readable}-{hashlib.sha256(topic.encode()).hexdigest()[:_DIGEST_LENGTH]}"
+
+
+def _safe_names(topic: Column) -> Column:
+    """:func:`_safe_name` for names that come from the data."""
+    readable = F.regexp_replace(topic.substr(1, _READABLE_LENGTH), _UNSAFE_IN_NAME, "-")
     return F.concat_ws("-", readable, F.sha2(topic, 256).substr(1, _DIGEST_LENGTH))
 
 

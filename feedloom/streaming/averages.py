@@ -84,7 +84,15 @@ def publish_watermarked_average(
 ) -> StreamingQuery:
     """Publish moving averages by Spark's watermark: less work per batch, but not repeatable."""
     means = averages.watermarked_moving_average(_ticks(spark, source, run), windows, disorder)
-    return run.each_batch(means, lambda rows, batch: _publish(rows, windows, output, batch.name))
+    # A stream commits every state partition in every batch, and takes their number from the session
+    # as it starts. One per core is enough.
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(partitions), spark.sparkContext.defaultParallelism))
+    try:
+        return run.each_batch(means, lambda rows, batch: _publish(rows, windows, output, batch.name))
+    finally:
+        spark.conf.set(setting, partitions)
 
 
 def average_fields(windows: Windows = FIVE_SECONDS) -> dict[str, str]:

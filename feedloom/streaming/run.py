@@ -69,6 +69,8 @@ class Run:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             began = time.monotonic()
+            # A stream has a session of its own. In it, let a small cached result have few partitions.
+            rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
             handle(rows, Batch(number, f"{job}-{number:010d}"))
             _log.info("%s: batch %d took %.1f s", self.checkpoint, number, time.monotonic() - began)
 

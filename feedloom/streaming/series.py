@@ -64,7 +64,8 @@ def follow_series(
     """Give ``handle`` each micro-batch's ticks, preceded by the last ``depth`` of every product.
 
     An operator that needs ``depth`` predecessors thus gives rows for the new ticks only. With
-    ``numbered`` the ticks have a ``tick_no`` that counts on from batch to batch.
+    ``numbered`` the ticks have a ``tick_no`` that counts on from batch to batch. Within a batch
+    ticks are ordered by ``seq``, so they should all come from one log.
     """
     if numbered:
         ticks = ticks.withColumn("step", F.lit(1).cast("bigint"))
@@ -84,7 +85,8 @@ def follow_series(
 
 
 def _tail(series: DataFrame, depth: int, numbered: bool) -> DataFrame:
-    tail = last_ticks(series, depth)
+    # A broker may deliver a position twice, and more than ``depth`` rows would be reported again.
+    tail = last_ticks(series, depth).dropDuplicates(["product_id", "seq"])
     if numbered:
         # The oldest tick kept also counts for all those before it.
         previous = F.lag("tick_no", 1, 0).over(Window.partitionBy("product_id").orderBy("seq"))

@@ -1,16 +1,17 @@
-"""Jobs that carry messages from topic to topic."""
+"""Jobs that carry messages from topic to topic. Those that feed series jobs keep the log's order."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators import messages
+from feedloom.schemas import RAW_MESSAGE
 from feedloom.sources.topics import open_topic
 from feedloom.streaming.run import Batch, Run, cached, print_lines
 
 
 def relay_frames(spark: SparkSession, landing: str, topic: str, run: Run) -> StreamingQuery:
     """Forward the raw frames that land in a folder to a topic, unparsed and without a key."""
-    frames = run.table(spark, landing, "msg_id bigint, received_at timestamp, payload string")
+    frames = run.table(spark, landing, RAW_MESSAGE, in_order=True)
     return run.to_topic(frames.where("payload IS NOT NULL"), topic)
 
 
@@ -25,13 +26,13 @@ def tail_topic(
         if show:
             print_lines(rows.orderBy("segment", "msg_id").select("payload"))
 
-    return run.each_batch(run.topic(spark, topic), on_batch)
+    return run.each_batch(run.topic(spark, topic, in_order=True), on_batch)
 
 
 def split_by_product(spark: SparkSession, source: str, output: str, run: Run) -> StreamingQuery:
     """Fan a ticker topic out into one topic per product, and unknown-ticker for the rest."""
     topics = open_topic(spark, output)
-    routed = messages.route_by_product(run.topic(spark, source))
+    routed = messages.route_by_product(run.topic(spark, source, in_order=True))
     return run.each_batch(routed, lambda rows, batch: topics.fan_out(rows, batch.name))
 
 
@@ -39,7 +40,7 @@ def convert_epochs(
     spark: SparkSession, source: str, topic: str, run: Run, member: str = "time"
 ) -> StreamingQuery:
     """Add time_epoch_ms to messages that carry a time; bad ones become error records."""
-    return run.to_topic(messages.add_epoch_ms(run.topic(spark, source), member), topic)
+    return run.to_topic(messages.add_epoch_ms(run.topic(spark, source, in_order=True), member), topic)
 
 
 def key_code_events(

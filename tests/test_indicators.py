@@ -16,6 +16,12 @@ from tests.comparing import run_sql
 SECOND = timedelta(seconds=1)
 
 
+def plain_rsi(prices):
+    moves = [later - earlier for earlier, later in pairwise(prices)]
+    rises, falls = sum(move for move in moves if move > 0), -sum(move for move in moves if move < 0)
+    return 100 * rises / (rises + falls) if falls else 100.0
+
+
 def test_ticks_without_a_product_or_a_finite_price_are_no_part_of_a_series(spark):
     rows = [(0, "A", None, 0.0), (1, None, at(1), 1.0), (2, "", at(2), -1.0)]
     rows += [(3 + n, "A", at(3), bad) for n, bad in enumerate([None, math.nan, math.inf, -math.inf])]
@@ -33,6 +39,22 @@ def test_candles_follow_trade_time_and_leave_gaps_empty(spark):
     ]
 
 
+def test_equal_times_are_settled_by_positions_of_any_size(spark):
+    positions = [-(2**63), -1, 2**37 - 1, 2**37, 2**63 - 1]
+    rows = [(seq, "A", at(59.999999), float(price)) for price, seq in enumerate(positions)]
+    all_ticks = spark.createDataFrame(rows, TICK)
+    assert values(candles.candles(all_ticks), "open", "close") == [(0, 4)]
+    assert values(candles.candles(all_ticks.where("price IN (2, 3)")), "open", "close") == [(2, 3)]
+
+
+@pytest.mark.parametrize("period", [2, 6, 14, 26])
+def test_rsi_equals_a_plain_loop_for_other_periods(spark, period):
+    prices = random_walk(60, seed=period)
+    wanted = [plain_rsi(prices[end - period : end + 1]) for end in range(period, len(prices))]
+    found = values(indicators.rsi(series(spark, prices), period), "rsi_with_last", order="seq")
+    assert found == pytest.approx(wanted, abs=6e-5)
+
+
 def test_a_very_long_gap_is_filled_completely(spark):
     bars = candles.candles(timed_series(spark, [(0, 1), (10_000, 2)]), SECOND)
     starts = values(candles.fill_gaps(bars, SECOND), "bar_start_ms", order="bar_start_ms")
@@ -57,13 +79,7 @@ def test_rsi_leaves_out_the_newest_move_unless_asked(spark):
 
 def test_rsi_is_exact_again_once_a_huge_spike_has_left_its_window(spark):
     prices = [1.0, 1e30, *random_walk(130, seed=2), *[5.0] * 101]
-
-    def expected(window):
-        moves = [later - earlier for earlier, later in pairwise(window)]
-        rises, falls = sum(m for m in moves if m > 0), -sum(m for m in moves if m < 0)
-        return 100 * rises / (rises + falls) if falls else 100.0
-
-    wanted = [expected(prices[end - 100 : end]) for end in range(100, len(prices))]
+    wanted = [plain_rsi(prices[end - 100 : end]) for end in range(100, len(prices))]
     found = values(indicators.rsi(series(spark, prices)), "rsi14", order="seq")
     assert found == pytest.approx(wanted, abs=6e-5)
     assert found[-1] == 100

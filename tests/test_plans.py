@@ -49,8 +49,9 @@ def test_history_equals_the_plain_window(configure, uneven, span, depth, wide, k
     assert_same_rows(ordered.with_history(uneven, depth, compute, keep_warmup=keep_warmup), expected)
 
 
-def test_numbers_totals_and_limits_equal_the_plain_window(configure, uneven):
-    configure({"spark.feedloom.blockSpan": 300})
+@pytest.mark.parametrize(("span", "wide"), [(300, False), (2, True)])
+def test_numbers_totals_and_limits_equal_the_plain_window(configure, uneven, span, wide):
+    configure({"spark.feedloom.blockSpan": span, "spark.feedloom.widePartitions": 0 if wide else 99})
     block = ordered.position_block(uneven, "seq")
     numbered = ordered.number_rows(uneven, "n", ["product_id"], ["seq"], block, total="of", limit=90)
     expected = uneven.withColumns(
@@ -68,8 +69,9 @@ def test_numbering_by_text_equals_the_plain_window(configure, uneven):
     assert_same_rows(numbered.select(expected.columns), expected)
 
 
-def test_running_max_equals_the_plain_window(configure, uneven):
-    configure({"spark.feedloom.blockSpan": 100})
+@pytest.mark.parametrize(("span", "wide"), [(100, False), (2, True)])
+def test_running_max_equals_the_plain_window(configure, uneven, span, wide):
+    configure({"spark.feedloom.blockSpan": span, "spark.feedloom.widePartitions": 0 if wide else 99})
     value = F.col("price") + F.col("seq") % 100_000 / 20
     expected = uneven.withColumn("best", F.max(value).over(Window.orderBy("seq")))
     assert_same_rows(ordered.running_max(uneven, "best", value), expected)

@@ -54,6 +54,14 @@ def test_fan_out_keeps_lookalike_and_hostile_names_apart(spark, tmp_path):
         assert values(open_topic(spark, output.address_of(name)).scan(), "topic") == [name]
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_fan_out_gives_a_quiet_topic_one_file(spark, configure, tmp_path, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive})
+    rows = spark.range(0, 60, numPartitions=6).selectExpr("id AS msg_id", "'' AS payload", "'t' AS topic")
+    open_topic(spark, str(tmp_path)).fan_out(rows, "batch")
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
 def test_an_append_uses_the_requested_codec(spark, tmp_path):
     open_topic(spark, str(tmp_path)).append(messages(spark, ["x"]).coalesce(1), codec="gzip")
     (written,) = tmp_path.rglob("*.parquet")
@@ -77,6 +85,15 @@ def test_a_broker_address_becomes_connector_options(spark):
         topic.read_options("yesterday")
 
 
+def test_only_names_that_a_broker_would_refuse_are_changed(spark):
+    names = ["ETH-USD", "ETH-USD ", "Ö/x", ".."]
+    routed = topics.with_legal_topics(spark.createDataFrame([(name,) for name in names], "topic string"))
+    broker = open_topic(spark, "kafka://a.example:9092")
+    legal = values(routed, "topic")
+    assert [name == new for name, new in zip(names, legal, strict=True)] == [True, False, False, False]
+    assert [open_topic(spark, broker.address_of(name)).name for name in names] == legal
+
+
 def test_messages_survive_the_record_layout_of_the_kafka_connector(spark):
     sent = spark.createDataFrame(
         [(1, "t", "k", "one.example", "é"), (2, "t", None, None, None)],

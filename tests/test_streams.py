@@ -13,7 +13,6 @@ from feedloom.operators.messages import json_table
 from feedloom.queries import (
     firehose,
     firehose_sql,
-    frames_sql,
     live,
     live_sql,
     models,
@@ -86,7 +85,7 @@ CASES = [
     (transport.capture_to_parquet, "ticker_frames", transport_sql.CAPTURED_TICKERS),
     (transport.capture_to_jsonl, "ticker_frames", transport_sql.CAPTURED_TICKERS),
     (live.stream_rsi, "ticker_frames", live_sql.PUBLISHED_RSI),
-    (live.stream_latest_ticker, "ticker_frames", frames_sql.LATEST_QUOTES),
+    (live.stream_latest_ticker, "ticker_frames", live_sql.LATEST_QUOTES),
     (live.stream_candles, "ticker_frames", live_sql.CANDLE_TABLE),
     (social.ingest_timelines, "timeline_statuses", social_sql.INGESTED_POSTS, "message"),
     (social.timelines_to_store, "timeline_statuses", social_sql.STORED_TIMELINES),
@@ -275,11 +274,23 @@ def test_a_backlog_is_cut_into_bounded_batches_unless_its_order_matters(spark, m
     monkeypatch.setattr("feedloom.streaming.run._BATCH_BYTES_PER_CORE", 1)
     work = workspace.Workspace(spark)
     open_topic(spark, work / "ticker").append(messages(spark, [frame(ticker())] * 9).repartition(3))
-    relay = transport_jobs.relay_frames(spark, work / "ticker", work / "copy", work.run("relay"))
-    rsi = market.publish_rsi(spark, work / "ticker", work / "rsi", work.run("rsi"))
-    for job in (relay, rsi):
+    jobs = [
+        archive.capture_to_parquet(spark, work / "ticker", work / "archive", work.run("capture")),
+        transport_jobs.relay_frames(spark, work / "ticker", work / "copy", work.run("relay")),
+        market.publish_rsi(spark, work / "ticker", work / "rsi", work.run("rsi")),
+    ]
+    for job in jobs:
         job.awaitTermination()
-    assert (len(relay.recentProgress), len(rsi.recentProgress)) == (3, 1)
+    assert [len(job.recentProgress) for job in jobs] == [3, 1, 1]
+
+
+def test_replayed_tickers_come_before_live_ones_of_the_same_time_whatever_their_ids(spark):
+    work = workspace.Workspace(spark)
+    replayed = {"product_id": "A", "price": 1, "parent_timestamp": frame()["timestamp"]}
+    open_topic(spark, work / "ticker").append(messages(spark, [replayed], first_id=900))
+    open_topic(spark, work / "ticker").append(messages(spark, [frame(ticker(price="2"))]))
+    history = market.build_candle_history(spark, work / "ticker", work / "candles")
+    assert values(history, "open", "close", "tick_count") == [(1, 2, 2)]
 
 
 def test_a_commit_delivered_again_neither_repeats_a_post_nor_revives_it(spark):
