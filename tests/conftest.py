@@ -10,6 +10,7 @@ from feedloom.session import start_session
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, so that any dependence on the session's zone shows.

@@ -2,6 +2,7 @@
 
 import json
 import os
+import threading
 from itertools import pairwise
 from pathlib import Path
 
@@ -44,6 +45,7 @@ from tests.building import (
     values,
 )
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.concurrently import check_cases
 
 
 @pytest.fixture(scope="module")
@@ -71,10 +73,28 @@ def arrivals(data_dir: str, table: str, folder: Path):
         yield f"{folder}/data"
 
 
-@pytest.fixture
-def one_workspace(monkeypatch, tmp_path):
-    """Make a query that is called again restart its job instead of beginning anew."""
-    monkeypatch.setattr(workspace, "scratch", lambda spark, _: Location(spark, tmp_path / "work"))
+_restarting = threading.local()
+
+
+@pytest.fixture(scope="module")
+def in_pieces(spark, tmp_path_factory):
+    """Run a query after each of the :func:`arrivals`, restarting its job instead of beginning anew."""
+    root, fresh = tmp_path_factory.mktemp("pieces"), workspace.scratch
+
+    def run(query, recording, table):
+        folder = root / query.__name__
+        _restarting.workspace = Location(spark, folder / "work")
+        try:
+            return [query(spark, grown) for grown in arrivals(recording, table, folder)][-1]
+        finally:
+            del _restarting.workspace
+
+    def scratch(*arguments):
+        return getattr(_restarting, "workspace", None) or fresh(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(workspace, "scratch", scratch)
+        yield run
 
 
 CASES = [
@@ -107,22 +127,23 @@ LARGER_CASES = [
 ]
 
 
-@pytest.mark.usefixtures("one_workspace")
-@pytest.mark.parametrize("case", CASES + LARGER_CASES, ids=lambda case: case[0].__name__)
-def test_cuts_restarts_and_a_replayed_batch_change_nothing(spark, tmp_path, small_dir, data_dir, case):
-    query, table, statement, *free = case
-    recording = data_dir if case in LARGER_CASES else small_dir
-    for grown in arrivals(recording, table, tmp_path):
-        result = query(spark, grown)
-    assert_matches_sql(result, recording, statement, free)
+@pytest.fixture(scope="module")
+def restarts(request, in_pieces, small_dir, data_dir):
+    def compare(query, table, statement, *free):
+        recording = data_dir if (query, table, statement) in LARGER_CASES else small_dir
+        assert_matches_sql(in_pieces(query, recording, table), recording, statement, free)
 
+    return check_cases(request, compare)
 
-def test_the_perceptron_goes_on_from_its_saved_weights(spark, request, tmp_path, small_dir):
-    in_one_go = models.stream_perceptron(spark, small_dir)
-    request.getfixturevalue("one_workspace")
-    for grown in arrivals(small_dir, "ticker_frames", tmp_path):
-        in_pieces = models.stream_perceptron(spark, grown)
-    assert_same_rows(in_pieces, in_one_go)
+
+@pytest.mark.parametrize("case", LARGER_CASES + CASES, ids=lambda case: case[0].__name__)
+def test_cuts_restarts_and_a_replayed_batch_change_nothing(restarts, case):
+    restarts[case].result()
+
+
+def test_the_perceptron_goes_on_from_its_saved_weights(spark, in_pieces, small_dir):
+    restarted = in_pieces(models.stream_perceptron, small_dir, "ticker_frames")
+    assert_same_rows(restarted, models.stream_perceptron(spark, small_dir))
 
 
 def test_database_ids_stay_unique_across_a_replayed_batch(spark, tmp_path, small_dir):
