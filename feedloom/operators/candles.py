@@ -77,8 +77,8 @@ def merge_candles(partials: DataFrame) -> DataFrame:
 
 def finish_candles(partials: DataFrame) -> DataFrame:
     """Reduce the first and last tick of each partial candle to ``open`` and ``close``."""
-    ends = {"open": F.col("first.price"), "close": F.col("last.price")}
-    return partials.withColumns(ends).drop("first", "last")
+    ends = partials.withColumns({"first": F.col("first.price"), "last": F.col("last.price")})
+    return ends.withColumnsRenamed({"first": "open", "last": "close"})
 
 
 def fill_gaps(

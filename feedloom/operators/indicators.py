@@ -17,6 +17,8 @@ from feedloom.schemas import texts
 RSI_PERIOD = 100
 MOMENTUM_LAG = 4
 
+_MOST_LAGS = 32
+
 
 def rsi(ticks: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     """Add the simple-average relative strength index to each tick with ``period`` predecessors.
@@ -104,22 +106,11 @@ class SignalRule:
         return max(self.length - 1, self.momentum_lag)
 
     def add_bands(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
-        """Add ``sma`` and the bands, population deviations above and below it.
-
-        Arithmetic on lagged prices compiles to straight code, which a sliding aggregate does not.
-        The mean is taken around the newest price, so that equal prices give exactly that price.
-        """
-        prices = lag_names("price", self.length - 1)
-        offsets = " + ".join(f"({price} - price)" for price in prices)
-        squares = " + ".join(f"({price} - sma) * ({price} - sma)" for price in prices)
-        width = f"{self.deviations!r}D * sqrt(({squares}) / {self.length})"
-        return (
-            with_lags(rows, window, "price", self.length - 1)
-            .selectExpr("*", f"price + ({offsets}) / {self.length} AS sma")
-            .selectExpr(*rows.columns, "sma", f"{width} AS _width")
-            .selectExpr("*", "sma + _width AS upper_band", "sma - _width AS lower_band")
-            .drop("_width")
-        )
+        """Add ``sma`` and the bands, population deviations above and below it."""
+        moments = _moments_from_lags if self.length <= _MOST_LAGS else _moments_from_frame
+        width = f"{self.deviations!r}D * sqrt(_variance)"
+        bands = (f"sma + {width} AS upper_band", f"sma - {width} AS lower_band")
+        return moments(rows, window, self.length).selectExpr(*rows.columns, "sma", *bands)
 
     def add_signal(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
         """Add the bands, ``momentum`` and ``signal_type``, which is null where there is no signal."""
@@ -136,6 +127,24 @@ class SignalRule:
 STANDARD_RULE = SignalRule()
 
 
+def _moments_from_lags(rows: DataFrame, window: WindowSpec, length: int) -> DataFrame:
+    """Add ``sma`` and ``_variance`` by plain arithmetic, which for a short window beats a sliding frame.
+
+    Both are taken around the newest price. That loses no digits, and equal prices give exactly it.
+    """
+    offsets = [f"({price} - price)" for price in lag_names("price", length - 1)]
+    mean = f"({' + '.join(offsets)}) / {length} AS _offset"
+    square = f"({' + '.join(f'{offset} * {offset}' for offset in offsets)}) / {length} AS _square"
+    rows = with_lags(rows, window, "price", length - 1).selectExpr("*", mean, square)
+    return rows.selectExpr("*", "price + _offset AS sma", "_square - _offset * _offset AS _variance")
+
+
+def _moments_from_frame(rows: DataFrame, window: WindowSpec, length: int) -> DataFrame:
+    frame = window.rowsBetween(1 - length, 0)
+    rows = rows.withColumns({"sma": F.avg("price").over(frame), "_variance": F.var_pop("price").over(frame)})
+    return rows.withColumn("sma", F.expr("IF(_variance = 0, price, sma)"))
+
+
 def bollinger_bands(ticks: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFrame:
     """Add ``sma``, ``upper_band`` and ``lower_band`` over the last ``length`` prices."""
     return with_history(ticks, length - 1, SignalRule(length, deviations).add_bands)

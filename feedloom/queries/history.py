@@ -15,8 +15,7 @@ from feedloom.streaming.market import rsi_messages
 
 def ohlc_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute candles of every product."""
-    bars = candles.candles(timed_series(spark, data_dir))
-    return bars.select("product_id", "bar_start_ms", *candles.PRICES)
+    return candles.candles(timed_series(spark, data_dir)).drop("tick_count")
 
 
 def fill_candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

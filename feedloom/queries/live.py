@@ -74,8 +74,7 @@ def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final table of one-minute candles."""
     work, frames = Workspace(spark), table_path(data_dir, "ticker_frames")
     market.keep_candles(spark, frames, work / "candles", work.run()).awaitTermination()
-    bars = candles.finish_candles(stores.candle_table(spark, work / "candles").read())
-    return bars.select("product_id", "bar_start_ms", *candles.PRICES)
+    return candles.finish_candles(stores.candle_table(spark, work / "candles").read())
 
 
 def live_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,8 +130,6 @@ def build_candle_history(
 ) -> DataFrame:
     """Write a new table of candles from all replayed and live tickers of a topic, and return it."""
     parsed = ticks.timed(parse_any_ticker(open_topic(spark, topic).scan()))
-    history = candles.candles(parsed, bar, logs=["segment"]).select(
-        "product_id", "bar_start_ms", *candles.PRICES, "tick_count"
-    )
+    history = candles.candles(parsed, bar, logs=["segment"])
     history.write.parquet(table)
     return spark.read.schema(history.schema).parquet(table)

@@ -29,8 +29,9 @@ def ingest_timelines(
 ) -> StreamingQuery:
     """Merge the polls of several servers into one topic of valid posts with epoch-second times.
 
-    ``sources`` maps each server's name to the folder its polls land in; the name ``*`` stands for
-    all servers not listed. Invalid statuses go to the ``rejects`` folder with their reason.
+    ``sources`` maps each server's name to the folder its polls land in. Servers may share a folder, so
+    only the rows with that ``server_name`` are taken; the name ``*`` stands for all servers not listed.
+    Invalid statuses go to the ``rejects`` folder with their reason.
     """
     server = F.col("server_name")
     named = [name for name in sources if name != OTHER_SERVERS]

@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
 from itertools import pairwise
+from statistics import fmean, pstdev
 
 import pytest
 
@@ -94,11 +95,21 @@ def test_zones_include_their_bounds_and_unreadable_values_are_skipped(spark):
     assert values(zones, "zone", order="seq") == ["overbought", "neutral", "oversold"]
 
 
-def test_the_bands_of_equal_prices_equal_that_price_exactly(spark):
-    bands = indicators.bollinger_bands(series(spark, [0.1] * 20))
+@pytest.mark.parametrize("length", [20, 50])
+def test_the_bands_of_equal_prices_equal_that_price_exactly(spark, length):
+    bands = indicators.bollinger_bands(series(spark, [0.1] * length), length)
     assert values(bands, "lower_band", "sma", "upper_band") == [(0.1, 0.1, 0.1)]
 
 
+@pytest.mark.parametrize("length", [1, 200])
+def test_bands_equal_plain_statistics_for_other_lengths(spark, length):
+    prices = random_walk(length + 3, seed=length)
+    windows = [prices[start : start + length] for start in range(4)]
+    bands = indicators.bollinger_bands(series(spark, prices), length, deviations=1.5)
+    wanted = [fmean(window) + 1.5 * pstdev(window) for window in windows]
+    assert values(bands, "upper_band", order="seq") == pytest.approx(wanted, rel=1e-12)
+
+
 def test_momentum_is_zero_until_there_are_five_prices(spark):
     moved = indicators.momentum(series(spark, [1, 2, 4, 8, 16, 32]))
     assert values(moved, "momentum", order="seq") == [0, 0, 0, 0, 15, 30]

@@ -148,6 +148,20 @@ def test_there_is_no_pooled_model_without_both_labels(spark):
     assert logistic.fit_pooled(training.stored_samples(series(spark, range(20)))).isEmpty()
 
 
+def test_a_pooled_model_of_constant_features_is_undecided(spark):
+    one_sample_each = series(spark, PRICES[:7], "up").union(series(spark, PRICES[1:], "down"))
+    fit = logistic.fit_pooled(training.stored_samples(one_sample_each)).first()
+    assert [*fit.coefficients, fit.intercept] == pytest.approx([0] * 6)
+    assert fit.objective == pytest.approx(2 * np.log(2))
+
+
+def test_a_tick_table_is_scored_only_for_the_products_that_got_a_model(spark, tmp_path):
+    table, model_path = f"{tmp_path}/ticks", f"{tmp_path}/models"
+    series(spark, PRICES, "mixed").union(series(spark, range(9), "rising")).write.parquet(table)
+    training.train_from_table(spark, table, model_path)
+    assert values(training.score_table(spark, table, model_path), "product_id") == ["mixed"] * 3
+
+
 def test_every_trained_product_attains_its_minimum(spark, data_dir):
     result = models.train_direction_model(spark, data_dir)
     fitted = ("accuracy", "macro_f1", "coefficients", "intercept", "objective")
