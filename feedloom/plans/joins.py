@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.columns import spare_name
 from feedloom.plans import sizing
 
 
@@ -20,19 +21,23 @@ def join_spread(
     Rows are salted by a hash of ``spread_by``. A lookup row is copied only for the salts that
     really ask for it, so rare keys are not multiplied.
     """
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(sizing.shuffle_partitions(rows)))
-    salted = rows.withColumn("_salt", salt)
-    asked_for = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(asked_for, [*keys, "_salt"], how).drop("_salt")
+    salt = spare_name("_salt", rows, lookup)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(sizing.shuffle_partitions(rows))))
+    asked_for = salted.select(*keys, salt).distinct().join(lookup, list(keys))
+    return salted.join(asked_for, [*keys, salt], how).drop(salt)
 
 
 def join_facts(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ("seq",)
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str] = ("seq",),
+    how: str = "inner",
 ) -> DataFrame:
     """Give each row the facts of its key: by broadcast if they are few, else by a salted join.
 
     ``facts`` has one narrow row per key. It is counted here, so it should be a stored table.
     """
     if sizing.fits_broadcast(facts):
-        return rows.join(F.broadcast(facts), list(keys))
-    return join_spread(rows, facts, keys, spread_by)
+        return rows.join(F.broadcast(facts), list(keys), how)
+    return join_spread(rows, facts, keys, spread_by, how)
