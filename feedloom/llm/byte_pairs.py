@@ -7,15 +7,13 @@ each distinct word once, and nothing is shuffled.
 """
 
 import heapq
-from collections import defaultdict
 from collections.abc import Mapping
 from functools import cached_property
-from itertools import count, islice
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +21,12 @@ from pyspark.sql.types import BinaryType
 
 from feedloom.llm import tasks
 from feedloom.llm.ragged import Ragged, offsets_of, spans
+from feedloom.llm.splitting import split_words
 
-# The published pattern by which byte-level vocabularies of this kind cut a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_BYTES = 1 << 23
+_TEXT_BYTES_AT_ONCE = 1 << 21
 _MERGED_BYTES_AT_ONCE = 1 << 18
+_DECODED_TOKENS_AT_ONCE = 1 << 18
 # Each step of the recursion rewrites a word's rows, so its cost is the square of the word's length.
 _LONGEST_RECURSION = 256
 
@@ -67,10 +65,11 @@ GROUP BY text
 class Vocabulary:
     """Ranked tokens, and the table of every way in which two of them merge into a third."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks, self.pattern = dict(ranks), pattern
+        self.ranks = dict(ranks)
+        self.tokens, self.ids = pa.array(list(ranks), pa.large_binary()), np.array(list(ranks.values()), np.int32)
         self.byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -107,8 +106,11 @@ class _Codec:
 
     def __init__(self, vocabulary: Broadcast):
         self._vocabulary = vocabulary
-        self._numbers: dict[str, int] = {}
-        self._tokens: Ragged | None = None
+        self._forget_words()
+
+    def _forget_words(self) -> None:
+        self._words = pa.array([], pa.large_binary())
+        self._tokens = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
 
     @cached_property
     def _database(self) -> duckdb.DuckDBPyConnection:
@@ -116,9 +118,8 @@ class _Codec:
         database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         merges = pa.table(list(vocabulary.merges.T), ["token", "following", "merged"])
         database.from_arrow(merges).create("merges")
-        tokens = pa.array(vocabulary.ranks.values(), pa.int32())
         spellings = pa.array(map(bytes.hex, vocabulary.ranks))
-        database.from_arrow(pa.table([tokens, spellings], ["token", "spelling"])).create("vocabulary")
+        database.from_arrow(pa.table([vocabulary.ids, spellings], ["token", "spelling"])).create("vocabulary")
         return database
 
     def _query(self, statement: str, name: str, **columns: np.ndarray) -> dict[str, np.ndarray]:
@@ -134,48 +135,44 @@ class _Codec:
         rows = self._query(MERGED_WORDS, "letters", word=owners, place=places, token=tokens, following=following)
         return rows["word"], rows["token"]
 
-    def _merge(self, words: list[bytes]) -> Ragged:
+    def _merge(self, words: pa.Array) -> Ragged:
         """The tokens of each word. A word that is a token itself stays whole, as in tiktoken."""
-        ranks, queried, owners, tokens = self._vocabulary.value.ranks, [], [], []
-        for number, word in enumerate(words):
-            if word not in ranks and 0 < len(word) <= _LONGEST_RECURSION:
-                queried.append(number)
-                continue
-            own = [ranks[word]] if word in ranks else merge_by_heap(word, ranks)
-            owners += [number] * len(own)
-            tokens += own
-        parts = [(np.array(owners, np.int64), np.array(tokens, np.int32))]
-        pending = pa.array([words[number] for number in queried], pa.binary())
-        for rows in tasks.slices(pending, _MERGED_BYTES_AT_ONCE):
-            local, merged = self._merge_by_query(pending[rows])
-            parts.append((np.array(queried[rows])[local], merged))
+        vocabulary, lengths = self._vocabulary.value, pc.binary_length(words).to_numpy()
+        listed = pc.index_in(words, vocabulary.tokens).fill_null(-1).to_numpy()
+        parts = [(np.flatnonzero(listed >= 0), vocabulary.ids[listed[listed >= 0]])]
+        queried = np.flatnonzero((listed < 0) & (lengths <= _LONGEST_RECURSION))
+        pending = words.take(queried)
+        for rows in tasks.slices(pending, _MERGED_BYTES_AT_ONCE, len(pending)):
+            local, tokens = self._merge_by_query(pending[rows])
+            parts.append((queried[rows][local], tokens))
+        for number in np.flatnonzero((listed < 0) & (lengths > _LONGEST_RECURSION)):
+            tokens = np.array(merge_by_heap(words[number].as_py(), vocabulary.ranks), np.int32)
+            parts.append((np.full(len(tokens), number), tokens))
         owners, tokens = map(np.concatenate, zip(*parts))
-        lengths = np.bincount(owners, minlength=len(words))
-        return Ragged(tokens[np.argsort(owners, kind="stable")], offsets_of(lengths))
+        counts = np.bincount(owners, minlength=len(words))
+        return Ragged(tokens[np.argsort(owners, kind="stable")], offsets_of(counts))
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if self._tokens is None or max(self._tokens.rows, len(self._tokens.values) // 8) > _REMEMBERED_WORDS:
-            self._numbers = defaultdict(count().__next__)
-            self._tokens = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
-        split, known = regex.compile(self._vocabulary.value.pattern).findall, self._tokens
-        words = [
-            np.fromiter(map(self._numbers.__getitem__, split(text, concurrent=False)), np.int32)
-            for text in texts.to_pylist()
-        ]
-        new = self._merge([word.encode() for word in islice(self._numbers, known.rows, None)])
-        offsets = np.append(known.offsets, known.offsets[-1] + new.offsets[1:])
-        self._tokens = Ragged(np.append(known.values, new.values), offsets)
-        tokens = self._tokens.take(np.concatenate(words))
-        return Ragged(tokens.values, tokens.offsets[offsets_of([len(own) for own in words])])
-
-    def decode(self, ids: Ragged) -> np.ndarray:
-        owners, places = ids.owners.astype(np.int32), np.arange(len(ids.values), dtype=np.int32)
-        rows = self._query(DECODED_TEXTS, "encoded", text=owners, place=places, token=ids.values)
-        decoded = np.full(ids.rows, None, object)
-        decoded[ids.lengths == 0] = b""
-        whole = rows["tokens"] == ids.lengths[rows["text"]]
-        decoded[rows["text"][whole]] = rows["bytes"][whole]
-        return decoded
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget_words()
+        (words, offsets), known = split_words(texts), self._tokens
+        # Words are numbered as they first appear, so the known ones keep their numbers.
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = self._merge(numbered.dictionary[known.rows :])
+        self._words = numbered.dictionary
+        self._tokens = Ragged(np.append(known.values, new.values), offsets_of(np.append(known.lengths, new.lengths)))
+        return Ragged(numbered.indices.to_numpy()[known.rows :], offsets).expand(self._tokens)
+
+    def decode(self, ids: Ragged) -> list[bytes | None]:
+        owners, parts, known = ids.owners.astype(np.int32), [[] for _ in range(ids.rows)], np.zeros(ids.rows, int)
+        for start in range(0, len(owners), _DECODED_TOKENS_AT_ONCE):
+            some = slice(start, start + _DECODED_TOKENS_AT_ONCE)
+            places = np.arange(len(owners[some]), dtype=np.int32)
+            rows = self._query(DECODED_TEXTS, "encoded", text=owners[some], place=places, token=ids.values[some])
+            known[rows["text"]] += rows["tokens"]
+            for text, part in zip(rows["text"].tolist(), rows["bytes"]):
+                parts[text].append(part)
+        return [b"".join(own) if whole else None for own, whole in zip(parts, known == ids.lengths)]
 
 
 def _codec(docs: DataFrame, vocabulary: Vocabulary) -> _Codec:
@@ -210,7 +207,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
         return ids.to_arrow(), ids.lengths
 
     fields = "token_ids array<int>, n_tokens bigint"
-    return tasks.with_fields(docs, tasks.whole_text(text_col), compute, fields)
+    return tasks.with_fields(docs, tasks.whole_text(text_col), compute, fields, _TEXT_BYTES_AT_ONCE)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -238,4 +235,4 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text")
         return _packed(ids), ids.lengths, codec.decode(ids)
 
     fields = "packed_ids binary, n_tokens bigint, decoded binary"
-    return tasks.with_fields(docs, tasks.whole_text(text_col), compute, fields)
+    return tasks.with_fields(docs, tasks.whole_text(text_col), compute, fields, _TEXT_BYTES_AT_ONCE)

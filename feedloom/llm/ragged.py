@@ -62,6 +62,11 @@ class Ragged(NamedTuple):
         lengths = self.offsets[rows + 1] - starts
         return Ragged(self.values[spans(starts, lengths)], offsets_of(lengths))
 
+    def expand(self, parts: Ragged) -> Ragged:
+        """Replace each value by the list of ``parts`` that it is the number of."""
+        taken = parts.take(self.values)
+        return Ragged(taken.values, taken.offsets[self.offsets])
+
     def where(self, keep: np.ndarray) -> Ragged:
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))

@@ -52,12 +52,12 @@ def whole_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(values: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Consecutive ranges of rows of bounded size. A longer value is a range of its own, uncut."""
     offsets, start = offsets_of(pc.binary_length(values).to_numpy()), 0
     while start < len(values):
         fitting = int(np.searchsorted(offsets, offsets[start] + most_bytes, "right")) - 1
-        stop = min(max(fitting, start + 1), start + SLICE_ROWS)
+        stop = min(max(fitting, start + 1), start + most_rows)
         yield slice(start, stop)
         start = stop
 
