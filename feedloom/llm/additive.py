@@ -7,7 +7,7 @@ model still gets wrong. A tree sees only histograms over the bins of its own tab
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -96,12 +96,19 @@ def shallow_tree(histograms: np.ndarray, depth: int, min_leaf_rows: int) -> np.n
     return np.concatenate([shallow_tree(side, depth - 1, min_leaf_rows) for side in sides], axis - 1)
 
 
-def _interaction_strength(histograms: np.ndarray) -> float:
-    """What the best division of a pair's table into four quadrants would gain."""
+def _quadrant_gains(histograms: np.ndarray) -> np.ndarray:
+    """What dividing a pair's table into four quadrants after each cell would gain."""
     corner = histograms.cumsum(axis=1).cumsum(axis=2)
     upper, left, whole = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
     quadrants = corner, upper - corner, left - corner, whole - upper - left + corner
-    return float((sum(map(_merit, quadrants)) - _merit(whole)).max())
+    return sum(map(_merit, quadrants)) - _merit(whole)
+
+
+def pair_tree(histograms: np.ndarray, depth: int, min_leaf_rows: int) -> np.ndarray:
+    """A tree whose first cut is that of the best quadrants, since no single cut shows an interaction."""
+    cut = _quadrant_gains(histograms).max(axis=1).argmax() + 1
+    sides = [side for side in np.split(histograms, [cut], axis=1) if side.size]
+    return np.concatenate([shallow_tree(side, depth - 1, min_leaf_rows) for side in sides])
 
 
 def fit_additive(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> AdditiveModel:
@@ -113,19 +120,19 @@ def fit_additive(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boos
         chance = logistic(log_odds)
         return labels - chance, chance * (1 - chance)
 
-    def boost(tables: Sequence[Table], cycles: int) -> None:
+    def boost(tables: Sequence[Table], grow: Callable[[np.ndarray, int, int], np.ndarray], cycles: int) -> None:
         placed = [(table, table.cells(rows)) for table in tables]
         for table, cells in placed * cycles:
-            tree = shallow_tree(table.histograms(cells, *errors()), boosting.depth, boosting.min_leaf_rows)
+            tree = grow(table.histograms(cells, *errors()), boosting.depth, boosting.min_leaf_rows)
             table.values[...] += boosting.learning_rate * tree
             log_odds[...] += boosting.learning_rate * tree.take(cells)
 
     features = range(rows.shape[1])
     singles = [Table.blank(rows, [feature], boosting.bins) for feature in features]
-    boost(singles, boosting.cycles)
+    boost(singles, shallow_tree, boosting.cycles)
 
     remaining = errors()
     pairs = [Table.blank(rows, pair, boosting.pair_bins) for pair in combinations(features, 2)]
-    pairs.sort(key=lambda table: -_interaction_strength(table.histograms(table.cells(rows), *remaining)))
-    boost(pairs[: boosting.pairs], boosting.pair_cycles)
+    pairs.sort(key=lambda table: -_quadrant_gains(table.histograms(table.cells(rows), *remaining)).max())
+    boost(pairs[: boosting.pairs], pair_tree, boosting.pair_cycles)
     return AdditiveModel(intercept, (*singles, *pairs[: boosting.pairs]))

@@ -85,9 +85,7 @@ def expand_targets(
     square of its length, though, and beyond ``examples_per_task`` they are dealt out to other tasks.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (role_col, text_col))
-    turns = turns.select(
-        F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text")
-    )
+    turns = turns.select(conversation_col, turn_col, role, text).toDF("conversation", "turn", "role", "text")
     turns = turns.withColumn("body", template.escape(F.col("text")))
     header = F.concat(F.lit(template.begin), template.escape(F.col("role")), F.lit(template.middle))
     in_order = Window.partitionBy("conversation").orderBy(F.asc_nulls_last("turn"), "role", "text")

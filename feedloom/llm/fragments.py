@@ -66,7 +66,8 @@ def segment_keys(sets: Ragged, common: np.ndarray, threshold: Fraction) -> tuple
     for extra in range((finest - coarsest).max(initial=0) + 1):
         rows = np.flatnonzero((coarsest > 0) & (coarsest + extra <= finest))
         wanted = most_differences(sizes[rows], threshold) + 1
-        parts.append((np.repeat(rows, wanted), *_best_segments(sets.take(rows), coarsest[rows] + extra, wanted, common)))
+        best = _best_segments(sets.take(rows), coarsest[rows] + extra, wanted, common)
+        parts.append((np.repeat(rows, wanted), *best))
     owners, keys, crowded = map(np.concatenate, zip(*parts))
     order = np.argsort(owners, kind="stable")
     return Ragged(keys[order], offsets_of(np.bincount(owners, minlength=sets.rows))), crowded[order]

@@ -83,7 +83,7 @@ class Bootstrap:
     A pattern's confidence is the mean confidence of the distinct strings it occurs with, as if
     ``doubt`` more strings were known to be harmless. Seeds have confidence 1. A pattern that reaches
     ``min_confidence`` gives its other strings its own confidence times ``decay``, which keeps trust
-    from drifting far from the seeds. Scoring stops after ``iterations``, or when it finds nothing new.
+    from drifting far from the seeds. Scoring stops after ``iterations``, or when no confidence rises.
     """
 
     min_confidence: float = 0.8
@@ -160,24 +160,42 @@ def bootstrap(mentions: DataFrame, seeds: DataFrame | None = None, rules: Bootst
     joins are salted, so a pattern or an instance may occur in any share of the texts.
     """
     edges = mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct()
-    edges = edges.withColumn("is_seed", F.size(formal_spans(F.col("instance"))) > 0)
-    edges = materialize(edges)
+    edges = materialize(edges.withColumn("is_seed", F.size(formal_spans(F.col("instance"))) > 0))
     given = edges.select("instance").limit(0) if seeds is None else seeds.select(seeds[0].cast("string"))
     instances = materialize(given.toDF("instance").dropna().distinct().withColumn("confidence", F.lit(1.0)))
-    patterns, known = instances.toDF("pattern", "confidence").limit(0), instances.count()
+    learned, reached = Learned(instances.toDF("pattern", "confidence").limit(0), instances), None
     for _ in range(rules.iterations):
-        belief = F.when(F.col("is_seed"), 1.0).otherwise(F.coalesce("confidence", F.lit(0.0)))
-        # Decimals add up to the same sum in any order, so no threshold depends on partitioning.
-        confidence = F.sum(belief.cast("decimal(12,9)")).cast("double") / (F.count("*") + rules.doubt)
-        scored = join_facts(edges, instances, ["instance"], ["pattern"], "left").groupBy("pattern")
-        scored = scored.agg(confidence.alias("confidence"))
-        patterns = materialize(scored.where(F.col("confidence") >= rules.min_confidence))
-        vouched = join_facts(edges.where("NOT is_seed"), patterns, ["pattern"], ["instance"])
-        vouched = vouched.select("instance", (F.col("confidence") * rules.decay).alias("confidence"))
-        instances = materialize(vouched.union(instances).groupBy("instance").agg(F.max("confidence").alias("confidence")))
-        if known == (known := instances.count()):
+        patterns = materialize(_score_patterns(edges, learned.instances, rules))
+        learned = Learned(patterns, materialize(_score_instances(edges, patterns, learned.instances, rules)))
+        before, reached = reached, learned.instances.agg(_exact_sum(F.col("confidence"))).first()[0]
+        if reached == before:
             break
-    return Learned(patterns, instances)
+    return learned
+
+
+def _exact_sum(confidence: Column) -> Column:
+    """Decimals add up to the same sum in any order, so no threshold depends on partitioning."""
+    return F.sum(confidence.cast("decimal(12,9)")).cast("double")
+
+
+def _score_patterns(edges: DataFrame, instances: DataFrame, rules: Bootstrap) -> DataFrame:
+    belief = F.when(F.col("is_seed"), 1.0).otherwise(F.coalesce("confidence", F.lit(0.0)))
+    return (
+        join_facts(edges, instances, ["instance"], ["pattern"], "left")
+        .groupBy("pattern")
+        .agg((_exact_sum(belief) / (F.count("*") + rules.doubt)).alias("confidence"))
+        .where(F.col("confidence") >= rules.min_confidence)
+    )
+
+
+def _score_instances(edges: DataFrame, patterns: DataFrame, known: DataFrame, rules: Bootstrap) -> DataFrame:
+    return (
+        join_facts(edges.where("NOT is_seed"), patterns, ["pattern"], ["instance"])
+        .select("instance", (F.col("confidence") * rules.decay).alias("confidence"))
+        .union(known)
+        .groupBy("instance")
+        .agg(F.max("confidence").alias("confidence"))
+    )
 
 
 def find_personal_data(
