@@ -1,5 +1,7 @@
 """Strict reading and faithful writing of JSON messages."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ _READ_OPTIONS = {
     "columnNameOfCorruptRecord": "trouble",
 }
 _END_MARK = "_end_of_payload"
+# The mark's value is drawn anew in every process, so that no payload can forge it.
+_END_VALUE = secrets.randbits(63)
 
 
 def read_object(payload: Column, members: str) -> Column:
@@ -26,12 +30,12 @@ def read_object(payload: Column, members: str) -> Column:
     The result is a generator of exactly one row and must be a top-level item of a ``select``.
     That keeps Catalyst from copying the parse into every later filter that uses a member.
     """
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    schema = f"items array<struct<{members}, {_END_MARK} boolean>>, trouble string"
+    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{_END_MARK}":{_END_VALUE}}}]}}'))
+    schema = f"items array<struct<{members}, {_END_MARK} bigint>>, trouble string"
 
     def only_item(parsed: Column) -> Column:
         items = parsed["items"]
-        complete = (F.size(items) == 2) & F.get(items, 1)[_END_MARK]
+        complete = (F.size(items) == 2) & (F.get(items, 1)[_END_MARK] == _END_VALUE)
         well_formed = parsed["trouble"].isNull() | F.try_parse_json(payload).isNotNull()
         return F.when(complete & well_formed, F.get(items, 0))
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedloom.ml.features import FEATURES, delta_features
 from feedloom.ml.preparation import Z_SCORES, with_z_scores
-from feedloom.plans.joins import join_facts
+from feedloom.plans import sizing
+from feedloom.plans.joins import join_spread
 from feedloom.schemas import ddl
 from feedloom.sources.locations import Location
 
@@ -21,12 +22,17 @@ _PARAMETERS = {
 MODEL = ddl({"product_id": "string", **_PARAMETERS})
 
 
-def save_models(models: DataFrame, path: str) -> None:
-    """Publish a new version at ``path``. Earlier ones stay, for jobs that still serve them."""
+def save_models(models: DataFrame, path: str) -> str:
+    """Publish a new version at ``path`` and return its name. Earlier ones stay, for jobs that serve them."""
     folder = Location(models.sparkSession, path)
-    version = max(map(int, folder.names()), default=0) + 1
-    if not folder.publish(f"{version:06d}", models.select("product_id", *_PARAMETERS).write.parquet):
+    version = f"{max(map(int, _versions(folder)), default=0) + 1:06d}"
+    if not folder.publish(version, models.select("product_id", *_PARAMETERS).write.parquet):
         raise FileExistsError(f"another job saved version {version} of {path} meanwhile")
+    return version
+
+
+def _versions(folder: Location) -> list[str]:
+    return [name for name in folder.names() if name.isdigit()]
 
 
 class DirectionModels:
@@ -35,12 +41,13 @@ class DirectionModels:
     def __init__(self, models: DataFrame):
         self.table = models.select("product_id", *_PARAMETERS)
         self._shared = self.table.where("product_id IS NULL").first()
+        self._few = self._shared is not None or sizing.fits_broadcast(self.table)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DirectionModels:
         """The newest version saved at ``path``."""
         folder = Location(spark, path)
-        versions = folder.names()
+        versions = _versions(folder)
         if not versions:
             raise FileNotFoundError(f"model not found: {path}")
         return cls((folder / versions[-1]).read(MODEL))
@@ -53,8 +60,10 @@ class DirectionModels:
         """Add ``prediction``, ``prob_up`` and ``prob_not_up``. Products without a model drop out."""
         if self._shared:
             rows = samples.withColumns({name: F.lit(self._shared[name]) for name in _PARAMETERS})
+        elif self._few:
+            rows = samples.join(F.broadcast(self.table), "product_id")
         else:
-            rows = join_facts(samples, self.table, ["product_id"])
+            rows = join_spread(samples, self.table, ["product_id"], ["seq"])
         terms = (f"coefficients[{place}] * {score}" for place, score in enumerate(Z_SCORES))
         rows = with_z_scores(rows).selectExpr("*", f"intercept + ({' + '.join(terms)}) AS margin")
         return rows.selectExpr(

@@ -75,10 +75,11 @@ def fit_scaling(
 ) -> DataFrame:
     """Per key, the features' ``means`` and ``scales``, and ``also`` any other aggregates.
 
-    A scale is the population deviation, or 1 for a constant feature.
+    A scale is the population deviation, or 1 for a constant feature. That is told by its extremes,
+    since merging partial sums leaves a constant a deviation of about 1e-16.
     """
     means = (f"IF(min({name}) = max({name}), min({name}), avg({name}))" for name in FEATURES)
-    scales = (f"coalesce(nullif(stddev_pop({name}), 0), 1)" for name in FEATURES)
+    scales = (f"IF(min({name}) = max({name}) OR stddev_pop({name}) = 0, 1, stddev_pop({name}))" for name in FEATURES)
     return materialize(
         training.groupBy(*keys).agg(
             F.expr(f"array({', '.join(means)}) AS means"),

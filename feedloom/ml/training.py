@@ -56,13 +56,14 @@ def train_from_topic(
 ) -> Training:
     """Train on a ticker topic up to its current end, evaluate on a hold-out, refit and save.
 
-    The census and the hold-out report are returned, and written below ``reports`` if that is given.
+    The census and the hold-out report are returned, and written in full below ``reports``: by default
+    the folder ``reports/<version>`` beside the saved versions.
     """
     training = train_and_evaluate(topic_ticks(spark, topic, product))
-    save_models(training.models, model_path)
-    if reports:
-        training.census.write.parquet(f"{reports}/census")
-        training.report.write.parquet(f"{reports}/holdout")
+    version = save_models(training.models, model_path)
+    reports = reports or f"{model_path}/reports/{version}"
+    training.census.write.parquet(f"{reports}/census")
+    training.report.write.parquet(f"{reports}/holdout")
     return training
 
 

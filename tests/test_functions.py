@@ -84,6 +84,8 @@ def test_only_one_complete_object_is_read(spark):
         '{"a": "x"}{"a": "y"}',
         '{"a": "x"},{"a": "y"}',
         '{"a": "x"}]}',
+        '{"a": "x"},{"_end_of_payload":true}]} forged',
+        '{"a": "x"},{"_end_of_payload":1}]} forged',
         '{"a": "x", "list": [1',
         '{"a": "x",}',
         '{"a": NaN}',

@@ -1,12 +1,12 @@
 """Samples, splits, logistic models and the perceptron, against plain single-machine versions."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.ml import features, logistic, metrics, perceptron, preparation, training
+from feedloom.ml import features, kernels, logistic, metrics, perceptron, preparation, training
 from feedloom.ml.features import FEATURES
 from feedloom.ml.models import DirectionModels, prediction_line, save_models
 from feedloom.operators import ticks
@@ -106,6 +106,12 @@ def test_a_constant_feature_is_scaled_by_one(spark):
     assert set(values(scaled, "z3")) == {0.0}
 
 
+def test_a_constant_feature_is_scaled_by_one_also_when_it_spans_partitions(spark):
+    constant = (f"0.1D * (id % 40 + {place}) AS {name}" for place, name in enumerate(FEATURES, 1))
+    rows = spark.range(0, 4391, numPartitions=7).selectExpr("string(id % 40) AS product_id", *constant)
+    assert values(preparation.fit_scaling(rows), "scales") == [[1] * 5] * 40
+
+
 def test_a_class_that_never_occurs_scores_zero(spark):
     counts = spark.createDataFrame([("A", 0, 0, 3, 0)], ["product_id", *metrics.CELLS])
     report = metrics.classification_report(counts)
@@ -202,6 +208,7 @@ def test_training_finds_a_real_pattern_on_held_out_samples_and_none_in_noise(spa
     fresh = series(spark, random_walk(30, 6), "zigzag")
     reloaded = DirectionModels.load(spark, model_path)
     assert_same_rows(reloaded.predict(fresh), DirectionModels(trained.models).predict(fresh))
+    assert {path.name for path in tmp_path.glob("*/reports/000001/*")} == {"census", "holdout"}
 
 
 def test_the_holdout_report_covers_a_fifth_of_each_trained_product(spark, data_dir):
@@ -242,6 +249,18 @@ def test_a_batch_that_cannot_be_trained_does_not_stop_the_others(spark):
     assert_same_rows(reports.groupBy("batch_no").sum("support"), [(3, 200)])
 
 
+def test_the_hold_out_counts_of_a_batch_are_those_of_an_independent_fit(spark):
+    prices = series(spark, random_walk(1055, 11, reversal=0.7))
+    samples = features.next_move_samples(prices.drop("ts")).orderBy("seq").limit(1000).toPandas()
+    held_out = kernels._hold_out(samples["label"].to_numpy(bool), logistic.SEED)
+    model = PlainLogistic(samples[~held_out])
+    outcomes = Counter(zip(samples[held_out]["label"], model.design(samples[held_out]) @ model.theta > 0))
+    evaluated = logistic.evaluate_batches(ticks.hopping_windows(ticks.number_ticks(prices), 1055, 1055))
+    assert values(evaluated, "true_up", "false_up", "true_not_up", "false_not_up") == [
+        (outcomes[1, True], outcomes[0, True], outcomes[0, False], outcomes[1, False])
+    ]
+
+
 def test_batch_reports_cover_the_hold_out_of_every_trained_batch(spark, data_dir):
     ups = models.retrain_reports(spark, data_dir).where("report_row = 'UP'")
     statement = f"SELECT product_id, batch_no, test_up FROM ({models_sql.STORED_BATCH_LABELS})"
