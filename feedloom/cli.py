@@ -6,31 +6,35 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedloom.functions.json_text import to_message
 from feedloom.ml import training
 from feedloom.queries.catalog import QUERIES
 from feedloom.session import start_session
-from feedloom.streaming import archive, averages, firehose, learning, market, social, transport
+from feedloom.streaming import archive, averages, firehose, learning, market, serving, social, transport
+from feedloom.streaming.run import print_lines
 
 
-def query(
-    spark: SparkSession, name: Literal[*QUERIES], data_dir: str, output: str | None = None
-) -> DataFrame | None:
-    """Run a ready-made query over a folder of recorded tables; show it or write it as Parquet."""
+def query(spark: SparkSession, name: Literal[*QUERIES], data_dir: str, output: str | None = None) -> None:
+    """Run a ready-made query over a folder of recorded tables; preview it or write it as Parquet."""
     result = QUERIES[name](spark, data_dir)
-    return result.write.parquet(output) if output else result
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
 
 
 COMMANDS = (
     transport.relay_frames,
     transport.tail_topic,
     transport.split_by_product,
+    transport.consume_topics,
     transport.convert_epochs,
     transport.key_code_events,
     archive.capture_to_parquet,
@@ -45,6 +49,7 @@ COMMANDS = (
     averages.publish_watermarked_average,
     market.publish_rsi,
     market.publish_signals,
+    market.publish_anomalies,
     market.emit_count_windows,
     market.keep_latest_quotes,
     market.keep_candles,
@@ -70,6 +75,12 @@ COMMANDS = (
     firehose.collect_new_posts,
     firehose.saved_cursor,
     firehose.keep_live_records,
+    serving.market_board,
+    serving.find_post,
+    serving.find_accounts,
+    serving.answer_lookups,
+    serving.export_table,
+    serving.compact_table,
     query,
 )
 
@@ -132,6 +143,10 @@ def _syntax(kind: object) -> dict:
         return {"action": argparse.BooleanOptionalAction}
     if kind is timedelta:
         return {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"}
+    if kind is datetime:
+        return {"type": _instant, "metavar": "ISO_TIME"}
+    if get_origin(kind) is Sequence:
+        return {"nargs": "+"}
     if get_origin(kind) is Literal:
         return {"choices": get_args(kind)}
     if get_origin(kind) is Mapping:
@@ -139,6 +154,11 @@ def _syntax(kind: object) -> dict:
     return {"type": kind}
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -159,7 +179,7 @@ def _present(result: object) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
-        result.show(100, truncate=60)
+        print_lines(result.select(to_message("*")))
     elif dataclasses.is_dataclass(result):
         for name, part in vars(result).items():
             print(f"{name}:")

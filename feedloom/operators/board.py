@@ -76,6 +76,13 @@ def candle_charts(
     return candles.fill_gaps(candles.candles(charted.where("ts >= cutoff"), keys=keys), keys=keys)
 
 
+def with_charts(latest: DataFrame, bars: DataFrame) -> DataFrame:
+    """Give each product's row its one-minute ``candles``, oldest first and gapless, or none at all."""
+    chart = F.sort_array(F.collect_list(F.struct("bar_start_ms", *candles.PRICES))).alias("candles")
+    charts = candles.fill_gaps(bars).groupBy("product_id").agg(chart)
+    return latest.join(charts, "product_id", "left").withColumn("candles", F.coalesce("candles", F.array()))
+
+
 def watchlist_prices(
     messages: DataFrame, products: Iterable[str], duration: timedelta, as_of: datetime
 ) -> DataFrame:

@@ -98,3 +98,22 @@ def fill_gaps(
     rows = rows.withColumn("run", F.expr(runs)).withColumn("start", F.expr(starts))
     prices = (f"IF(start = bar_start_ms, {name}, NULL) AS {name}" for name in PRICES)
     return rows.selectExpr(*keys, "start AS bar_start_ms", *prices)
+
+
+def realized_volatility(
+    ticks: DataFrame, bar: timedelta = ONE_MINUTE, period: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """Per product and period, the root of the summed squares of the log returns from close to close.
+
+    Only positive prices count. A return spans any empty bars and belongs to the period of its later
+    close. Ticks are reduced to bars before the shuffle, so the window sees no hot product.
+    """
+    previous = F.lag("close").over(Window.partitionBy("product_id").orderBy("bar_start_ms"))
+    closes = candles(ticks.where("price > 0"), bar).withColumn("previous", previous).dropna(subset=["previous"])
+    # The ratio is the more exact form, as long as it neither overflows nor vanishes.
+    rough = F.log("close") - F.log("previous")
+    change = F.when(F.abs(rough) < 1, F.log(F.col("close") / F.col("previous"))).otherwise(rough)
+    start = floor_to(F.col("bar_start_ms"), millis(period)).alias("period_start_ms")
+    return closes.groupBy("product_id", start).agg(
+        F.count("*").alias("return_count"), F.sqrt(F.sum(change**2)).alias("volatility")
+    )

@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from feedloom.functions.columns import let
 from feedloom.functions.json_text import read_object
 from feedloom.functions.numbers import ratio_or_zero, read_number
 from feedloom.plans.ordered import lag_names, with_history, with_lags
@@ -16,8 +17,13 @@ from feedloom.schemas import texts
 
 RSI_PERIOD = 100
 MOMENTUM_LAG = 4
+ANOMALY_WINDOW = 100
+ANOMALY_THRESHOLD = 3.5
 
 _MOST_LAGS = 32
+# The median absolute deviation of a normal distribution, in standard deviations.
+_NORMAL_MAD = 0.6745
+_SCORE_TOLERANCE = 1e-9
 
 
 def rsi(ticks: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
@@ -216,3 +222,30 @@ def return_quantiles(
     )
     pairs = F.inline(F.arrays_zip("percentile", "estimate"))
     return sketched.select("product_id", "return_count", pairs)
+
+
+def anomalies(ticks: DataFrame, window: int = ANOMALY_WINDOW, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """The ticks that lie far from the ``window`` prices before them, by the modified z-score.
+
+    ``median_price`` and ``deviation``, the median distance from it, are hardly moved by earlier
+    spikes. Where the deviation is 0 the ``score`` is null, and any other price is an anomaly.
+    """
+    if window < 1:
+        raise ValueError("the window must hold at least one price")
+
+    def median(values: Column) -> Column:
+        return let(F.sort_array(values), lambda ordered: (ordered[(window - 1) // 2] + ordered[window // 2]) / 2)
+
+    def add_recent(rows: DataFrame, series: WindowSpec) -> DataFrame:
+        return rows.withColumn("recent", F.collect_list("price").over(series.rowsBetween(-window, -1)))
+
+    def with_deviation(middle: Column) -> Column:
+        deviation = median(F.transform("recent", lambda price: F.abs(price - middle)))
+        return F.struct(middle.alias("median_price"), deviation.alias("deviation"))
+
+    # As a generator, the two sorts are not copied into the filter below.
+    medians = F.inline(F.transform(F.array(median(F.col("recent"))), with_deviation))
+    distance = F.col("price") - F.col("median_price")
+    rows = with_history(ticks, window, add_recent).select(*ticks.columns, medians)
+    rows = rows.withColumn("score", F.try_divide(_NORMAL_MAD * distance, "deviation"))
+    return rows.where(F.coalesce(F.abs("score") - threshold > _SCORE_TOLERANCE, distance != 0))

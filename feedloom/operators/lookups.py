@@ -1,10 +1,14 @@
 """Reading the post and account stores by key: one key by a pushed-down filter, many by a join."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.operators.stores import POST_KEY, last_writes
 from feedloom.plans.joins import join_spread
 
+_POST = ["account_id", "id"]
+_ACCOUNT = ["kind", "key"]
+
 
 def find_post(stored_posts: DataFrame, account_id: str, post_id: str) -> DataFrame:
     """All stored rows of one post, newest first."""
@@ -22,21 +26,68 @@ def find_accounts(
     return stored_accounts.where(wanted)
 
 
-def lookup_posts(stored_posts: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer the requests of kind ``post``; ``result_no`` counts each one's rows, newest first."""
-    keys = ["account_id", "id"]
-    asked = requests.where("kind = 'post'").selectExpr("request_id", "account_id", "post_id AS id")
+def post_requests(requests: DataFrame) -> DataFrame:
+    """The requests of kind ``post``, with the column names of the store."""
+    return requests.where("kind = 'post'").selectExpr("request_id", "account_id", "post_id AS id")
+
+
+def lookup_posts(written_posts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer the requests of kind ``post`` from a store or from all writes to one.
+
+    ``result_no`` counts each request's rows, newest first. Posts that nobody asks for are dropped
+    before anything is ranked.
+    """
+    asked = post_requests(requests)
+    stored = last_writes(_asked_for(written_posts, asked, _POST), POST_KEY)
     # A post has one stored row per second it claimed to be created in, however often it came.
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("created_at"))
-    numbered = stored_posts.withColumn("result_no", F.row_number().over(newest_first))
-    return join_spread(asked, numbered, keys, spread_by=["request_id"])
+    newest_first = Window.partitionBy(*_POST).orderBy(F.desc("created_at"))
+    numbered = stored.withColumn("result_no", F.row_number().over(newest_first))
+    return join_spread(asked, numbered, _POST, spread_by=["request_id"])
 
 
 def lookup_accounts(stored_accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer the requests of kind ``account_id`` and ``username`` in one join."""
-    key = "CASE kind WHEN 'account_id' THEN account_id WHEN 'username' THEN username END AS key"
-    asked = requests.selectExpr("request_id", "kind", key)
-    by_both = stored_accounts.selectExpr(
-        "*", "stack(2, 'account_id', id, 'username', username) AS (kind, key)"
+    found = join_spread(_account_requests(requests), _under_both_keys(stored_accounts), _ACCOUNT, ["request_id"])
+    return found.drop(*_ACCOUNT)
+
+
+def answers(stored_posts: DataFrame, stored_accounts: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per request, with the matching ``posts`` or ``accounts``, their ``seqs`` and their number.
+
+    Posts come newest first, accounts by id, acct and username. Null keys and unknown kinds have
+    ``matches`` 0. The list for a key is built once, however often it is asked for.
+    """
+
+    def listed(stored: DataFrame, *order: Column | str) -> Column:
+        """The rows of a group in order. They hold maps, which cannot be sorted, so their keys are."""
+        keyed = F.collect_list(F.struct(F.struct(*order).alias("order"), F.struct(*stored.columns).alias("row")))
+        return F.array_sort(keyed, _compare)["row"]
+
+    for_posts, for_others = post_requests(requests), _account_requests(requests.where("NOT kind <=> 'post'"))
+    posts = _asked_for(stored_posts, for_posts, _POST).groupBy(*_POST)
+    posts = posts.agg(listed(stored_posts, -F.unix_micros("created_at")).alias("posts"))
+    accounts = _asked_for(_under_both_keys(stored_accounts), for_others, _ACCOUNT).groupBy(*_ACCOUNT)
+    accounts = accounts.agg(listed(stored_accounts, "id", "acct", "username").alias("accounts"))
+    answered = join_spread(for_posts.withColumn("kind", F.lit("post")), posts, _POST, ["request_id"], "left")
+    others = join_spread(for_others, accounts, _ACCOUNT, ["request_id"], "left")
+    seqs = F.coalesce("posts.seq", "accounts.seq", F.array())
+    return answered.unionByName(others, allowMissingColumns=True).select(
+        "request_id", "kind", F.size(seqs).cast("bigint").alias("matches"), seqs.alias("seqs"), "posts", "accounts"
     )
-    return join_spread(asked, by_both, ["kind", "key"], spread_by=["request_id"]).drop("kind", "key")
+
+
+def _compare(first: Column, second: Column) -> Column:
+    return (first["order"] > second["order"]).cast("int") - (first["order"] < second["order"]).cast("int")
+
+
+def _asked_for(stored: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
+    return stored.join(asked.select(*keys).distinct(), keys, "left_semi")
+
+
+def _account_requests(requests: DataFrame) -> DataFrame:
+    key = "CASE kind WHEN 'account_id' THEN account_id WHEN 'username' THEN username END AS key"
+    return requests.selectExpr("request_id", "kind", key)
+
+
+def _under_both_keys(stored_accounts: DataFrame) -> DataFrame:
+    return stored_accounts.selectExpr("*", "stack(2, 'account_id', id, 'username', username) AS (kind, key)")

@@ -9,6 +9,7 @@ from feedloom.functions import json_text
 from feedloom.functions.json_text import has_member, read_object, to_message
 from feedloom.functions.numbers import finite_or_null
 from feedloom.functions.times import read_time
+from feedloom.plans.ordered import number_rows, position_block
 from feedloom.schemas import ARCHIVE_FIELDS, ddl, texts
 
 EPOCH_MEMBER = "time_epoch_ms"
@@ -23,8 +24,12 @@ WHITE_SPACE = (
 def to_messages(
     rows: DataFrame, members: Iterable[Column | str], position: str = "seq"
 ) -> DataFrame:
-    """Give each row a JSON ``payload`` of the members, with its log position as ``msg_id``."""
-    return rows.withColumns({"payload": to_message(*members), "msg_id": F.col(position)})
+    """Give each row a JSON ``payload`` of the members, with its log position as ``msg_id``.
+
+    A row's product, if it has one, is its ``key``, so that a broker keeps a product's results in order.
+    """
+    key = {"key": F.col("product_id")} if "product_id" in rows.columns else {}
+    return rows.withColumns({"payload": to_message(*members), "msg_id": F.col(position), **key})
 
 
 def json_table(
@@ -49,8 +54,23 @@ def archive_messages(archive: DataFrame) -> DataFrame:
 def line_messages(lines: DataFrame) -> DataFrame:
     """One message per line that is not blank, stripped of outer white space but not parsed."""
     stripped = F.btrim("value", F.lit(WHITE_SPACE)).alias("payload")
-    numbered = lines.select(F.monotonically_increasing_id().alias("msg_id"), stripped)
-    return numbered.where("payload != ''")
+    return lines.select(F.col("line_no").alias("msg_id"), stripped).where("payload != ''")
+
+
+def with_topic_offsets(messages: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Add ``topic_offset``, the number of messages before each in its topic, going by ``msg_id``.
+
+    ``earlier`` tells how many ``messages`` each topic had before these. It leads each topic as one
+    row that counts for them all.
+    """
+    rows = messages.withColumn("_range", position_block(messages, "msg_id"))
+    if earlier is None:
+        rows = rows.withColumn("messages", F.lit(None).cast("bigint"))
+    else:
+        rows = rows.unionByName(earlier.withColumn("_range", F.lit(-1)), allowMissingColumns=True)
+    step = F.coalesce("messages", F.lit(1))
+    counted = number_rows(rows, "_count", ["topic"], ["msg_id"], F.col("_range"), step).where("messages IS NULL")
+    return counted.select(*messages.columns, (F.col("_count") - 1).alias("topic_offset"))
 
 
 def route_by_product(messages: DataFrame, fallback: str = "unknown-ticker") -> DataFrame:

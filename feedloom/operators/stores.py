@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.operators import board, candles, firehose, rankings, ticks
-from feedloom.plans.selection import latest_rows
+from feedloom.operators import board, candles, firehose, rankings
+from feedloom.plans.selection import latest_rows, top_rows
 from feedloom.schemas import ACCOUNT_FIELDS, FLAT_POST_FIELDS, ddl
-from feedloom.sources.keyed_table import KeyedTable
+from feedloom.sources.keyed_table import KeyedTable, by_day, by_hash
 
 # A post delivered with another creation time, and a renamed account, get a row of their own.
 POST_KEY = ("account_id", "id", "created_at")
@@ -32,13 +32,13 @@ def last_writes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def post_store(spark: SparkSession, path: str) -> KeyedTable:
     """Flat posts; the last write wins."""
     schema = ddl({"seq": "bigint", **FLAT_POST_FIELDS})
-    return KeyedTable(spark, path, schema, partial(last_writes, key=POST_KEY))
+    return KeyedTable(spark, path, schema, partial(last_writes, key=POST_KEY), by_hash("account_id", "id"), POST_KEY)
 
 
 def account_store(spark: SparkSession, path: str) -> KeyedTable:
     """Accounts; the last write wins."""
     schema = ddl({"seq": "bigint", **ACCOUNT_FIELDS})
-    return KeyedTable(spark, path, schema, partial(last_writes, key=ACCOUNT_KEY))
+    return KeyedTable(spark, path, schema, partial(last_writes, key=ACCOUNT_KEY), by_hash("id"), ACCOUNT_KEY)
 
 
 def quote_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -48,18 +48,20 @@ def quote_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def candle_table(spark: SparkSession, path: str) -> KeyedTable:
     """Partial candles, which a tick can revise however late; see ``candles.finish_candles``."""
-    return KeyedTable(spark, path, candles.PARTIAL_CANDLE, candles.merge_candles)
+    order = ["bar_start_ms", "product_id"]
+    return KeyedTable(spark, path, candles.PARTIAL_CANDLE, candles.merge_candles, by_day("bar_start_ms"), order)
 
 
 def price_history(spark: SparkSession, path: str, length: int = HISTORY_LENGTH) -> KeyedTable:
-    """The most recent prices of each product, numbered from the oldest."""
+    """The last prices of each product in topic order, numbered from the oldest."""
 
     def newest(rows: DataFrame) -> DataFrame:
-        kept = ticks.last_ticks(rows, length).dropDuplicates(["product_id", "seq"])
-        oldest_first = Window.partitionBy("product_id").orderBy("seq")
-        return kept.withColumn("point_no", F.row_number().over(oldest_first))
+        kept = top_rows(rows, "age", ["product_id"], [F.desc("segment"), F.desc("seq")], length)
+        oldest_first = Window.partitionBy("product_id").orderBy(F.desc("age"))
+        return kept.dropDuplicates(["product_id", "age"]).withColumn("point_no", F.row_number().over(oldest_first))
 
-    schema = "product_id string, point_no int, seq bigint, received_at timestamp, price double"
+    place = "product_id string, point_no int, segment bigint, seq bigint"
+    schema = f"{place}, origin string, received_at timestamp, price double"
     return KeyedTable(spark, path, schema, newest)
 
 
@@ -69,7 +71,7 @@ def window_rankings(spark: SparkSession, path: str, count: int = 10) -> KeyedTab
     def best(rows: DataFrame) -> DataFrame:
         return rankings.top_per_window(rows, count).distinct()
 
-    return KeyedTable(spark, path, rankings.WINDOW_RANKING, best)
+    return KeyedTable(spark, path, rankings.WINDOW_RANKING, best, by_day("window_end_ms"), ["window_end_ms"])
 
 
 def feed_cache(spark: SparkSession, path: str, length: int = FEED_LENGTH) -> KeyedTable:
@@ -84,7 +86,7 @@ def feed_cache(spark: SparkSession, path: str, length: int = FEED_LENGTH) -> Key
 
 def record_table(spark: SparkSession, path: str) -> KeyedTable:
     """The last change of every record of the change feed; the live ones are those ``created``."""
-    return KeyedTable(spark, path, firehose.RECORD_CHANGE, firehose.last_changes)
+    return KeyedTable(spark, path, firehose.RECORD_CHANGE, firehose.last_changes, by_hash("uri"), ["uri"])
 
 
 def cursor_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -94,3 +96,12 @@ def cursor_table(spark: SparkSession, path: str) -> KeyedTable:
         return rows.agg(F.max("cursor_seq").alias("cursor_seq"))
 
     return KeyedTable(spark, path, "cursor_seq bigint", greatest)
+
+
+BY_KIND = {
+    "posts": post_store,
+    "accounts": account_store,
+    "quotes": quote_table,
+    "candles": candle_table,
+    "records": record_table,
+}

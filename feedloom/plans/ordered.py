@@ -12,15 +12,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedloom.plans import sizing
+from feedloom.plans import ranges, sizing
 from feedloom.sources.locations import materialize
 
 _BLOCKS_PER_GROUP = 4096
 
 
-def position_block(rows: DataFrame, position: str, widen: int = 1) -> Column:
-    """The number of the block that a log position falls in."""
-    return F.expr(f"`{position}` div {sizing.size(rows, 'blockSpan') * widen}")
+def position_block(rows: DataFrame, position: str) -> Column:
+    """The number of the block that each row falls in. Blocks hold similar numbers of rows."""
+    block = _blocks(rows, position)
+    return F.lit(0) if block is None else block
+
+
+def _blocks(rows: DataFrame, position: str, widen: int = 1) -> Column | None:
+    """Cut at quantiles of the positions. Rows of fewer bytes than a block has rows are not even counted."""
+    block_rows = sizing.size(rows, "blockRows") * widen
+    if sizing.estimated_bytes(rows.select(position)) <= block_rows:
+        return None
+    return ranges.block_number(rows, position, block_rows)
 
 
 def with_history(
@@ -41,15 +50,17 @@ def with_history(
     are computed in a coarser pass that sees only the first and last ``depth`` rows of each block.
     """
     # A deep history gets longer blocks, to keep the edges a small part of them.
-    widen = 1 + depth // 32
-    widths = [widen, widen * _BLOCKS_PER_GROUP] if sizing.is_wide(rows) else [widen]
+    block = _blocks(rows, position, widen=1 + depth // 32)
+    passes = [] if block is None else [block]
+    if passes and sizing.is_wide(rows):
+        passes.append(F.expr(f"_block div {_BLOCKS_PER_GROUP}"))
     has_history = F.col("_place") > depth
     # A row is due until a pass has computed it. After that it only serves as history.
     rows = rows.withColumn("_due", F.lit(True))
     finished = []
-    for width in widths:
+    for block in passes:
         window = Window.partitionBy(key, "_block").orderBy(position)
-        rows = rows.withColumn("_block", position_block(rows, position, width))
+        rows = rows.withColumn("_block", block)
         rows = rows.withColumn("_place", F.row_number().over(window))
         finished.append(compute(rows, window).where(has_history))
         rows = (

@@ -1,14 +1,20 @@
 """Cutting an integer column into ranges that hold similar numbers of rows, however it is spaced."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.columns import let
+
+_MOST_QUANTILES = 1024
+
 
 def range_starts(rows: DataFrame, column: str, count: int) -> list[int]:
     """Ascending values of the column that open up to ``count`` ranges. The first is its least value."""
-    shares = F.split(F.lit(" ".join(str(part / count) for part in range(count))), " ").cast("array<double>")
+    shares = _constants((part / count for part in range(count)), "double")
     least, cuts = rows.agg(F.min(column), F.percentile_approx(column, shares, max(20 * count, 1000))).first()
     return [] if least is None else sorted({least, *cuts[1:]})
 
@@ -17,6 +23,37 @@ def range_number(value: Column, starts: Sequence[int]) -> Column:
     """The index of the last start at or below the value, by binary search; 0 if there is none."""
     if len(starts) < 2:
         return F.lit(0)
-    table = F.split(F.lit(" ".join(map(str, starts))), " ").cast("array<bigint>")
-    steps = F.lit([1 << bit for bit in reversed(range((len(starts) - 1).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda low, step: F.when(F.get(table, low + step) <= value, low + step).otherwise(low))
+
+    def advance(low: Column, step: Column) -> Column:
+        return F.when(F.get(_constants(starts), low + step) <= value, low + step).otherwise(low)
+
+    steps = (1 << bit for bit in reversed(range((len(starts) - 1).bit_length())))
+    return F.aggregate(_constants(steps, "int"), F.lit(0), advance)
+
+
+def block_number(rows: DataFrame, column: str, block_rows: int) -> Column | None:
+    """A number that never falls along the column and changes about every ``block_rows`` rows.
+
+    It is None if the rows make one block. The cuts are quantiles, and where a thousand of those
+    are too few, the range between two of them is divided evenly.
+    """
+    count, greatest = rows.agg(F.count(column), F.max(column)).first()
+    blocks = math.ceil(count / block_rows)
+    if blocks < 2:
+        return None
+    parts = math.ceil(blocks / _MOST_QUANTILES)
+    starts = range_starts(rows, column, math.ceil(blocks / parts))
+    spans = [max((stop - start) // parts, 1) for start, stop in pairwise([*starts, greatest])]
+
+    def divided(number: Column) -> Column:
+        span = _constants(spans)[number]
+        part = F.call_function("div", F.col(column), span) - F.call_function("div", _constants(starts)[number], span)
+        return number.cast("bigint") * parts + F.least(part, F.lit(parts - 1))
+
+    number = range_number(F.col(column), starts)
+    return let(number, divided) if parts > 1 else number
+
+
+def _constants(values: Iterable[float], kind: str = "bigint") -> Column:
+    """An array that Spark folds into one literal, built without a call per element."""
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{kind}>")

@@ -1,22 +1,33 @@
 """How finely work is split. Each size can be set on the session and never changes a result."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
-    # Log positions per block. Positions are unique, so this also bounds a block's rows.
-    "spark.feedloom.blockSpan": 1 << 22,
+    # Rows, of all keys together, in one block of a series.
+    "spark.feedloom.blockRows": 1 << 22,
     # Rows of per-key facts up to which they are broadcast.
     "spark.feedloom.broadcastRows": 100_000,
     # Samples that one task holds in memory while fitting a model.
     "spark.feedloom.shardRows": 100_000,
+    # Hash partitions of a new keyed table, which keeps that number for good.
+    "spark.feedloom.storeBuckets": 8,
     # Shuffle partitions beyond which partial results are gathered in two stages instead of one.
     "spark.feedloom.widePartitions": 256,
 }
 
+_PAYLOAD_BYTES_PER_TASK = 256 << 10
+_LEAST_SPLIT_BYTES = 4 << 20
 
-def size(rows: DataFrame, name: str) -> int:
+
+def setting(spark: SparkSession, name: str) -> int:
     key = f"spark.feedloom.{name}"
-    return int(rows.sparkSession.conf.get(key, str(DEFAULTS[key])))
+    return int(spark.conf.get(key, str(DEFAULTS[key])))
+
+
+def size(rows: DataFrame, name: str) -> int:
+    return setting(rows.sparkSession, name)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -31,3 +42,25 @@ def is_wide(rows: DataFrame) -> bool:
 def fits_broadcast(narrow_rows: DataFrame) -> bool:
     """Count rows of a few small columns, and tell whether every executor can be sent them all."""
     return narrow_rows.count() <= size(narrow_rows, "broadcastRows")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which costs no job. For a scan it is the size of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def lacking_tasks(messages: DataFrame) -> int | None:
+    """How many tasks messages deserve, if their scan has fewer than half as many.
+
+    Compressed JSON is small on disk and slow to parse, so Spark gives little of it too few tasks.
+    Anything that fills half the cores by itself is never shuffled for this.
+    """
+    stored = estimated_bytes(messages)
+    deserved = min(stored // _PAYLOAD_BYTES_PER_TASK, messages.sparkSession.sparkContext.defaultParallelism)
+    return deserved if 2 * math.ceil(stored / _LEAST_SPLIT_BYTES) < deserved else None
+
+
+def spread(messages: DataFrame, position: str) -> DataFrame:
+    """Deal a table, or one batch of a stream, out to the tasks that it lacks."""
+    tasks = lacking_tasks(messages)
+    return messages.repartition(tasks, position) if tasks else messages

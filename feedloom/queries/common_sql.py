@@ -87,6 +87,20 @@ def threshold_samples(ticks: str) -> str:
         WHERE len(six) = 6"""
 
 
+def any_ticks(documents: str) -> str:
+    """The ticks of messages that are flat tickers or update frames of the ticker channel."""
+    return f"""(SELECT msg_id AS seq, epoch_ms(received_at) AS received_ms,
+            IF(is_flat, 'flat', 'frame') AS shape, ticker->>'product_id' AS product_id,
+            {number("ticker->>'price'")} AS price, {micros("stated")} AS us
+        FROM (SELECT *, list_has_all(json_keys(doc), ['product_id', 'price']) AS is_flat,
+                CASE WHEN is_flat THEN doc
+                     WHEN (doc->>'channel') = 'ticker' AND (doc->>'$.events[0].type') = 'update'
+                     THEN doc->'$.events[0].tickers[0]' END AS ticker,
+                IF(is_flat, coalesce(doc->>'parent_timestamp', doc->>'time'), doc->>'timestamp') AS stated
+            FROM {documents})
+        WHERE product_id != '' AND price IS NOT NULL)"""
+
+
 SERIES = "WINDOW w AS (PARTITION BY product_id ORDER BY seq)"
 
 PRICED_TICKS = """(SELECT seq, product_id, epoch_us(ts) AS us, price FROM ticks
@@ -106,13 +120,4 @@ FRAME_TICKS = f"(SELECT * FROM {FIRST_TICKERS} WHERE price IS NOT NULL)"
 CHANNEL_TICKS = f"(SELECT * FROM {FRAME_TICKS} WHERE on_ticker_channel)"
 UPDATE_TICKS = f"(SELECT * FROM {FRAME_TICKS} WHERE is_update)"
 
-ANY_TICKS = f"""(SELECT msg_id AS seq, epoch_ms(received_at) AS received_ms,
-        IF(is_flat, 'flat', 'frame') AS shape, ticker->>'product_id' AS product_id,
-        {number("ticker->>'price'")} AS price, {micros("stated")} AS us
-    FROM (SELECT *, list_has_all(json_keys(doc), ['product_id', 'price']) AS is_flat,
-            CASE WHEN is_flat THEN doc
-                 WHEN (doc->>'channel') = 'ticker' AND (doc->>'$.events[0].type') = 'update'
-                 THEN doc->'$.events[0].tickers[0]' END AS ticker,
-            IF(is_flat, coalesce(doc->>'parent_timestamp', doc->>'time'), doc->>'timestamp') AS stated
-        FROM {FRAMES})
-    WHERE product_id != '' AND price IS NOT NULL)"""
+ANY_TICKS = any_ticks(FRAMES)

@@ -23,6 +23,12 @@ def fill_candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.fill_gaps(ohlc_candles(spark, data_dir))
 
 
+def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's hourly volatility, from the returns between its one-minute closes."""
+    hourly = candles.realized_volatility(timed_series(spark, data_dir))
+    return hourly.withColumnRenamed("period_start_ms", "hour_start_ms")
+
+
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-second moving average of every product, late ticks included."""
     return averages.moving_average(timed_series(spark, data_dir))

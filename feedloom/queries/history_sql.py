@@ -14,6 +14,13 @@ CANDLES = f"SELECT * EXCLUDE (tick_count) FROM {candles(TIMED_TICKS)}"
 
 GAPLESS_CANDLES = gapless(candles(TIMED_TICKS))
 
+REALIZED_VOLATILITY = f"""
+SELECT product_id, bar_start_ms // 3600000 * 3600000 AS hour_start_ms, count(*) AS return_count,
+    sqrt(sum(change * change)) AS volatility
+FROM (SELECT *, ln("close" / lag("close") OVER (PARTITION BY product_id ORDER BY bar_start_ms)) AS change
+    FROM {candles(f"(SELECT * FROM {TIMED_TICKS} WHERE price > 0)")})
+WHERE change IS NOT NULL GROUP BY ALL"""
+
 MOVING_AVERAGE = f"""
 SELECT product_id, window_end, round(avg(price), 6) AS ma5s
 FROM (SELECT *, (us // 1000000 + unnest([1, 2, 3, 4, 5])) * 1000 AS window_end FROM {TIMED_TICKS})

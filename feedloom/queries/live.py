@@ -8,9 +8,10 @@ from feedloom.ml.features import LAGS
 from feedloom.ml.logistic import BATCH_TICKS
 from feedloom.operators import candles, stores
 from feedloom.operators.messages import json_table
+from feedloom.operators.ticks import latest_instant
 from feedloom.queries.workspace import Workspace
-from feedloom.sources.tables import table_path
-from feedloom.streaming import archive, averages, market, transport
+from feedloom.sources.tables import read_table, table_path
+from feedloom.streaming import archive, averages, market, serving, transport
 
 
 def stream_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +22,13 @@ def stream_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermarked_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-second averages of the windows that Spark's watermark has passed."""
+    """The five-second averages of the windows that Spark's watermark has passed.
+
+    The recording is one backlog, so no tick is late, and the windows of its last second stay open.
+    """
     work, frames = Workspace(spark), table_path(data_dir, "ticker_frames")
-    job = averages.publish_watermarked_average(spark, frames, work / "averages", work.run())
+    cores = spark.sparkContext.defaultParallelism
+    job = averages.publish_watermarked_average(spark, frames, work / "averages", work.run(), state_partitions=cores)
     job.awaitTermination()
     return json_table(work.messages("averages"), averages.average_fields(), keep=["topic"])
 
@@ -35,6 +40,13 @@ def stream_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_table(work.messages("rsi"), market.RSI_FIELDS)
 
 
+def stream_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts for ticks that lie far from their product's hundred prices before."""
+    work, frames = Workspace(spark), table_path(data_dir, "ticker_frames")
+    market.publish_anomalies(spark, frames, work / "price-alerts", work.run()).awaitTermination()
+    return json_table(work.messages("price-alerts"), market.ANOMALY_FIELDS)
+
+
 def stream_trading_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published call and put signals."""
     work, frames = Workspace(spark), table_path(data_dir, "ticker_frames")
@@ -77,6 +89,19 @@ def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.finish_candles(stores.candle_table(spark, work / "candles").read())
 
 
+def serve_market_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market board at the recording's end, read from the quote and candle tables of the stream."""
+    work, frames = Workspace(spark), table_path(data_dir, "ticker_frames")
+    jobs = [
+        market.keep_latest_quotes(spark, frames, work / "quotes", work.run("quotes")),
+        market.keep_candles(spark, frames, work / "candles", work.run("candles")),
+    ]
+    now = latest_instant(read_table(spark, data_dir, "ticker_frames"), "received_at")
+    for job in jobs:
+        job.awaitTermination()
+    return serving.market_board(spark, work / "quotes", work / "candles", as_of=now)
+
+
 def live_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final history of each product's last thousand prices, numbered from the oldest."""
     work, frames = Workspace(spark), table_path(data_dir, "ticker_frames")

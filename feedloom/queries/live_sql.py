@@ -10,6 +10,7 @@ from feedloom.queries.common_sql import (
     SERIES,
     banded,
     candles,
+    gapless,
     micros,
     relative_strength,
 )
@@ -29,6 +30,17 @@ AVERAGES_BEHIND_WATERMARK = f"{_AVERAGES} WHERE final_clock >= (window_end + 100
 PUBLISHED_RSI = f"""
 SELECT seq AS msg_id, product_id, price, rsi14 FROM {relative_strength(FRAME_TICKS)}"""
 
+PRICE_ANOMALIES = f"""
+SELECT seq AS msg_id, product_id, price, median_price, deviation,
+    0.6745 * (price - median_price) / nullif(deviation, 0) AS score
+FROM (SELECT *, list_sort([abs(earlier - median_price) FOR earlier IN recent]) AS distances,
+        (distances[50] + distances[51]) / 2 AS deviation
+    FROM (SELECT *, (recent[50] + recent[51]) / 2 AS median_price
+        FROM (SELECT *, list_sort(list(price) OVER (w ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING)) AS recent
+            FROM {FRAME_TICKS} {SERIES})
+        WHERE len(recent) = 100))
+WHERE IF(deviation = 0, price != median_price, abs(score) - 3.5 > 1e-9)"""
+
 PUBLISHED_SIGNALS = f"""
 SELECT seq AS msg_id, product_id, signal_type, price, us // 1000 AS ts_ms, 0.7::DOUBLE AS confidence,
     upper_band, sma, lower_band, momentum
@@ -49,6 +61,14 @@ QUALIFY seq = max(seq) OVER (PARTITION BY product_id)"""
 
 CANDLE_TABLE = f"SELECT * EXCLUDE (tick_count) FROM {candles(CHANNEL_TICKS)}"
 
+_LAST_FIVE_MINUTES = f"""(SELECT * FROM {candles(CHANNEL_TICKS)}
+    WHERE bar_start_ms >= (SELECT (epoch_ms(max(received_at)) // 60000 - 4) * 60000 FROM ticker_frames))"""
+MARKET_BOARD = f"""
+SELECT * EXCLUDE (msg_id, chart), coalesce(chart, []) AS candles
+FROM ({LATEST_QUOTES}) LEFT JOIN (
+    SELECT product_id, list(struct_pack(bar_start_ms, "open", high, low, "close") ORDER BY bar_start_ms) AS chart
+    FROM ({gapless(_LAST_FIVE_MINUTES)}) GROUP BY product_id) USING (product_id)"""
+
 PRICE_HISTORY = f"""
 SELECT product_id, (row_number() OVER w)::INTEGER AS point_no, seq AS msg_id, received_ms, price
 FROM (SELECT * FROM {ANY_TICKS}

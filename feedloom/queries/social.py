@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 from feedloom.operators import lookups, posts, rankings, stores, threads, timelines
 from feedloom.operators.ticks import latest_instant
 from feedloom.plans.joins import join_spread
+from feedloom.plans.ranges import range_starts
 from feedloom.plans.selection import latest_rows
 from feedloom.queries.inputs import logged_posts
 from feedloom.queries.workspace import Workspace
 from feedloom.schemas import ACCOUNT_FIELDS, FLAT_POST_FIELDS, ddl
 from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.tables import read_table, table_path
-from feedloom.streaming import social
+from feedloom.streaming import serving, social
 from feedloom.streaming.run import Batch
 
-# Beyond this many servers, the others share one stream.
-_OWN_STREAMS = 8
-
 
 def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each polled status is a valid post, and if not, why."""
@@ -59,11 +57,7 @@ def backfill_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of valid posts that all servers' timelines were merged into."""
     work, source = Workspace(spark), table_path(data_dir, "timeline_statuses")
-    servers = read_table(spark, data_dir, "timeline_statuses").select("server_name").distinct()
-    sources = {row.server_name: source for row in servers.orderBy("server_name").take(_OWN_STREAMS)}
-    if len(sources) in (0, _OWN_STREAMS):
-        sources[social.OTHER_SERVERS] = source
-    job = social.ingest_timelines(spark, sources, work / "posts", work / "rejects", work.run())
+    job = social.ingest_timelines(spark, {"unnamed": source}, work / "posts", work / "rejects", work.run())
     job.awaitTermination()
     members = "id string, content string, created_at bigint, account struct<id string, created_at bigint>"
     return (
@@ -170,8 +164,8 @@ def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows of every requested post, newest first."""
-    stored = stores.last_writes(posts.flatten_posts(logged_posts(spark, data_dir)), stores.POST_KEY)
-    found = lookups.lookup_posts(stored, read_table(spark, data_dir, "lookup_requests"))
+    written = posts.flatten_posts(logged_posts(spark, data_dir))
+    found = lookups.lookup_posts(written, read_table(spark, data_dir, "lookup_requests"))
     return _in_millis(found).select(
         "request_id",
         "result_no",
@@ -193,6 +187,21 @@ def lookup_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def serve_store_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every request from the saved stores, those that find nothing included."""
+    work, log = Workspace(spark), table_path(data_dir, "post_log")
+    saving = [
+        social.upsert_posts(spark, log, work / "posts", work / "keyless-posts", work.run("posts")),
+        social.upsert_accounts(spark, log, work / "accounts", work / "keyless-accounts", work.run("accounts")),
+    ]
+    for job in saving:
+        job.awaitTermination()
+    requests = table_path(data_dir, "lookup_requests")
+    job = serving.answer_lookups(spark, requests, work / "posts", work / "accounts", work / "answers", work.run())
+    job.awaitTermination()
+    return work.rows("answers", "request_id bigint, kind string, matches bigint, seqs array<bigint>")
+
+
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's thread root and its depth below it."""
     return threads.thread_roots(posts.flatten_posts(logged_posts(spark, data_dir)))
@@ -244,10 +253,6 @@ def _plain_fields(fields: dict[str, str], **stored_as: str) -> str:
 
 
 def _upsert_in_thirds(rows: DataFrame, store: KeyedTable, key: Sequence[str], work: Workspace) -> None:
-    first, last = rows.agg(F.min("seq"), F.max("seq")).first()
-    if first is None:
-        return
-    cuts = (first + (last + 1 - first) * third // 3 for third in range(4))
-    for number, (start, end) in enumerate(pairwise(cuts)):
-        part = rows.where(F.col("seq").between(start, end - 1))
+    for number, (start, stop) in enumerate(pairwise([*range_starts(rows, "seq", 3), 2**63])):
+        part = rows.where(F.col("seq").between(start, stop - 1))
         social.upsert(store, key, part, work / "rejects", Batch(number, f"third-{number}"))

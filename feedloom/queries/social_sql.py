@@ -144,6 +144,14 @@ FROM lookup_requests AS asked JOIN ({ACCOUNT_STORE}) AS accounts
     ON (kind = 'account_id' AND account_id = id)
     OR (kind = 'username' AND asked.username = accounts.username)"""
 
+LOOKUP_ANSWERS = f"""
+SELECT request_id, kind, coalesce(len(found), 0) AS matches, coalesce(found, []) AS seqs
+FROM lookup_requests LEFT JOIN (
+    SELECT request_id, list(seq ORDER BY result_no) AS found FROM ({POST_LOOKUPS}) GROUP BY request_id
+    UNION ALL
+    SELECT request_id, list(seq ORDER BY id, acct, username) FROM ({ACCOUNT_LOOKUPS}) GROUP BY request_id
+) USING (request_id)"""
+
 REPLY_THREADS = f"""
 WITH RECURSIVE posts AS (
     SELECT account_id, id, in_reply_to_account_id, in_reply_to_id FROM {_FLAT_POSTS}

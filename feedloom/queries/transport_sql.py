@@ -11,6 +11,11 @@ SELECT msg_id,
     payload
 FROM {FRAMES}"""
 
+CONSUMED_TOPICS = f"""
+SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY msg_id) - 1 AS topic_offset, msg_id,
+    epoch_ms(received_at) AS received_ms, routed.payload
+FROM ({PRODUCT_TOPICS}) AS routed JOIN ticker_frames USING (msg_id)"""
+
 EPOCH_OUTCOMES = f"""
 SELECT msg_id, {micros("doc->>'time'")} // 1000 AS time_epoch_ms,
     CASE WHEN doc IS NULL THEN 'bad_json'

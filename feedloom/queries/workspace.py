@@ -21,9 +21,9 @@ class Workspace:
     def __truediv__(self, name: str) -> str:
         return f"{self._root}/{name}"
 
-    def run(self, name: str = "job", start: Start = "earliest") -> Run:
+    def run(self, name: str = "job", start: Start = "earliest", batch_rows: int | None = None) -> Run:
         """The settings for a stream job that takes what has arrived and then stops."""
-        return Run(checkpoint=self / f"{name}-checkpoint", start=start)
+        return Run(checkpoint=self / f"{name}-checkpoint", start=start, batch_rows=batch_rows)
 
     def messages(self, topic: str) -> DataFrame:
         return self.rows(topic, ddl(MESSAGE_FIELDS))

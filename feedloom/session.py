@@ -24,3 +24,13 @@ def start_session(
     """Start a session, or get the running one. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_like(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A second session with the same settings but for ``changes``, so that the first stays as it is."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **changes}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session

@@ -1,64 +1,162 @@
 """Upserts on plain Parquet, which has no MERGE."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Container, Mapping, Sequence
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.sources.locations import Entries
+from feedloom.plans import sizing
+from feedloom.sources.locations import Entries, Location
+
+DAY_MS = 86_400_000
+_PARTS_PER_FOLD = 4
+
+# The partition of a row, given the number of buckets that its table was created with.
+Partitioner = Callable[[int], Column]
+
+
+def by_hash(*columns: str) -> Partitioner:
+    return lambda buckets: F.pmod(F.xxhash64(*columns), F.lit(buckets))
+
+
+def by_day(epoch_ms: str) -> Partitioner:
+    return lambda _: F.floor(F.col(epoch_ms) / DAY_MS)
+
+
+class _Part(NamedTuple):
+    """What one version wrote to one partition."""
+
+    version: str
+    size: int
+
+
+class _Contents(NamedTuple):
+    """The newest version's number, and the parts of each partition from the oldest on."""
+
+    number: int
+    buckets: int
+    parts: Mapping[int, Sequence[_Part]]
+
+    def versions(self) -> set[str]:
+        return {f"{self.number:010d}", *(part.version for own in self.parts.values() for part in own)}
 
 
 class KeyedTable:
-    """A table that absorbs batches of changes without being rewritten for each of them.
+    """A partitioned table that absorbs batches of changes without being rewritten for them.
 
     ``reduce`` resolves rows that compete for a key, for instance by keeping the last write. It must
-    give the schema's columns, with the same result however its input is split, ordered or repeated; then
-    neither batch cuts nor a replayed batch change the table.
+    give the schema's columns, with the same result however its input is split, ordered or repeated;
+    then neither batch cuts nor a replayed batch change the table. Competing rows must share their
+    ``partition``. Files are sorted by ``order``, so that a filter on it skips most of a partition.
 
-    Merge number ``n`` publishes one part, which folds in the newest earlier parts the way a binary
-    counter carries: part 6 holds merges 5 and 6, part 8 holds merges 1 to 8. So a row is rewritten,
-    and a reader resolves, at most log2(n) parts. Parts never change once published, and a stop
-    during a merge leaves the previous table as it was. One job writes a table at a time.
+    A merge adds a part to each partition that it touches and leaves the others alone. A part is
+    folded into newer ones only once those are together as large, so small changes never rewrite a
+    large part, and a partition has logarithmically many. Each step publishes a new version with
+    the list of all live parts, so a stop leaves the previous table as it was. One job writes a
+    table at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        reduce: Callable[[DataFrame], DataFrame],
+        partition: Partitioner = lambda _: F.lit(0),
+        order: Sequence[str] = (),
     ):
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
-        self._reduce = reduce
-        self._parts = Entries(spark, path)
+        self._reduce, self._partition, self._order = reduce, partition, order
+        self._versions = Entries(spark, path)
+
+    def read(self, partitions: Container[int] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of some. Those with one part need no shuffle."""
+        return self._read(partitions, lambda rows: rows)
 
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing has been merged yet."""
-        parts = _parts_after(self._merges())
-        if not parts:
-            return self._spark.createDataFrame([], self._schema)
-        rows = self._scan(parts)
-        return rows if len(parts) == 1 else self._resolve(rows)
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that match one of ``keys`` in all its columns, which must determine the partition.
+
+        Only the partitions of these keys are opened, and only the matching rows are resolved.
+        """
+        keys = keys.distinct()
+        partitions = keys.select(self._partition(self._contents().buckets)).distinct().collect()
+        return self._read({row[0] for row in partitions}, lambda rows: rows.join(keys, keys.columns, "left_semi"))
+
+    def _read(self, partitions: Container[int] | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        parts = {key: own for key, own in self._contents().parts.items() if partitions is None or key in partitions}
+        settled = {key: own for key, own in parts.items() if len(own) == 1}
+        unsettled = {key: own for key, own in parts.items() if len(own) > 1}
+        found = [narrow(self._scan(settled)).select(self._schema.names)] if settled else []
+        found += [self._resolve(narrow(self._scan(unsettled)))] if unsettled else []
+        return reduce(DataFrame.union, found) if found else self._spark.createDataFrame([], self._schema)
 
     def merge(self, changes: DataFrame) -> None:
         """Insert the rows with new keys and let the others compete with the stored ones."""
-        merges = self._merges()
-        before, after = _parts_after(merges), _parts_after(merges + 1)
-        if folded := before - after:
-            changes = changes.unionByName(self._scan(folded), allowMissingColumns=True)
-        self._parts.publish(max(after), self._resolve(changes).write.parquet)
-        # The parts just folded in stay for one more merge, for readers that are under way.
-        self._parts.keep_only(before | after)
+        contents = self._publish(changes, self._contents(), {})
+        self._fold(contents, {key: _due_for_folding(own) for key, own in contents.parts.items()})
+
+    def compact(self) -> None:
+        """Fold every partition into one part, which makes reading cheapest."""
+        contents = self._contents()
+        self._fold(contents, contents.parts)
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs. A run removes only those it wrote itself."""
+        folder, live = self._versions.folder, self._contents().versions()
+        return [(folder / name).path for name in folder.names() if name not in live]
+
+    def _fold(self, contents: _Contents, chosen: Mapping[int, Sequence[_Part]]) -> None:
+        if chosen := {key: own for key, own in chosen.items() if len(own) > 1}:
+            self._publish(self._scan(chosen), contents, chosen)
+
+    def _publish(self, rows: DataFrame, before: _Contents, replaced: Mapping[int, Sequence[_Part]]) -> _Contents:
+        version = f"{before.number + 1:010d}"
+        parts = {key: [p for p in own if p not in replaced.get(key, ())] for key, own in before.parts.items()}
+
+        def write(path: str) -> None:
+            placed = self._resolve(rows).withColumn("partition", self._partition(before.buckets))
+            placed = placed.hint("rebalance", "partition").sortWithinPartitions("partition", *self._order)
+            placed.write.partitionBy("partition").parquet(path)
+            staged = Location(self._spark, path)
+            for name in staged.names():
+                part = _Part(version, (staged / name).size())
+                parts.setdefault(int(name.removeprefix("partition=")), []).append(part)
+            (staged / "_contents.json").write_text(json.dumps({"buckets": before.buckets, "parts": parts}))
+
+        if not self._versions.publish(version, write):
+            raise FileExistsError(f"another job wrote {self._versions.folder.path} meanwhile")
+        after = _Contents(before.number + 1, before.buckets, parts)
+        # The parts just folded in stay for one more step, for readers that are under way.
+        self._versions.keep_only(before.versions() | after.versions())
+        return after
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return self._reduce(rows).select(self._schema.names)
 
-    def _merges(self) -> int:
-        return max(map(int, self._parts.folder.names()), default=0)
+    def _contents(self) -> _Contents:
+        versions = self._versions.folder.names()
+        if not versions:
+            return _Contents(0, sizing.setting(self._spark, "storeBuckets"), {})
+        saved = json.loads((self._versions.folder / versions[-1] / "_contents.json").read_text())
+        parts = {int(key): [_Part(*part) for part in own] for key, own in saved["parts"].items()}
+        return _Contents(int(versions[-1]), saved["buckets"], parts)
 
-    def _scan(self, parts: set[str]) -> DataFrame:
-        paths = (f"{self._parts.folder.path}/{part}" for part in sorted(parts))
+    def _scan(self, parts: Mapping[int, Sequence[_Part]]) -> DataFrame:
+        root = self._versions.folder.path
+        paths = (f"{root}/{part.version}/partition={key}" for key, own in parts.items() for part in own)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
 
-def _parts_after(merges: int) -> set[str]:
-    """The parts that make up the table: after 13 merges (binary 1101), parts 8, 12 and 13."""
-    prefixes = {merges >> bit << bit for bit in range(merges.bit_length())}
-    return {f"{number:010d}" for number in prefixes}
+def _due_for_folding(parts: Sequence[_Part]) -> Sequence[_Part]:
+    """The parts from the oldest one that is no larger than all after it, if they are enough."""
+    total = sum(part.size for part in parts)
+    for place, so_far in enumerate(accumulate(part.size for part in parts[: 1 - _PARTS_PER_FOLD])):
+        if parts[place].size <= total - so_far:
+            return parts[place:]
+    return ()

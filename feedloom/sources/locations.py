@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-
-_LEAST_SPLIT_BYTES = 4 << 20
-_TRIFLING_BYTES = 512 << 10
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -47,6 +46,10 @@ class Location:
         names = (status.getPath().getName() for status in self._files.listStatus(self._handle))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        return self._files.getContentSummary(self._handle).getLength()
+
     def read_text(self) -> str:
         stream = self._files.open(self._handle)
         try:
@@ -64,33 +67,33 @@ class Location:
         finally:
             stream.close()
 
-    def read(self, schema: str, file_format: str = "parquet") -> DataFrame:
-        """The rows of all published files at or below this location."""
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.format(file_format).load(self.path)
+    def read(self, schema: str | StructType, file_format: str = "parquet", files: Sequence[str] = ()) -> DataFrame:
+        """The rows of all published files at or below this location, or of the given file URIs."""
+        layout = self._layout()
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files] or self.path
+        rows = self.spark.read.schema(schema).options(**layout).format(file_format).load(paths)
+        return rows.select(_names(schema)) if "basePath" in layout else rows
 
     def follow(self, schema: str, options: Mapping[str, str]) -> DataFrame:
         """The rows of the Parquet files at or below this location, as they are published."""
-        path = self.path
+        path, layout = self.path, self._layout()
         if self._files.isFile(self._handle):
             # A file stream refuses the name of a single file, but takes a pattern matching it.
             path = f"{self._handle.getParent().toString()}/{{{self._handle.getName()}}}"
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        return reader.options(**options).parquet(path)
-
-    def spread(self, rows: DataFrame, position: str) -> DataFrame:
-        """Deal rows read from here out to all cores, if the files are too few to keep them busy.
-
-        Compressed JSON is small on disk and slow to parse, so Spark gives it too few tasks. Anything
-        that fills half the cores by itself is left alone, and so is what is too small to matter.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        files, tasks, size = self._files.listFiles(self._handle, True), 0, 0
-        while 2 * tasks < cores and files.hasNext():
-            length = files.next().getLen()
-            tasks, size = tasks + math.ceil(length / _LEAST_SPLIT_BYTES), size + length
-        worthwhile = 2 * tasks < cores and size > _TRIFLING_BYTES
-        return rows.repartition(cores, position) if worthwhile else rows
+        rows = self.spark.readStream.schema(schema).options(**layout, **options).parquet(path)
+        return rows.select(_names(schema)) if "basePath" in layout else rows
+
+    def _layout(self) -> dict[str, str]:
+        """Reader options for subfolders: those named ``column=value`` are partitions, others are batches."""
+        entries = self._files.listStatusIterator(self._handle) if self.exists() else None
+        while entries and entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if "=" in name and entry.isDirectory():
+                return {"basePath": self.path}
+            if not name.startswith(("_", ".")):
+                break
+        return {"recursiveFileLookup": "true"}
 
     def publish(self, name: str, write: Callable[[str], None]) -> bool:
         """Create the entry ``name`` of this folder unless it exists; say whether it was created.
@@ -124,6 +127,10 @@ class Location:
         return True
 
 
+def _names(schema: str | StructType) -> list[str]:
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+
+
 class Entries:
     """A folder of entries that are written once, and may be retired when newer ones supersede them.
 
@@ -135,9 +142,10 @@ class Entries:
         self.folder = Location(spark, path)
         self._published: set[str] = set()
 
-    def publish(self, name: str, write: Callable[[str], None]) -> None:
-        if self.folder.publish(name, write):
+    def publish(self, name: str, write: Callable[[str], None]) -> bool:
+        if created := self.folder.publish(name, write):
             self._published.add(name)
+        return created
 
     def remember(self, name: str, first_value: Callable[[], str]) -> str:
         """The text saved under ``name``, saving ``first_value()`` if there is none yet."""

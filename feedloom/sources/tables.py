@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import schemas
-from feedloom.sources.locations import Location
+from feedloom.plans.sizing import spread
 
 TABLE_SCHEMAS = {
     "ticks": schemas.TICK,
@@ -23,7 +23,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
     position, *others = rows.columns
-    return Location(spark, path).spread(rows, position) if "payload" in others else rows
+    return spread(rows, position) if "payload" in others else rows

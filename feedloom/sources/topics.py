@@ -16,17 +16,18 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.plans.ordered import position_block
+from feedloom.plans import sizing
 from feedloom.schemas import MESSAGE_FIELDS, ddl
 from feedloom.sources.locations import Entries, Location
 
 Start = Literal["earliest", "latest"]
 
 _UNSAFE_IN_NAME = "[^A-Za-z0-9-]"
-_LEGAL_ON_KAFKA = "[A-Za-z0-9][A-Za-z0-9._-]{0,248}"
 _READABLE_LENGTH, _DIGEST_LENGTH = 64, 16
+# What both brokers and file systems accept, unless it could be mistaken for a name with a digest.
+_PLAIN_NAME = f"[A-Za-z0-9][A-Za-z0-9._-]{{0,199}}(?<!-[0-9a-f]{{{_DIGEST_LENGTH}}})"
 _PARALLEL_RENAMES = 8
-_MAX_KAFKA_PARTITIONS = 4096
+_REDELIVERY_HORIZON = "1 hour"
 # Files that another tool dropped into a topic carry no segment; their age stands in for it.
 _SEGMENT_OR_FILE_TIME = "coalesce(segment, unix_micros(_metadata.file_modification_time))"
 
@@ -50,27 +51,32 @@ class FolderTopic:
 
     def scan(self) -> DataFrame:
         """All messages up to the current end. The parent of a fan-out gives all its topics."""
-        messages = self.folder.require("topic").read(ddl(MESSAGE_FIELDS))
-        return self.folder.spread(messages, "msg_id")
+        return sizing.spread(self.folder.require("topic").read(ddl(MESSAGE_FIELDS)), "msg_id")
 
     def follow(self, start: Start, checkpoint: str, options: Mapping[str, str]) -> DataFrame:
         """The messages as a stream. ``start`` only matters when the checkpoint is new."""
         messages = self.folder.require("topic").follow(ddl(MESSAGE_FIELDS), options)
-        if _checked(start) == "latest":
-            past = Entries(self.folder.spark, checkpoint).remember("skipped", self._last_segment)
-            messages = messages.where(f"{_SEGMENT_OR_FILE_TIME} > {int(past)}")
-        return self.folder.spread(messages, "msg_id")
+        return self.from_start(messages, start, checkpoint)
+
+    def from_start(self, stream: DataFrame, start: Start, checkpoint: str) -> DataFrame:
+        """A stream of this topic's files without those that lie before the start position."""
+        if _checked(start) == "earliest":
+            return stream
+        mark = f"skipped-{_safe_name(self.folder.path.rpartition('/')[2])}"
+        past = Entries(self.folder.spark, checkpoint).remember(mark, self._last_segment)
+        return stream.where(f"{_SEGMENT_OR_FILE_TIME} > {int(past)}")
 
     def append(self, messages: DataFrame, name: str | None = None, codec: str = "snappy") -> None:
         """Add messages. An append with the ``name`` of an earlier one does nothing."""
-        writer = _as_segment(messages).write.option("compression", codec)
+        writer = _as_segment(messages).sortWithinPartitions("msg_id").write.option("compression", codec)
         self.folder.publish(name or uuid.uuid4().hex, writer.parquet)
 
     def fan_out(self, messages: DataFrame, name: str) -> None:
         """Append each message to the topic below this folder that its ``topic`` column names."""
         routed = _as_segment(messages).withColumn("folder", _safe_names(F.col("topic")))
         with self.folder.staging() as staged:
-            _gathered_by_folder(routed).write.partitionBy("folder").parquet(staged.path)
+            ordered = _gathered_by_folder(routed).sortWithinPartitions("folder", "msg_id")
+            ordered.write.partitionBy("folder").parquet(staged.path)
 
             def deliver(part: str) -> bool:
                 return (self.folder / part.removeprefix("folder=")).adopt(staged / part, name)
@@ -79,7 +85,7 @@ class FolderTopic:
                 list(renames.map(deliver, staged.names()))
 
     def address_of(self, topic: str) -> str:
-        """Where :meth:`fan_out` puts the topic of that name."""
+        """Where :meth:`fan_out` puts the topic of that name: under just that name if it is plain."""
         return f"{self.folder.path}/{_safe_name(topic)}"
 
     def _last_segment(self) -> str:
@@ -91,8 +97,9 @@ class KafkaTopic:
     """A topic on a Kafka broker, written at least once. Needs Spark's Kafka connector package.
 
     Query parameters of the address become client settings, such as ``ssl.truststore.location``.
-    A broker orders messages within a partition only, so a series job sees a product's ticks in
-    order if they share a partition.
+    An address without a name reads all topics. A broker orders messages within a partition only,
+    so a series job sees a product's ticks in order if they share a partition. Readers count a
+    message once that this library sent twice within an hour.
     """
 
     def __init__(self, spark: SparkSession, address: str):
@@ -107,8 +114,8 @@ class KafkaTopic:
         self._client_options = {f"kafka.{key}": value for key, value in settings.items()}
 
     def read_options(self, start: Start) -> dict[str, str]:
-        position = {"subscribe": self.name, "startingOffsets": _checked(start)}
-        return {**self._client_options, **position, "includeHeaders": "true"}
+        topics = {"subscribe": self.name} if self.name else {"subscribePattern": "[^_].*"}
+        return {**self._client_options, **topics, "startingOffsets": _checked(start), "includeHeaders": "true"}
 
     def write_options(self, codec: str) -> dict[str, str]:
         delivery = {"kafka.acks": "all", "kafka.linger.ms": "200", "kafka.compression.type": codec}
@@ -125,61 +132,75 @@ class KafkaTopic:
         return from_kafka_records(reader.options(**options).load())
 
     def append(self, messages: DataFrame, name: str | None = None, codec: str = "snappy") -> None:
-        """Add messages. The broker cannot tell a repeated append, so ``name`` has no effect."""
-        self._send(messages.withColumn("topic", F.lit(self.name)), codec)
+        """Add messages. The broker keeps a repeated append, but readers know it by its ``name``."""
+        self._send(messages.withColumn("topic", F.lit(self.name)), name or uuid.uuid4().hex, codec)
 
     def fan_out(self, messages: DataFrame, name: str) -> None:
         """Append each message to the topic of this broker that its ``topic`` column names."""
-        self._send(with_legal_topics(messages), "snappy")
+        self._send(with_legal_topics(messages), name, "snappy")
 
     def address_of(self, topic: str) -> str:
         """Where :meth:`fan_out` puts the topic of that name."""
-        name = topic if re.fullmatch(_LEGAL_ON_KAFKA, topic) else _safe_name(topic)
-        return self._address._replace(path=f"/{name}").geturl()
+        return self._address._replace(path=f"/{_safe_name(topic)}").geturl()
 
-    def _send(self, messages: DataFrame, codec: str) -> None:
-        to_kafka_records(messages).write.format("kafka").options(**self.write_options(codec)).save()
+    def _send(self, messages: DataFrame, name: str, codec: str) -> None:
+        to_kafka_records(messages, name).write.format("kafka").options(**self.write_options(codec)).save()
 
 
 def with_legal_topics(messages: DataFrame) -> DataFrame:
     """Rename the topics that a broker would refuse, so that a misspelt product cannot stop a job."""
-    topic = F.col("topic")
-    is_legal = topic.rlike(rf"^{_LEGAL_ON_KAFKA}\z")
-    return messages.withColumn("topic", F.when(is_legal, topic).otherwise(_safe_names(topic)))
+    return messages.withColumn("topic", _safe_names(F.col("topic")))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages from the rows of Spark's Kafka source.
+    """Messages from the rows of Spark's Kafka source, with their ``partition`` and ``offset``.
 
-    One that came without a position gets one from its offset, unique across partitions.
+    One that came without a position has its offset as such. One that an append sent again is
+    dropped. On a stream that goes by the time of reading, so no message can be too late.
     """
 
     def header(name: str) -> str:
         return f"string(get(filter(headers, header -> header.key = '{name}'), 0).value)"
 
-    by_offset = f"`offset` * {_MAX_KAFKA_PARTITIONS} + `partition`"
-    return records.selectExpr(
+    sent = f"concat({header('append')}, '/', {header('msg_id')}, '/', xxhash64(key, value))"
+    messages = records.selectExpr(
         "topic",
         "0L AS segment",
-        f"coalesce(try_cast({header('msg_id')} AS bigint), {by_offset}) AS msg_id",
-        "`timestamp` AS received_at",
+        f"coalesce(try_cast({header('msg_id')} AS bigint), `offset`) AS msg_id",
+        f"coalesce(timestamp_micros(try_cast({header('received_at')} AS bigint)), `timestamp`) AS received_at",
         f"{header('origin')} AS origin",
         "string(key) AS key",
         "string(value) AS payload",
+        "`partition`",
+        "`offset`",
+        f"coalesce({sent}, concat(`partition`, '/', `offset`)) AS identity",
+    )
+    if not messages.isStreaming:
+        return messages.dropDuplicates(["topic", "identity"]).drop("identity")
+    timed = messages.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", _REDELIVERY_HORIZON)
+    return timed.dropDuplicatesWithinWatermark(["topic", "identity"]).drop("identity", "read_at")
+
+
+def to_kafka_records(messages: DataFrame, append: str) -> DataFrame:
+    """The rows that Spark's Kafka sink takes. What a record has no field for travels in headers."""
+    values = {
+        "append": F.lit(append),
+        "msg_id": F.col("msg_id"),
+        "origin": F.col("origin"),
+        "received_at": F.unix_micros("received_at"),
+    }
+    headers = (
+        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for name, value in values.items()
     )
-
-
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """The rows that Spark's Kafka sink takes. Position and origin travel as headers."""
-    headers = (f"struct('{n}' AS key, binary(string({n})) AS value)" for n in ("msg_id", "origin"))
     return (
         _with_all_fields(messages)
         .sortWithinPartitions("msg_id")
-        .selectExpr(
+        .select(
             "topic",
-            "binary(key) AS key",
-            "binary(payload) AS value",
-            f"filter(array({', '.join(headers)}), header -> header.value IS NOT NULL) AS headers",
+            F.col("key").cast("binary"),
+            F.col("payload").cast("binary").alias("value"),
+            F.filter(F.array(*headers), lambda header: header["value"].isNotNull()).alias("headers"),
         )
     )
 
@@ -195,7 +216,7 @@ def _gathered_by_folder(routed: DataFrame) -> DataFrame:
     if routed.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
         return routed.hint("rebalance", "folder")
     # Streams with state run without adaptive execution, which would ignore the hint.
-    return routed.repartition("folder", position_block(routed, "msg_id"))
+    return routed.repartition("folder", F.expr(f"msg_id div {sizing.size(routed, 'blockRows')}"))
 
 
 def _with_all_fields(messages: DataFrame) -> DataFrame:
@@ -210,6 +231,8 @@ def _with_all_fields(messages: DataFrame) -> DataFrame:
 
 def _safe_name(topic: str) -> str:
     """A name that folders and brokers accept. The digest keeps apart topics that then look alike."""
+    if re.fullmatch(_PLAIN_NAME, topic):
+        return topic
     readable = re.sub(_UNSAFE_IN_NAME, "-", topic[:_READABLE_LENGTH])
     return f"{readable}-{hashlib.sha256(topic.encode()).hexdigest()[:_DIGEST_LENGTH]}"
 
@@ -217,7 +240,8 @@ def _safe_name(topic: str) -> str:
 def _safe_names(topic: Column) -> Column:
     """:func:`_safe_name` for names that come from the data."""
     readable = F.regexp_replace(topic.substr(1, _READABLE_LENGTH), _UNSAFE_IN_NAME, "-")
-    return F.concat_ws("-", readable, F.sha2(topic, 256).substr(1, _DIGEST_LENGTH))
+    digested = F.concat_ws("-", readable, F.sha2(topic, 256).substr(1, _DIGEST_LENGTH))
+    return F.when(topic.rlike(rf"^{_PLAIN_NAME}\z"), topic).otherwise(digested)
 
 
 def _checked(start: Start) -> Start:

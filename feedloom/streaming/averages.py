@@ -11,6 +11,7 @@ from feedloom.operators.averages import FIVE_SECONDS, Windows
 from feedloom.operators.frames import parse_first_ticker
 from feedloom.operators.messages import route_results, to_messages
 from feedloom.operators.ticks import with_stream_clock
+from feedloom.session import session_like
 from feedloom.sources.topics import open_topic
 from feedloom.streaming.run import Batch, Run, cached
 from feedloom.streaming.series import Handover
@@ -38,10 +39,10 @@ def publish_moving_average(
     state = _open_windows(spark, run)
     grace = disorder // timedelta(milliseconds=1)
 
-    def on_batch(ticks: DataFrame, batch: Batch) -> None:
-        earlier = state.take(batch)
+    def on_batch(frames: DataFrame, batch: Batch) -> None:
+        earlier = state.take(batch, averages.WINDOW_SUMS)
         closed_before = F.lit(_closed_until(earlier)).cast("bigint")
-        with cached(ticks):
+        with cached(_ticks(frames)) as ticks:
             closed = F.greatest(closed_before, F.unix_millis("clock") - grace)
             shares = averages.window_shares(with_stream_clock(ticks), windows, closed)
             if earlier is not None:
@@ -52,7 +53,7 @@ def publish_moving_average(
                 _publish(averages.means(sums.where(is_closed), windows), windows, output, batch.name)
                 state.leave(batch.name, sums.where(~is_closed).union(_clock_row(spark, closed_now)))
 
-    job = run.each_batch(_ticks(spark, source, run), on_batch)
+    job = run.in_order(spark, source, on_batch)
     if input_ends:
         job.awaitTermination()
         flush_moving_average(spark, output, run, windows)
@@ -67,7 +68,7 @@ def flush_moving_average(
     version = state.newest()
     if version is None:
         return
-    still_open = state.read(version).where("ticks > 0")
+    still_open = state.read(version, averages.WINDOW_SUMS).where("ticks > 0")
     last_end = still_open.agg(F.max("window_end")).first()[0]
     if last_end is not None:
         _publish(averages.means(still_open, windows), windows, output, f"{version}-flushed")
@@ -81,18 +82,18 @@ def publish_watermarked_average(
     run: Run,
     windows: Windows = FIVE_SECONDS,
     disorder: timedelta = DISORDER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Publish moving averages by Spark's watermark: less work per batch, but not repeatable."""
-    means = averages.watermarked_moving_average(_ticks(spark, source, run), windows, disorder)
-    # A stream commits every state partition in every batch, and takes their number from the session
-    # as it starts. One per core is enough.
-    setting = "spark.sql.shuffle.partitions"
-    partitions = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(partitions), spark.sparkContext.defaultParallelism))
-    try:
-        return run.each_batch(means, lambda rows, batch: _publish(rows, windows, output, batch.name))
-    finally:
-        spark.conf.set(setting, partitions)
+    """Publish moving averages by Spark's watermark: less work per batch, but not repeatable.
+
+    The watermark moves between batches, so only a tick that comes in a later batch can be too late,
+    and waiting files are taken together so that a backlog loses none. The last windows stay open until
+    later ticks arrive. A new checkpoint fixes ``state_partitions``, by default the shuffle partitions.
+    """
+    if state_partitions:
+        spark = session_like(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
+    means = averages.watermarked_moving_average(_ticks(run.topic(spark, source, bounded=False)), windows, disorder)
+    return run.each_batch(means, lambda rows, batch: _publish(rows, windows, output, batch.name))
 
 
 def average_fields(windows: Windows = FIVE_SECONDS) -> dict[str, str]:
@@ -100,9 +101,8 @@ def average_fields(windows: Windows = FIVE_SECONDS) -> dict[str, str]:
     return {"product_id": "string", "window_end": "bigint", windows.label: "double"}
 
 
-def _ticks(spark: SparkSession, source: str, run: Run) -> DataFrame:
-    parsed = parse_first_ticker(run.topic(spark, source, in_order=True), time_from="frame")
-    return parsed.select("seq", "product_id", "ts", "price")
+def _ticks(frames: DataFrame) -> DataFrame:
+    return parse_first_ticker(frames, time_from="frame").select("seq", "product_id", "ts", "price")
 
 
 def _publish(means: DataFrame, windows: Windows, output: str, name: str) -> None:
@@ -112,7 +112,7 @@ def _publish(means: DataFrame, windows: Windows, output: str, name: str) -> None
 
 def _open_windows(spark: SparkSession, run: Run) -> Handover:
     """The sums of the open windows, and one row without ticks for the time closed so far."""
-    return Handover(spark, run, "open_windows", averages.WINDOW_SUMS)
+    return Handover(spark, run, "open_windows")
 
 
 def _clock_row(spark: SparkSession, closed_until: int | None) -> DataFrame:

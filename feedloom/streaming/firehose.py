@@ -1,5 +1,7 @@
 """Jobs that follow the change feed of a social network."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.operators import firehose, stores
 from feedloom.schemas import FIREHOSE_MESSAGE
 from feedloom.sources.locations import Location
-from feedloom.streaming.run import Batch, Run, append_files, cached
+from feedloom.streaming.run import Batch, Run, cached
 
 NEW_POST = (
     "seq bigint, op_pos int, uri string, cid string, author string, text string, langs array<string>"
@@ -19,8 +21,8 @@ def collect_new_posts(
 ) -> StreamingQuery:
     """Write every newly created post after the cursor once, and save the cursor to resume from.
 
-    Copies are recognised in the output itself rather than in state that would grow for ever. Only
-    files that reach up to a batch's own positions are read for that.
+    Copies are recognised in the output itself rather than in state that would grow for ever. Each
+    batch's folder is named after its range of positions, and only overlapping ones are opened for that.
     """
     messages = run.table(spark, feed, FIREHOSE_MESSAGE)
     if start_cursor is not None:
@@ -30,17 +32,27 @@ def collect_new_posts(
 
     def on_batch(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
+            low, high = rows.agg(F.min("seq"), F.max("seq")).fillna(0).first()
             created = firehose.without_copies(firehose.created_posts(rows))
-            if written.exists():
-                overlap = F.col("seq") >= F.lit(rows.agg(F.min("seq")).first()[0])
-                seen = written.read(NEW_POST).where(overlap)
+            if earlier := folders_reaching_into(written, low, high):
+                seen = spark.read.schema(NEW_POST).parquet(*earlier).where(F.col("seq").between(low, high))
                 created = created.join(seen, ["seq", "op_pos"], "left_anti")
-            append_files(created, output, batch)
+            written.publish(f"seq_{low}_{high}_{batch.name}", created.write.parquet)
             cursor.merge(firehose.cursor(rows))
 
     return run.each_batch(messages, on_batch)
 
 
+def folders_reaching_into(output: Location, low: int, high: int) -> list[str]:
+    """The folders of :func:`collect_new_posts` that may hold positions from ``low`` to ``high``."""
+
+    def reaches(name: str) -> bool:
+        own = re.match(r"seq_(-?\d+)_(-?\d+)_", name)
+        return own is None or int(own[1]) <= high and int(own[2]) >= low
+
+    return [f"{output.path}/{name}" for name in output.names() if reaches(name)]
+
+
 def saved_cursor(spark: SparkSession, run: Run) -> int:
     """The position after which the feed is to be subscribed to again; 0 at first."""
     saved = stores.cursor_table(spark, _cursor_path(run)).read().first()

@@ -12,7 +12,7 @@ from feedloom.operators.messages import to_messages
 from feedloom.operators.ticks import hopping_windows, of_product
 from feedloom.sources.topics import open_topic
 from feedloom.streaming.run import Batch, Run, cached
-from feedloom.streaming.series import Handover, follow_series
+from feedloom.streaming.series import Handover, SeriesHistory
 
 PREDICTION_FIELDS = {
     "product_id": "string",
@@ -46,13 +46,14 @@ def serve_predictions(
 ) -> StreamingQuery:
     """Load the saved models and publish a prediction of the next move on every tick."""
     models = DirectionModels.load(spark, model_path)
-    output = open_topic(spark, topic)
+    history, output = SeriesHistory(spark, run, LAGS), open_topic(spark, topic)
 
-    def on_batch(series: DataFrame, batch: Batch) -> None:
-        predictions = models.predict(series).withColumn("line", prediction_line())
-        output.append(to_messages(predictions, PREDICTION_FIELDS), batch.name)
+    def on_batch(frames: DataFrame, batch: Batch) -> None:
+        with history.before(_updates(frames, product), batch) as series:
+            predictions = models.predict(series).withColumn("line", prediction_line())
+            output.append(to_messages(predictions, PREDICTION_FIELDS), batch.name)
 
-    return follow_series(_updates(spark, source, run, product), run, LAGS, on_batch)
+    return run.in_order(spark, source, on_batch)
 
 
 def retrain_on_batches(
@@ -69,14 +70,16 @@ def retrain_on_batches(
     Every batch is logged in the topic batch-outcomes of the output. A trained one also has its
     scores per label in batch-reports, and a failed one its cause in batch-errors.
     """
-    topics = open_topic(spark, output)
+    history, topics = SeriesHistory(spark, run, size - 1, numbered=True), open_topic(spark, output)
 
     def routed(rows: DataFrame, members: list[str], topic: str) -> DataFrame:
-        return to_messages(rows, members).select("msg_id", "payload", F.lit(topic).alias("topic"))
+        return to_messages(rows, members).select("msg_id", "key", "payload", F.lit(topic).alias("topic"))
 
-    def on_batch(series: DataFrame, batch: Batch) -> None:
-        full_batches = hopping_windows(series, size, size)
-        with cached(logistic.evaluate_batches(full_batches, max_samples)) as outcomes:
+    def on_batch(frames: DataFrame, batch: Batch) -> None:
+        with (
+            history.before(_updates(frames, product), batch) as series,
+            cached(logistic.evaluate_batches(hopping_windows(series, size, size), max_samples)) as outcomes,
+        ):
             reports, failed = logistic.batch_reports(outcomes), outcomes.where("status = 'error'")
             messages = (
                 routed(outcomes, list(OUTCOME_FIELDS), OUTCOMES_TOPIC)
@@ -85,8 +88,7 @@ def retrain_on_batches(
             )
             topics.fan_out(messages, batch.name)
 
-    updates = _updates(spark, source, run, product)
-    return follow_series(updates, run, size - 1, on_batch, numbered=True)
+    return run.in_order(spark, source, on_batch)
 
 
 def learn_perceptron(
@@ -100,22 +102,22 @@ def learn_perceptron(
 ) -> StreamingQuery:
     """Publish each tick's class as a per-product perceptron predicted it, and let that learn."""
     output = open_topic(spark, topic)
-    weights = Handover(spark, run, "weights", perceptron.WEIGHTS)
-
-    def on_batch(series: DataFrame, batch: Batch) -> None:
-        samples = current_move_samples(series, threshold)
-        with cached(perceptron.learn(samples, rate, start=weights.take(batch))) as learned:
+    history, weights = SeriesHistory(spark, run, LAGS), Handover(spark, run, "weights")
+
+    def on_batch(frames: DataFrame, batch: Batch) -> None:
+        start = weights.take(batch, perceptron.WEIGHTS)
+        with (
+            history.before(_updates(frames, product, timed=True), batch) as series,
+            cached(perceptron.learn(current_move_samples(series, threshold), rate, start=start)) as learned,
+        ):
             predictions = learned.where("prediction IS NOT NULL").withColumnRenamed("label", "actual")
             output.append(to_messages(predictions, PERCEPTRON_FIELDS), batch.name)
             weights.leave(batch.name, perceptron.final_weights(learned))
 
-    return follow_series(_updates(spark, source, run, product, timed=True), run, LAGS, on_batch)
+    return run.in_order(spark, source, on_batch)
 
 
-def _updates(
-    spark: SparkSession, source: str, run: Run, product: str | None, timed: bool = False
-) -> DataFrame:
-    messages = run.topic(spark, source, in_order=True)
-    parsed = parse_first_ticker(messages, require_update=True, time_from="frame" if timed else None)
+def _updates(frames: DataFrame, product: str | None, timed: bool = False) -> DataFrame:
+    parsed = parse_first_ticker(frames, require_update=True, time_from="frame" if timed else None)
     ticks = parsed.select("seq", "product_id", "price", *(["ts"] if timed else []))
     return of_product(ticks, product)

@@ -12,8 +12,9 @@ from feedloom.operators.frames import parse_any_ticker, parse_first_ticker
 from feedloom.operators.messages import to_messages
 from feedloom.schemas import TICK
 from feedloom.sources.topics import open_topic
+from feedloom.streaming.pieces import LANDED
 from feedloom.streaming.run import Batch, Run, append_files
-from feedloom.streaming.series import follow_series
+from feedloom.streaming.series import SeriesHistory
 
 RSI_FIELDS = {"product_id": "string", "price": "double", "rsi14": "double"}
 SIGNALS_TOPIC = "trading-signals"
@@ -25,6 +26,13 @@ SIGNAL_FIELDS = {
     "confidence": "double",
     "metadata": "struct<upper_band double, sma double, lower_band double, momentum double>",
 }
+ANOMALY_FIELDS = {
+    "product_id": "string",
+    "price": "double",
+    "median_price": "double",
+    "deviation": "double",
+    "score": "double",
+}
 COUNT_WINDOW = "product_id string, seq bigint, prices array<double>"
 
 
@@ -42,14 +50,32 @@ def publish_rsi(
     period: int = indicators.RSI_PERIOD,
 ) -> StreamingQuery:
     """Publish the relative strength index on every tick, of all products or of one."""
-    parsed = parse_first_ticker(run.topic(spark, source, in_order=True))
-    followed = ticks.of_product(parsed, product).select("seq", "product_id", "price")
-    output = open_topic(spark, topic)
+    history, output = SeriesHistory(spark, run, period), open_topic(spark, topic)
+
+    def on_batch(frames: DataFrame, batch: Batch) -> None:
+        followed = ticks.of_product(parse_first_ticker(frames), product).select("seq", "product_id", "price")
+        with history.before(followed, batch) as series:
+            output.append(rsi_messages(series, period), batch.name)
+
+    return run.in_order(spark, source, on_batch)
 
-    def on_batch(series: DataFrame, batch: Batch) -> None:
-        output.append(rsi_messages(series, period), batch.name)
 
-    return follow_series(followed, run, period, on_batch)
+def publish_anomalies(
+    spark: SparkSession,
+    source: str,
+    topic: str,
+    run: Run,
+    window: int = indicators.ANOMALY_WINDOW,
+    threshold: float = indicators.ANOMALY_THRESHOLD,
+) -> StreamingQuery:
+    """Publish an alert for every tick whose price lies far from its product's recent prices."""
+    history, output = SeriesHistory(spark, run, window), open_topic(spark, topic)
+
+    def on_batch(frames: DataFrame, batch: Batch) -> None:
+        with history.before(parse_first_ticker(frames).select("seq", "product_id", "price"), batch) as series:
+            output.append(to_messages(indicators.anomalies(series, window, threshold), ANOMALY_FIELDS), batch.name)
+
+    return run.in_order(spark, source, on_batch)
 
 
 def publish_signals(
@@ -63,20 +89,24 @@ def publish_signals(
     """Publish call and put signals to the topic trading-signals of an output folder or broker."""
     rule = indicators.SignalRule(length, deviations)
     topic = open_topic(spark, open_topic(spark, output).address_of(SIGNALS_TOPIC))
-    parsed = parse_first_ticker(
-        run.topic(spark, source, in_order=True), require_channel=True, time_from="frame_or_arrival"
-    )
+    history = SeriesHistory(spark, run, rule.depth)
+
+    def on_batch(frames: DataFrame, batch: Batch) -> None:
+        with history.before(_charted_ticks(frames), batch) as series:
+            signals = indicators.trading_signals(series, rule).withColumns(
+                {
+                    "timestamp": iso_text(F.col("ts")),
+                    "metadata": F.struct("upper_band", "sma", "lower_band", "momentum"),
+                }
+            )
+            topic.append(to_messages(signals, SIGNAL_FIELDS), batch.name)
 
-    def on_batch(series: DataFrame, batch: Batch) -> None:
-        signals = indicators.trading_signals(series, rule).withColumns(
-            {
-                "timestamp": iso_text(F.col("ts")),
-                "metadata": F.struct("upper_band", "sma", "lower_band", "momentum"),
-            }
-        )
-        topic.append(to_messages(signals, SIGNAL_FIELDS), batch.name)
+    return run.in_order(spark, source, on_batch)
 
-    return follow_series(parsed.select("seq", "product_id", "ts", "price"), run, rule.depth, on_batch)
+
+def _charted_ticks(frames: DataFrame) -> DataFrame:
+    parsed = parse_first_ticker(frames, require_channel=True, time_from="frame_or_arrival")
+    return parsed.select("seq", "product_id", "ts", "price")
 
 
 def emit_count_windows(
@@ -85,23 +115,21 @@ def emit_count_windows(
     """Write a tick table's full windows of size prices per product, one every slide ticks."""
     if size < 2:
         raise ValueError("a window must hold at least two ticks")
-    series = ticks.priced(run.table(spark, source, TICK, in_order=True)).drop("ts")
     hopping = slide != 1
+    history = SeriesHistory(spark, run, size - 1, numbered=hopping)
 
     def on_batch(rows: DataFrame, batch: Batch) -> None:
-        if hopping:
-            windows = ticks.hopping_windows(rows, size, slide)
-        else:
-            windows = ticks.sliding_windows(rows, size)
-        append_files(windows.select("product_id", "seq", "prices"), output, batch)
+        with history.before(ticks.priced(rows).drop("ts"), batch) as series:
+            windows = ticks.hopping_windows(series, size, slide) if hopping else ticks.sliding_windows(series, size)
+            append_files(windows.select("product_id", "seq", "prices"), output, batch)
 
-    return follow_series(series, run, size - 1, on_batch, numbered=hopping)
+    return run.table_in_order(spark, source, TICK, "seq", on_batch)
 
 
 def keep_latest_quotes(spark: SparkSession, source: str, table: str, run: Run) -> StreamingQuery:
     """Keep a table of each product's latest quote current."""
     quotes = stores.quote_table(spark, table)
-    return run.each_batch(board.quotes(run.topic(spark, source)), lambda rows, _: quotes.merge(rows))
+    return run.in_any_order(spark, source, lambda frames, _: quotes.merge(board.quotes(frames)))
 
 
 def keep_candles(
@@ -109,20 +137,27 @@ def keep_candles(
 ) -> StreamingQuery:
     """Keep a table of candles current, the open bar included. A late tick revises its bar."""
     bars = stores.candle_table(spark, table)
-    parsed = parse_first_ticker(
-        run.topic(spark, source), require_channel=True, time_from="frame_or_arrival"
-    ).select("seq", "product_id", "ts", "price")
-    return run.each_batch(parsed, lambda rows, _: bars.merge(candles.partial_candles(rows, bar)))
+
+    def on_batch(frames: DataFrame, _: Batch) -> None:
+        bars.merge(candles.partial_candles(_charted_ticks(frames), bar))
+
+    return run.in_any_order(spark, source, on_batch)
 
 
 def keep_price_history(
     spark: SparkSession, source: str, table: str, run: Run, length: int = stores.HISTORY_LENGTH
 ) -> StreamingQuery:
-    """Keep each product's most recent prices, from live frames and replayed flat tickers alike."""
+    """Keep each product's most recent prices, from live frames and replayed flat tickers alike.
+
+    What was appended to the topic later is more recent, whatever its position or time.
+    """
     history = stores.price_history(spark, table, length)
-    parsed = parse_any_ticker(run.topic(spark, source))
-    prices = parsed.select("product_id", "seq", "received_at", "price")
-    return run.each_batch(prices, lambda rows, _: history.merge(rows))
+
+    def on_batch(messages: DataFrame, _: Batch) -> None:
+        parsed = parse_any_ticker(messages).fillna({"segment": LANDED})
+        history.merge(parsed.select("product_id", "segment", "seq", "origin", "received_at", "price"))
+
+    return run.in_order(spark, source, on_batch)
 
 
 def build_candle_history(

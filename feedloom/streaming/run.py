@@ -1,19 +1,25 @@
-"""How a stream job is started, and how it names its micro-batches."""
+"""How a stream job is started, and how its input is cut into batches."""
 
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedloom.plans.sizing import spread
+from feedloom.schemas import MESSAGE_FIELDS, ddl
 from feedloom.sources.locations import Entries, Location
-from feedloom.sources.topics import Start, open_topic
+from feedloom.sources.topics import KafkaTopic, Start, open_topic
+from feedloom.streaming import pieces
 
 _BATCH_BYTES_PER_CORE = 512 << 20
+_BATCH_ROWS_PER_CORE = 2_000_000
+_FILE_BOUNDS = ("maxfilespertrigger", "maxbytespertrigger")
 
 _log = logging.getLogger(__name__)
 
@@ -27,6 +33,9 @@ class Batch:
     name: str
 
 
+Handler = Callable[[DataFrame, Batch], object]
+
+
 @dataclass(frozen=True)
 class Run:
     """The settings that all stream jobs share."""
@@ -39,33 +48,91 @@ class Run:
     start: Start = "earliest"
     # Options for Spark's source, such as maxOffsetsPerTrigger, in place of the default batch size.
     source_options: Mapping[str, str] = field(default_factory=dict)
+    # The most rows in a batch that is read in order or from a broker; by default two million per core.
+    batch_rows: int | None = None
+
+    def topic(self, spark: SparkSession, address: str, bounded: bool = True) -> DataFrame:
+        """A topic's messages as a stream. Unless ``bounded``, all waiting files come as one batch."""
+        topic, options = open_topic(spark, address), self.source_options
+        if isinstance(topic, KafkaTopic):
+            options = {"maxOffsetsPerTrigger": str(self._most_rows(spark)), **options}
+        elif bounded:
+            options = self._bounded_file_options(spark)
+        return topic.follow(self.start, self.checkpoint, options)
+
+    def table(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
+        """The Parquet files that land at ``path`` as a stream, in batches of bounded size."""
+        return self._landing(spark, path).follow(schema, self._bounded_file_options(spark))
+
+    def in_any_order(self, spark: SparkSession, address: str, handle: Handler) -> StreamingQuery:
+        """Start handing a topic's messages to ``handle`` in bounded batches of whole files."""
+        return self.each_batch(self.topic(spark, address), lambda rows, batch: handle(spread(rows, "msg_id"), batch))
+
+    def in_order(self, spark: SparkSession, addresses: str | Sequence[str], handle: Handler) -> StreamingQuery:
+        """Start handing the messages of one or more topics to ``handle`` in log order.
+
+        Batches are bounded, each follows the one before in the log, and within one ``msg_id`` gives
+        the order: an append whose positions start anew opens a new batch. Files that another tool
+        lands behind a position already handled stop the job with an ``OutOfOrderError``.
+        """
+        addresses = [addresses] if isinstance(addresses, str) else addresses
+        topics = [open_topic(spark, address) for address in addresses]
+        if isinstance(topics[0], KafkaTopic):
+            return self.each_batch(reduce(DataFrame.union, (self.topic(spark, own) for own in addresses)), handle)
+        streams = (
+            topic.from_start(self._positions(topic.folder.require("topic"), "msg_id"), self.start, self.checkpoint)
+            for topic in topics
+        )
+        announced = reduce(DataFrame.union, (pieces.announcements(stream, "msg_id") for stream in streams))
+        return self._each_piece(announced, topics[0].folder.path, ddl(MESSAGE_FIELDS), "msg_id", handle)
 
-    def topic(self, spark: SparkSession, address: str, in_order: bool = False) -> DataFrame:
-        """A topic's messages as a stream; see :meth:`table` for ``in_order``."""
-        options = self._options(spark, in_order)
-        return open_topic(spark, address).follow(self.start, self.checkpoint, options)
+    def table_in_order(
+        self, spark: SparkSession, path: str, schema: str, position: str, handle: Handler
+    ) -> StreamingQuery:
+        """:meth:`in_order` for the Parquet files that land at ``path``, by their column ``position``."""
+        announced = pieces.announcements(self._positions(self._landing(spark, path), position), position)
+        return self._each_piece(announced, path, schema, position, handle)
+
+    def _each_piece(
+        self, announced: DataFrame, path: str, schema: str, position: str, handle: Handler
+    ) -> StreamingQuery:
+        progress, job = pieces.Progress(announced.sparkSession, self.checkpoint), self._job(announced.sparkSession)
 
-    def table(self, spark: SparkSession, path: str, schema: str, in_order: bool = False) -> DataFrame:
-        """The Parquet files that land at ``path`` as a stream.
+        def on_backlog(rows: DataFrame, backlog: Batch) -> None:
+            source = Location(rows.sparkSession, path)
+            plan = progress.plan(backlog.number, rows, self._most_rows(rows.sparkSession))
+            for number, piece in progress.unfinished(plan):
+                handle(plan.read(piece, source, schema, position), Batch(number, f"{job}-{number:010d}"))
+                _log.info("%s: read up to position %d", self.checkpoint, piece.high)
 
-        A backlog comes in micro-batches of bounded size, so that progress is saved along the way. A job
-        that needs its rows ``in_order`` gets all waiting files at once instead and orders them by
-        position itself, because files that were written in parallel have no order among them.
-        """
+        return self.each_batch(announced, on_backlog)
+
+    def _landing(self, spark: SparkSession, path: str) -> Location:
         if self.start != "earliest":
             raise ValueError("only a topic can be followed from its latest position")
-        return Location(spark, path).require("source").follow(schema, self._options(spark, in_order))
+        return Location(spark, path).require("source")
+
+    def _positions(self, source: Location, position: str) -> DataFrame:
+        options = {key: value for key, value in self.source_options.items() if key.lower() not in _FILE_BOUNDS}
+        if len(options) < len(self.source_options):
+            _log.warning("%s: cutting between files would break the order; batch_rows applies", self.checkpoint)
+        return source.follow(f"segment bigint, `{position}` bigint", options)
 
-    def _options(self, spark: SparkSession, in_order: bool) -> Mapping[str, str]:
-        if self.source_options or in_order:
+    def _bounded_file_options(self, spark: SparkSession) -> Mapping[str, str]:
+        if any(key.lower() in _FILE_BOUNDS for key in self.source_options):
             return self.source_options
-        return {"maxBytesPerTrigger": str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
+        most_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        return {"maxBytesPerTrigger": str(most_bytes), **self.source_options}
 
-    def each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, Batch], object]
-    ) -> StreamingQuery:
+    def _most_rows(self, spark: SparkSession) -> int:
+        return self.batch_rows or default_batch_rows(spark)
+
+    def _job(self, spark: SparkSession) -> str:
+        return Entries(spark, self.checkpoint).remember("job", lambda: uuid.uuid4().hex)
+
+    def each_batch(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
         """Start the stream. A batch can reach ``handle`` again after a failure."""
-        job = Entries(stream.sparkSession, self.checkpoint).remember("job", lambda: uuid.uuid4().hex)
+        job = self._job(stream.sparkSession)
 
         def on_batch(rows: DataFrame, number: int) -> None:
             began = time.monotonic()
@@ -92,6 +159,10 @@ class Run:
         )
 
 
+def default_batch_rows(spark: SparkSession) -> int:
+    return _BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def append_files(
     rows: DataFrame, path: str, batch: Batch, file_format: str = "parquet", **options: str
 ) -> None:

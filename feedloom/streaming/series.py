@@ -3,16 +3,16 @@
 Spark's keyed state functions hand all of a product's new ticks, unsorted, to one Python task, which
 caps a busy product at one core and one task's memory. Here a micro-batch instead leaves a small
 table of each product's last ticks to the next one, which puts them in front of its own and applies
-the ordinary batch operator. So a backlog of any size is worked off in parallel, inside the JVM, and
+the ordinary batch operator. So every batch is worked off in parallel, inside the JVM, and
 stream and batch cannot disagree.
 """
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedloom.operators.ticks import last_ticks, number_ticks
 from feedloom.sources.locations import Entries
@@ -27,26 +27,25 @@ class Handover:
     Every batch has a version of its own, so one that is replayed starts from the same rows again.
     """
 
-    def __init__(self, spark: SparkSession, run: Run, name: str, schema: str):
+    def __init__(self, spark: SparkSession, run: Run, name: str):
         self._versions = Entries(spark, f"{run.checkpoint}/{name}")
-        self._schema = schema
 
     def newest(self, before: Batch | None = None) -> str | None:
         """The name of the last version, or of the last that was left before a batch."""
         names = self._versions.folder.names()
         return max((n for n in names if before is None or n < before.name), default=None)
 
-    def read(self, version: str) -> DataFrame:
-        return (self._versions.folder / version).read(self._schema)
+    def read(self, version: str, schema: str | StructType) -> DataFrame:
+        return (self._versions.folder / version).read(schema)
 
-    def take(self, batch: Batch) -> DataFrame | None:
+    def take(self, batch: Batch, schema: str | StructType) -> DataFrame | None:
         """What the batch before this one left; None for the first."""
         if batch.number == 0:
             return None
         version = self.newest(before=batch)
         if version is None:
             raise FileNotFoundError(f"state not found: {self._versions.folder.path}")
-        return self.read(version)
+        return self.read(version, schema)
 
     def leave(self, version: str, rows: DataFrame) -> None:
         """Save the rows under a batch's name, or under a name that extends it."""
@@ -54,38 +53,35 @@ class Handover:
         self._versions.keep_only(set(self._versions.folder.names()[-3:]))
 
 
-def follow_series(
-    ticks: DataFrame,
-    run: Run,
-    depth: int,
-    handle: Callable[[DataFrame, Batch], object],
-    numbered: bool = False,
-) -> StreamingQuery:
-    """Give ``handle`` each micro-batch's ticks, preceded by the last ``depth`` of every product.
+class SeriesHistory:
+    """The last ``depth`` ticks of every product, for a job that gets its batches in log order.
 
-    An operator that needs ``depth`` predecessors thus gives rows for the new ticks only. With
-    ``numbered`` the ticks have a ``tick_no`` that counts on from batch to batch. Within a batch
-    ticks are ordered by ``seq``, so they should all come from one log.
+    With ``numbered`` the ticks have a ``tick_no`` that counts on from batch to batch.
     """
-    if numbered:
-        ticks = ticks.withColumn("step", F.lit(1).cast("bigint"))
-    schema = ", ".join(f"{name} {kind}" for name, kind in ticks.dtypes)
-    history = Handover(ticks.sparkSession, run, "history", schema)
 
-    def on_batch(new: DataFrame, batch: Batch) -> None:
-        earlier = history.take(batch)
+    def __init__(self, spark: SparkSession, run: Run, depth: int, numbered: bool = False):
+        self._tails = Handover(spark, run, "history")
+        self._depth, self._numbered = depth, numbered
+
+    @contextmanager
+    def before(self, new: DataFrame, batch: Batch) -> Iterator[DataFrame]:
+        """A batch's ticks preceded by the history, which is brought up to date afterwards.
+
+        An operator that needs ``depth`` predecessors thus gives rows for the new ticks only.
+        """
+        if self._numbered:
+            new = new.withColumn("step", F.lit(1).cast("bigint"))
+        earlier = self._tails.take(batch, new.schema)
         with ExitStack() as kept:
             series = kept.enter_context(cached(new if earlier is None else new.union(earlier)))
-            if numbered:
+            if self._numbered:
                 series = kept.enter_context(cached(number_ticks(series, step=F.col("step"))))
-            handle(series, batch)
-            history.leave(batch.name, _tail(series, depth, numbered).select(ticks.columns))
-
-    return run.each_batch(ticks, on_batch)
+            yield series
+            self._tails.leave(batch.name, _tail(series, self._depth, self._numbered).select(new.columns))
 
 
 def _tail(series: DataFrame, depth: int, numbered: bool) -> DataFrame:
-    # A broker may deliver a position twice, and more than ``depth`` rows would be reported again.
+    # Partitions of a broker may repeat a position, and more than ``depth`` rows would be reported again.
     tail = last_ticks(series, depth).dropDuplicates(["product_id", "seq"])
     if numbered:
         # The oldest tick kept also counts for all those before it.

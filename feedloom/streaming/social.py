@@ -13,15 +13,14 @@ from feedloom.functions.json_text import WRITE_OPTIONS
 from feedloom.functions.times import EpochUnit
 from feedloom.operators import posts, rankings, stores
 from feedloom.operators.messages import json_table, to_messages
+from feedloom.plans.sizing import spread
 from feedloom.schemas import ACCOUNT_FIELDS, FLAT_POST_FIELDS, POST_LOG, STATUS
 from feedloom.sources.keyed_table import KeyedTable
-from feedloom.sources.locations import Location
 from feedloom.sources.topics import open_topic
 from feedloom.streaming.run import Batch, Run, append_files, cached
 
 # Validated posts come as a typed table, or as the JSON topic that ingest_timelines writes.
 PostFormat = Literal["table", "json"]
-OTHER_SERVERS = "*"
 
 
 def ingest_timelines(
@@ -29,23 +28,24 @@ def ingest_timelines(
 ) -> StreamingQuery:
     """Merge the polls of several servers into one topic of valid posts with epoch-second times.
 
-    ``sources`` maps each server's name to the folder its polls land in. Servers may share a folder, so
-    only the rows with that ``server_name`` are taken; the name ``*`` stands for all servers not listed.
-    Invalid statuses go to the ``rejects`` folder with their reason.
+    ``sources`` maps each server's name to the folder its polls land in. Servers may share a folder,
+    which is read once. Every row is either sent or set aside in ``rejects`` with its reason. It keeps
+    its own ``server_name``; a row without one takes the name of its folder's only server.
     """
-    server = F.col("server_name")
-    named = [name for name in sources if name != OTHER_SERVERS]
-    timelines = (
-        run.table(spark, path, STATUS).where(server == name if name in named else ~server.isin(named))
-        for name, path in sources.items()
-    )
+
+    def timeline(path: str) -> DataFrame:
+        servers = [name for name, own in sources.items() if own.rstrip("/") == path]
+        polls = run.table(spark, path, STATUS)
+        return polls.fillna({"server_name": servers[0]}) if len(servers) == 1 else polls
+
     output = open_topic(spark, topic)
 
-    def on_batch(checked: DataFrame, batch: Batch) -> None:
-        with cached(checked):
+    def on_batch(statuses: DataFrame, batch: Batch) -> None:
+        with cached(posts.check_posts(spread(statuses, "fetch_id"))) as checked:
             output.append(posts.post_messages(_sift(checked, rejects, batch)), batch.name)
 
-    return run.each_batch(posts.check_posts(reduce(DataFrame.unionByName, timelines)), on_batch)
+    folders = sorted({path.rstrip("/") for path in sources.values()})
+    return run.each_batch(reduce(DataFrame.unionByName, map(timeline, folders)), on_batch)
 
 
 def store_timelines(
@@ -58,17 +58,13 @@ def store_timelines(
     stored_posts = stores.post_store(spark, post_store)
     stored_accounts = stores.account_store(spark, account_store)
 
-    def on_batch(checked: DataFrame, batch: Batch) -> None:
-        with cached(checked):
+    def on_batch(statuses: DataFrame, batch: Batch) -> None:
+        with cached(posts.check_posts(spread(statuses, "fetch_id"))) as checked:
             valid = posts.valid_posts(_sift(checked, rejects, batch))
             stored_accounts.merge(posts.accounts_of(valid))
             stored_posts.merge(posts.flatten_posts(valid))
 
-    return run.each_batch(posts.check_posts(_follow_statuses(spark, source, run)), on_batch)
-
-
-def _follow_statuses(spark: SparkSession, path: str, run: Run) -> DataFrame:
-    return Location(spark, path).spread(run.table(spark, path, STATUS), "fetch_id")
+    return run.each_batch(run.table(spark, source, STATUS), on_batch)
 
 
 def _sift(checked: DataFrame, rejects: str, batch: Batch) -> DataFrame:

@@ -1,46 +1,87 @@
 """Jobs that carry messages from topic to topic. Those that feed series jobs keep the log's order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators import messages
-from feedloom.schemas import RAW_MESSAGE
+from feedloom.schemas import MESSAGE_FIELDS, RAW_MESSAGE, ddl
 from feedloom.sources.topics import open_topic
-from feedloom.streaming.run import Batch, Run, cached, print_lines
+from feedloom.streaming.run import Batch, Run, append_files, cached, print_lines
+from feedloom.streaming.series import Handover
+
+DELIVERED_MESSAGE = ddl({**MESSAGE_FIELDS, "topic_offset": "bigint", "piece_no": "bigint"})
 
 
-def relay_frames(spark: SparkSession, landing: str, topic: str, run: Run) -> StreamingQuery:
+def relay_frames(
+    spark: SparkSession, landing: str, topic: str, run: Run, origin: str | None = None
+) -> StreamingQuery:
     """Forward the raw frames that land in a folder to a topic, unparsed and without a key."""
-    frames = run.table(spark, landing, RAW_MESSAGE, in_order=True)
-    return run.to_topic(frames.where("payload IS NOT NULL"), topic)
+    output = open_topic(spark, topic)
+
+    def on_batch(frames: DataFrame, batch: Batch) -> None:
+        output.append(frames.where("payload IS NOT NULL").withColumn("origin", F.lit(origin)), batch.name)
+
+    return run.table_in_order(spark, landing, RAW_MESSAGE, "msg_id", on_batch)
 
 
 def tail_topic(
-    spark: SparkSession, topic: str, run: Run, copy_to: str | None = None, show: bool = True
+    spark: SparkSession, topic: str, run: Run, copy_to: str | None = None, show: bool = False
 ) -> StreamingQuery:
-    """Follow a topic from the run's start position, printing or copying every message."""
+    """Follow a topic from the run's start position, copying every message or, with show, printing it."""
+    if not (copy_to or show):
+        raise ValueError("name a topic to copy to, or ask to show the messages")
 
     def on_batch(rows: DataFrame, batch: Batch) -> None:
         if copy_to:
             open_topic(spark, copy_to).append(rows, batch.name)
         if show:
-            print_lines(rows.orderBy("segment", "msg_id").select("payload"))
+            print_lines(rows.orderBy("msg_id").select("payload"))
 
-    return run.each_batch(run.topic(spark, topic, in_order=True), on_batch)
+    return run.in_order(spark, topic, on_batch)
 
 
 def split_by_product(spark: SparkSession, source: str, output: str, run: Run) -> StreamingQuery:
     """Fan a ticker topic out into one topic per product, and unknown-ticker for the rest."""
     topics = open_topic(spark, output)
-    routed = messages.route_by_product(run.topic(spark, source, in_order=True))
-    return run.each_batch(routed, lambda rows, batch: topics.fan_out(rows, batch.name))
+    return run.in_order(spark, source, lambda rows, batch: topics.fan_out(messages.route_by_product(rows), batch.name))
+
+
+def consume_topics(
+    spark: SparkSession, source: str, output: str, run: Run, names: Sequence[str] = ()
+) -> StreamingQuery:
+    """Deliver the named topics of a fan-out, or all of them, to a folder in log order, piece by piece.
+
+    ``topic_offset`` counts the messages delivered earlier from the same topic, and ``piece_no`` the
+    pieces, whose size the run's ``batch_rows`` bounds.
+    """
+    addresses = [open_topic(spark, source).address_of(name) for name in dict.fromkeys(names)] or [source]
+    delivered = Handover(spark, run, "delivered")
+
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows.fillna({"topic": ""})) as piece:
+            counts = piece.groupBy("topic").agg(F.count("*").alias("messages"))
+            earlier = delivered.take(batch, counts.schema)
+            numbered = messages.with_topic_offsets(piece, earlier)
+            append_files(numbered.withColumn("piece_no", F.lit(batch.number).cast("bigint")), output, batch)
+            totals = counts if earlier is None else counts.union(earlier)
+            delivered.leave(batch.name, totals.groupBy("topic").agg(F.sum("messages").alias("messages")))
+
+    return run.in_order(spark, addresses, on_batch)
 
 
 def convert_epochs(
     spark: SparkSession, source: str, topic: str, run: Run, member: str = "time"
 ) -> StreamingQuery:
     """Add time_epoch_ms to messages that carry a time; bad ones become error records."""
-    return run.to_topic(messages.add_epoch_ms(run.topic(spark, source, in_order=True), member), topic)
+    output = open_topic(spark, topic)
+
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        output.append(messages.add_epoch_ms(rows, member), batch.name)
+
+    return run.in_order(spark, source, on_batch)
 
 
 def key_code_events(
@@ -50,8 +91,8 @@ def key_code_events(
     events, set_aside = open_topic(spark, topic), open_topic(spark, rejects)
 
     def on_batch(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            events.append(rows.where("key IS NOT NULL"), batch.name, codec="gzip")
-            set_aside.append(rows.where("key IS NULL"), batch.name)
+        with cached(messages.key_by_id(rows)) as keyed:
+            events.append(keyed.where("key IS NOT NULL"), batch.name, codec="gzip")
+            set_aside.append(keyed.where("key IS NULL"), batch.name)
 
-    return run.each_batch(messages.key_by_id(run.topic(spark, source)), on_batch)
+    return run.in_any_order(spark, source, on_batch)

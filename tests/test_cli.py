@@ -7,7 +7,7 @@ import pytest
 
 from feedloom import cli
 from feedloom.sources.topics import open_topic
-from tests.building import frame, messages, ticker, values
+from tests.building import at, frame, messages, ticker, values
 
 
 @pytest.fixture
@@ -50,3 +50,18 @@ def test_a_query_is_shown_or_written(spark, run, data_dir, tmp_path, capsys):
 def test_a_missing_input_is_one_line_and_a_failure(run, tmp_path, capsys):
     assert run(f"preview-archive --archive {tmp_path}/nothing") == 1
     assert capsys.readouterr().err == f"feedloom: archive not found: {tmp_path}/nothing\n"
+
+
+def test_the_board_is_shown_from_the_stored_tables(spark, run, tmp_path, capsys):
+    frames = [frame(ticker("OLD")), frame(ticker(price="1"), second=400), frame(ticker(price="3"), second=520)]
+    open_topic(spark, f"{tmp_path}/ticker").append(messages(spark, frames))
+    for job, name in [("keep-latest-quotes", "q"), ("keep-candles", "c")]:
+        assert run(f"{job} --source {tmp_path}/ticker --table {tmp_path}/{name} --checkpoint {tmp_path}/{job}") == 0
+    tables = f"--quote-table {tmp_path}/q --candle-table {tmp_path}/c"
+    assert run(f"market-board {tables} --as-of {at(530).isoformat()}") == 0
+    shown = {row["product_id"]: row for row in map(json.loads, capsys.readouterr().out.splitlines())}
+    assert shown["OLD"]["candles"] == []
+    assert (shown["A"]["price"], [bar["close"] for bar in shown["A"]["candles"]]) == ("3", [1, None, 3])
+    assert run(f"compact-table --kind quotes --table {tmp_path}/q") == 0
+    assert run(f"export-table --kind quotes --table {tmp_path}/q --output {tmp_path}/plain") == 0
+    assert spark.read.parquet(f"{tmp_path}/plain").count() == 2

@@ -169,3 +169,20 @@ def test_estimated_quantiles_are_returns_of_nearly_the_right_rank(spark, data_di
         assert count == len(returns[product])
         assert first <= last
         assert first - slack <= count * percentile / 100 <= last + slack
+
+
+def test_an_anomaly_is_far_from_the_median_or_any_change_after_a_flat_stretch(spark):
+    found = indicators.anomalies(series(spark, [10, 12, 11, 13, 30, 13, 13, 13, 13, 14]), window=4)
+    assert values(found, "price", "median_price", "deviation", "score", order="seq") == [
+        (30, 11.5, 1, pytest.approx(0.6745 * 18.5)),
+        (14, 13, 0, None),
+    ]
+
+
+def test_a_return_spans_empty_minutes_and_belongs_to_the_hour_of_its_later_close(spark):
+    points = [(50, 2), (1, 9), (61, 0), (130, 4), (7300, 1), (7400, 1)]
+    hourly = candles.realized_volatility(timed_series(spark, points))
+    assert values(hourly, f"period_start_ms - {START_MS}", "return_count", "volatility", order="period_start_ms") == [
+        (0, 1, pytest.approx(math.log(2))),
+        (7_200_000, 2, pytest.approx(math.log(4))),
+    ]

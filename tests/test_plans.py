@@ -26,6 +26,11 @@ def uneven(spark):
     return spark.createDataFrame([*rows, (30_000, "lone", 1)], "seq long, product_id string, price long")
 
 
+@pytest.fixture(autouse=True)
+def small_groups_of_blocks(monkeypatch):
+    monkeypatch.setattr(ordered, "_BLOCKS_PER_GROUP", 16)
+
+
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -36,11 +41,11 @@ def largest_share(rows) -> float:
 
 
 @pytest.mark.parametrize(
-    ("span", "depth", "wide", "keep_warmup"),
-    [(1, 3, True, False), (7, 1, False, True), (500, 6, False, False), (3, 40, True, True)],
+    ("block", "depth", "wide", "keep_warmup"),
+    [(1, 3, True, False), (7, 1, False, True), (40, 6, False, False), (3, 40, True, True)],
 )
-def test_history_equals_the_plain_window(configure, uneven, span, depth, wide, keep_warmup):
-    configure({"spark.feedloom.blockSpan": span, "spark.feedloom.widePartitions": 0 if wide else 99})
+def test_history_equals_the_plain_window(configure, uneven, block, depth, wide, keep_warmup):
+    configure({"spark.feedloom.blockRows": block, "spark.feedloom.widePartitions": 0 if wide else 99})
 
     def compute(rows, window):
         return rows.withColumn("seen", F.collect_list("seq").over(window.rowsBetween(-depth, 0)))
@@ -49,9 +54,9 @@ def test_history_equals_the_plain_window(configure, uneven, span, depth, wide, k
     assert_same_rows(ordered.with_history(uneven, depth, compute, keep_warmup=keep_warmup), expected)
 
 
-@pytest.mark.parametrize(("span", "wide"), [(300, False), (2, True)])
-def test_numbers_totals_and_limits_equal_the_plain_window(configure, uneven, span, wide):
-    configure({"spark.feedloom.blockSpan": span, "spark.feedloom.widePartitions": 0 if wide else 99})
+@pytest.mark.parametrize(("block", "wide"), [(30, False), (2, True)])
+def test_numbers_totals_and_limits_equal_the_plain_window(configure, uneven, block, wide):
+    configure({"spark.feedloom.blockRows": block, "spark.feedloom.widePartitions": 0 if wide else 99})
     block = ordered.position_block(uneven, "seq")
     numbered = ordered.number_rows(uneven, "n", ["product_id"], ["seq"], block, total="of", limit=90)
     expected = uneven.withColumns(
@@ -69,9 +74,9 @@ def test_numbering_by_text_equals_the_plain_window(configure, uneven):
     assert_same_rows(numbered.select(expected.columns), expected)
 
 
-@pytest.mark.parametrize(("span", "wide"), [(100, False), (2, True)])
-def test_running_max_equals_the_plain_window(configure, uneven, span, wide):
-    configure({"spark.feedloom.blockSpan": span, "spark.feedloom.widePartitions": 0 if wide else 99})
+@pytest.mark.parametrize(("block", "wide"), [(10, False), (1, True)])
+def test_running_max_equals_the_plain_window(configure, uneven, block, wide):
+    configure({"spark.feedloom.blockRows": block, "spark.feedloom.widePartitions": 0 if wide else 99})
     value = F.col("price") + F.col("seq") % 100_000 / 20
     expected = uneven.withColumn("best", F.max(value).over(Window.orderBy("seq")))
     assert_same_rows(ordered.running_max(uneven, "best", value), expected)
@@ -113,10 +118,12 @@ def test_facts_are_broadcast_only_while_they_are_few(configure, uneven):
     assert_same_rows(many, few)
 
 
-def test_a_key_with_two_thirds_of_the_rows_is_spread(configure, uneven):
+@pytest.mark.parametrize("spacing", ["seq", "seq % 100003 * 1000000", "CAST(pow(seq % 100003, 3) AS bigint)"])
+def test_a_key_with_two_thirds_of_the_rows_is_spread_however_positions_are_spaced(configure, uneven, spacing):
+    uneven = uneven.withColumn("seq", F.expr(spacing))
     configure(
         {
-            "spark.feedloom.blockSpan": 500,
+            "spark.feedloom.blockRows": 40,
             "spark.sql.adaptive.enabled": False,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.shuffle.partitions": 16,
@@ -145,6 +152,11 @@ def test_scans_read_only_what_a_query_needs(spark, configure, data_dir):
         assert "avatar" not in plan_of(lookup(spark, data_dir))
 
 
+def test_only_requested_posts_are_ranked(spark, data_dir):
+    plan = plan_of(social.lookup_posts(spark, data_dir))
+    assert plan.rindex("Window") < plan.index("LeftSemi")
+
+
 @pytest.mark.parametrize(
     "query", [frames.parse_any_ticker, frames.board_cards, frames.validate_frames, social.typed_posts]
 )
@@ -152,7 +164,8 @@ def test_a_payload_is_parsed_once(spark, data_dir, query):
     assert plan_of(query(spark, data_dir)).count("from_json(") == 1
 
 
-def test_indicators_scan_and_shuffle_the_ticks_once_and_stay_in_the_jvm(spark, data_dir):
+def test_indicators_scan_and_shuffle_the_ticks_once_and_stay_in_the_jvm(spark, configure, data_dir):
+    configure({"spark.feedloom.blockRows": 5000})
     signals = history.trading_signals(spark, data_dir)
     signals.collect()
     final_plan = plan_of(signals).split("== Initial Plan ==")[0]

@@ -2,7 +2,6 @@
 
 import json
 import math
-from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,12 +13,12 @@ from feedloom.plans.selection import latest_rows
 from feedloom.schemas import ARCHIVE_FIELDS
 from feedloom.sources import topics
 from feedloom.sources.database import DatabaseTable
-from feedloom.sources.keyed_table import KeyedTable
+from feedloom.sources.keyed_table import KeyedTable, by_hash
 from feedloom.sources.locations import Entries, Location, scratch
 from feedloom.sources.topics import open_topic
-from feedloom.streaming import archive
+from feedloom.streaming import archive, market
 from feedloom.streaming.run import Run
-from tests.building import frame, messages, ticker, values
+from tests.building import at, frame, messages, series, ticker, values
 
 
 def test_a_failed_write_leaves_nothing_and_a_repeated_one_changes_nothing(spark, tmp_path):
@@ -45,6 +44,7 @@ def test_scratch_folders_lie_in_the_sessions_shared_folder(spark):
 def test_fan_out_keeps_lookalike_and_hostile_names_apart(spark, tmp_path):
     # Made-up product names that would collide, escape or overflow if used as folder names.
     names = ["a-b", "A-B", "a/b", "a-b ", "../up", "_hidden", "Ö😀=*", "x" * 300]
+    names.append(open_topic(spark, "out").address_of("a/b").removeprefix("out/"))
     rows = spark.createDataFrame([(name, name) for name in names], "topic string, payload string")
     output = open_topic(spark, str(tmp_path / "out"))
     output.fan_out(rows.where("topic = 'a-b'"), "batch")
@@ -52,6 +52,7 @@ def test_fan_out_keeps_lookalike_and_hostile_names_apart(spark, tmp_path):
     assert sorted(values(output.scan(), "payload")) == sorted(names)
     for name in names:
         assert values(open_topic(spark, output.address_of(name)).scan(), "topic") == [name]
+    assert values(open_topic(spark, f"{tmp_path}/out/A-B").scan(), "topic") == ["A-B"]
 
 
 @pytest.mark.parametrize("adaptive", [True, False])
@@ -94,44 +95,88 @@ def test_only_names_that_a_broker_would_refuse_are_changed(spark):
     assert [open_topic(spark, broker.address_of(name)).name for name in names] == legal
 
 
+def as_stored(records, first_offset=0):
+    """Records with the columns that a broker adds. Keyless ones go to a partition of their own."""
+    offset = F.monotonically_increasing_id() + first_offset
+    return records.withColumns({"offset": offset, "partition": F.isnull("key").cast("int"), "timestamp": F.lit(at(99))})
+
+
 def test_messages_survive_the_record_layout_of_the_kafka_connector(spark):
     sent = spark.createDataFrame(
-        [(1, "t", "k", "one.example", "é"), (2, "t", None, None, None)],
-        "msg_id long, topic string, key string, origin string, payload string",
-    )
-    stored = topics.to_kafka_records(sent).withColumns(
-        {"offset": F.lit(0), "partition": F.isnull("key").cast("int"), "timestamp": F.lit(datetime.now())}
+        [(1, "t", "k", "one.example", at(1.5), "é"), (2, "t", None, None, at(2), None)],
+        "msg_id long, topic string, key string, origin string, received_at timestamp, payload string",
     )
-    received = topics.from_kafka_records(stored)
-    columns = sent.columns[1:]
-    assert values(received, *columns, order="msg_id") == values(sent, *columns)
-    assert received.select("msg_id").distinct().count() == 2
+    received = topics.from_kafka_records(as_stored(topics.to_kafka_records(sent, "batch")))
+    assert values(received, *sent.columns, order="msg_id") == values(sent, *sent.columns)
+    assert values(received, "partition", order="msg_id") == [0, 1]
 
 
-def last_write_table(spark, path):
-    return KeyedTable(spark, str(path), "key bigint, seq bigint", lambda r: latest_rows(r, ["key"], "seq"))
+def test_results_are_keyed_by_product_and_relayed_frames_are_not(spark):
+    results = market.rsi_messages(series(spark, [1, 2, 3]), period=2).withColumn("topic", F.lit("rsi"))
+    assert values(topics.to_kafka_records(results, "batch"), "string(key)") == ["A"]
+    assert values(topics.to_kafka_records(messages(spark, [frame(ticker())]), "batch"), "key") == [None]
 
 
-def test_a_keyed_table_is_right_after_every_merge_and_keeps_few_parts(spark, tmp_path):
-    table, expected = last_write_table(spark, tmp_path), {}
-    assert table.read().isEmpty()
-    for seq in [0, 1, 2, 2, 3, 0, 4, 5, 6]:
-        table.merge(spark.range(seq, seq + 3).selectExpr("id AS key", f"{seq}L AS seq"))
-        expected |= {key: max(seq, expected.get(key, 0)) for key in range(seq, seq + 3)}
-        assert sorted(values(table.read(), "key", "seq")) == sorted(expected.items())
-    assert len(Location(spark, tmp_path).names()) == 2
+def test_a_message_that_the_broker_got_twice_counts_once_also_across_batches(spark, tmp_path):
+    run, log = Run(f"{tmp_path}/job"), f"{tmp_path}/log"
+    for offset, append in enumerate(["first", "first", "second"]):
+        records = as_stored(topics.to_kafka_records(messages(spark, ["same"]).coalesce(1), append), offset)
+        records.write.mode("append").parquet(log)
+        stream = topics.from_kafka_records(spark.readStream.schema(records.schema).parquet(log))
+        run.to_folder(stream, f"{tmp_path}/seen").awaitTermination()
+    assert values(Location(spark, tmp_path / "seen").read("offset long"), "offset", order="offset") == [0, 2]
+    assert topics.from_kafka_records(spark.read.parquet(log)).count() == 2
+
 
+def last_write_table(spark, path, *partition):
+    return KeyedTable(spark, str(path), "key bigint, seq bigint", lambda r: latest_rows(r, ["key"], "seq"), *partition)
 
-def test_a_failed_merge_keeps_the_table_and_a_later_run_removes_no_earlier_part(spark, tmp_path):
-    last_write_table(spark, tmp_path).merge(spark.sql("SELECT 1L AS key, 1L AS seq"))
+
+def writes(spark, keys, seq):
+    return spark.range(keys.start, keys.stop, numPartitions=1).selectExpr("id AS key", f"{seq}L AS seq")
+
+
+def test_a_keyed_table_is_right_after_every_restart_and_keeps_few_parts(spark, tmp_path):
+    expected = {}
+    assert last_write_table(spark, tmp_path).read().isEmpty()
+    for seq in [0, 1, 2, 2, 3, 0, 4, 5, 6, 7]:
+        table = last_write_table(spark, tmp_path)
+        table.merge(writes(spark, range(seq, seq + 3), seq))
+        expected |= {key: max(seq, expected.get(key, 0)) for key in range(seq, seq + 3)}
+        assert sorted(values(table.read(), "key", "seq")) == sorted(expected.items())
+        assert len(table.read().inputFiles()) <= 4
+
+
+def test_small_merges_rewrite_neither_other_partitions_nor_a_large_part(spark, configure, tmp_path):
+    configure({"spark.feedloom.storeBuckets": 3})
+    table = last_write_table(spark, tmp_path, by_hash("key"))
+    table.merge(writes(spark, range(30_000), 0))
+    first_files = set(table.read().inputFiles())
+    configure({"spark.feedloom.storeBuckets": 7})
+    for seq in range(1, 5):
+        table.merge(writes(spark, range(5, 6), seq))
+    assert len(first_files) == 3
+    assert len(set(table.read().inputFiles()) ^ first_files) == 1
+    near = table.read_keys(writes(spark, range(5, 6), 0))
+    assert (len(near.inputFiles()), values(near, "seq")) == (2, [4])
+
+    table.compact()
+    assert len(first_files & set(table.read().inputFiles())) == 2
+    assert values(table.read(), "count(*)", "sum(seq)") == [(30_000, 4)]
+    assert len(Location(spark, tmp_path).names()) == 3
+
+
+def test_a_failed_merge_keeps_the_table_and_a_later_run_only_names_what_it_superseded(spark, tmp_path):
+    last_write_table(spark, tmp_path).merge(writes(spark, range(1, 2), 1))
     (first_part,) = Location(spark, tmp_path).names()
     table = last_write_table(spark, tmp_path)
     with pytest.raises(PySparkException):
         table.merge(spark.range(9).selectExpr("id AS key", "IF(id = 8, raise_error('lost'), 2L) AS seq"))
     assert values(table.read(), "key", "seq") == [(1, 1)]
     for seq in (2, 3):
-        table.merge(spark.sql(f"SELECT 1L AS key, {seq}L AS seq"))
-    assert (tmp_path / first_part).exists()
+        table.merge(writes(spark, range(1, 2), seq))
+        table.compact()
+    assert str(tmp_path / first_part) in table.superseded()
 
 
 @pytest.fixture

@@ -1,7 +1,6 @@
 """Stream jobs give the same result however their input is cut and wherever they are stopped."""
 
 import json
-import os
 import threading
 from itertools import pairwise
 from pathlib import Path
@@ -48,11 +47,6 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.concurrently import check_cases
 
 
-@pytest.fixture(scope="module")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 def arrivals(data_dir: str, table: str, folder: Path):
     """Let a table grow in three uneven pieces, yielding the data folder after each.
 
@@ -100,11 +94,14 @@ def in_pieces(spark, tmp_path_factory):
 CASES = [
     (transport.relay_frames, "ticker_frames", transport_sql.RELAYED_FRAMES),
     (transport.split_by_product, "ticker_frames", transport_sql.PRODUCT_TOPICS),
+    (transport.consume_product_topics, "ticker_frames", transport_sql.CONSUMED_TOPICS, "piece_no"),
     (transport.convert_epochs, "ticker_frames", transport_sql.EPOCH_OUTCOMES, "message"),
     (transport.key_code_events, "code_events", transport_sql.KEYED_EVENTS),
     (transport.capture_to_parquet, "ticker_frames", transport_sql.CAPTURED_TICKERS),
     (transport.capture_to_jsonl, "ticker_frames", transport_sql.CAPTURED_TICKERS),
     (live.stream_rsi, "ticker_frames", live_sql.PUBLISHED_RSI),
+    (live.stream_price_anomalies, "ticker_frames", live_sql.PRICE_ANOMALIES),
+    (live.serve_market_board, "ticker_frames", live_sql.MARKET_BOARD),
     (live.stream_latest_ticker, "ticker_frames", live_sql.LATEST_QUOTES),
     (live.stream_candles, "ticker_frames", live_sql.CANDLE_TABLE),
     (social.ingest_timelines, "timeline_statuses", social_sql.INGESTED_POSTS, "message"),
@@ -190,12 +187,14 @@ def test_a_closed_or_flushed_window_is_never_published_again(spark, tmp_path):
     assert published()[2:] == [(13, 3), (14, 2), (15, 2), (16, 3), (17, 3), (18, 3), (19, 7)]
 
 
-def test_ticks_from_a_log_with_smaller_positions_still_come_later(spark, tmp_path):
+@pytest.mark.parametrize("as_one_backlog", [False, True])
+def test_ticks_from_a_log_with_smaller_positions_still_come_later(spark, tmp_path, as_one_backlog):
     run, source, output = Run(f"{tmp_path}/job"), f"{tmp_path}/ticker", f"{tmp_path}/rsi"
     for first_id, prices in [(500, [10, 12, 11, 14]), (0, [9, 10])]:
         frames = [frame(ticker(product, str(price))) for price in prices for product in "AB"]
         open_topic(spark, source).append(messages(spark, frames, first_id))
-        market.publish_rsi(spark, source, output, run, product="A", period=4).awaitTermination()
+        if first_id == 0 or not as_one_backlog:
+            market.publish_rsi(spark, source, output, run, product="A", period=4).awaitTermination()
     assert values(open_topic(spark, output).scan(), "payload", order="msg_id") == [
         '{"product_id":"A","price":9.0,"rsi14":83.3333}',
         '{"product_id":"A","price":10.0,"rsi14":33.3333}',
@@ -230,7 +229,7 @@ def test_a_latest_reader_skips_the_past_once_and_misses_nothing_while_stopped(sp
     topic, run = f"{tmp_path}/topic", Run(f"{tmp_path}/job", start="latest")
     for first_id, payloads in [(50, ["before"]), (0, ["after", "", None]), (9, ["while stopped"])]:
         open_topic(spark, topic).append(messages(spark, payloads, first_id))
-        transport_jobs.tail_topic(spark, topic, run).awaitTermination()
+        transport_jobs.tail_topic(spark, topic, run, show=True).awaitTermination()
     assert capsys.readouterr().out.splitlines() == ["after", "", "None", "while stopped"]
 
 
@@ -291,18 +290,43 @@ def test_rows_without_a_full_key_are_set_aside(spark):
         assert values(work.rows(f"not-{name}", "seq long"), "seq", order="seq") == rejected
 
 
-def test_a_backlog_is_cut_into_bounded_batches_unless_its_order_matters(spark, monkeypatch):
+def test_every_backlog_is_cut_into_bounded_batches(spark, monkeypatch):
     monkeypatch.setattr("feedloom.streaming.run._BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("feedloom.streaming.run.default_batch_rows", lambda _: 4)
     work = workspace.Workspace(spark)
     open_topic(spark, work / "ticker").append(messages(spark, [frame(ticker())] * 9).repartition(3))
-    jobs = [
-        archive.capture_to_parquet(spark, work / "ticker", work / "archive", work.run("capture")),
-        transport_jobs.relay_frames(spark, work / "ticker", work / "copy", work.run("relay")),
-        market.publish_rsi(spark, work / "ticker", work / "rsi", work.run("rsi")),
-    ]
-    for job in jobs:
+    outputs = {"archive": archive.capture_to_parquet, "copy": transport_jobs.relay_frames, "rsi": market.publish_rsi}
+    for job in [start(spark, work / "ticker", work / name, work.run(name)) for name, start in outputs.items()]:
+        job.awaitTermination()
+    assert [len(Location(spark, work / name).names()) for name in outputs] == [3, 3, 3]
+
+
+def test_the_watermark_drops_a_late_tick_of_a_later_batch_and_leaves_the_last_windows_open(spark):
+    work, partitions = workspace.Workspace(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    for first_id, points in [(0, [(10, 1), (20, 2)]), (10, [(21, 2)]), (20, [(10, 99), (23, 2)])]:
+        frames = [frame(ticker(price=str(price)), second=second) for second, price in points]
+        open_topic(spark, work / "ticker").append(messages(spark, frames, first_id))
+        job = averages.publish_watermarked_average(spark, work / "ticker", work / "out", work.run(), state_partitions=1)
         job.awaitTermination()
-    assert [len(job.recentProgress) for job in jobs] == [3, 1, 1]
+    means = json_table(work.messages("out"), averages.average_fields())
+    assert values(means, "window_end div 1000 % 60", "ma5s", order="window_end") == [
+        *((end, 1) for end in range(11, 16)),
+        (21, 2),
+        (22, 2),
+    ]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_every_status_of_many_servers_is_sent_or_set_aside_in_one_scan(spark):
+    work = workspace.Workspace(spark)
+    polls = statuses(spark, [post(str(n), url=None) if n % 5 == 0 else post(str(n)) for n in range(20)])
+    polls.withColumn("server_name", polls.fetch_id.cast("string")).write.parquet(work / "polls")
+    sources = {"1": work / "polls", "another name": work / "polls/"}
+    job = social_jobs.ingest_timelines(spark, sources, work / "topic", work / "invalid", work.run())
+    job.awaitTermination()
+    assert len(job.lastProgress.sources) == 1
+    assert values(work.messages("topic"), "origin", order="msg_id") == [str(n) for n in range(20) if n % 5]
+    assert values(work.rows("invalid", "fetch_id long"), "fetch_id", order="fetch_id") == [0, 5, 10, 15]
 
 
 def test_replayed_tickers_come_before_live_ones_of_the_same_time_whatever_their_ids(spark):
@@ -333,3 +357,5 @@ def test_a_commit_delivered_again_neither_repeats_a_post_nor_revives_it(spark):
     assert values(work.rows("posts", firehose_jobs.NEW_POST), "seq", order="seq") == [20, 21]
     assert values(firehose_jobs.live_records(spark, work / "live"), "seq", order="seq") == [10, 20]
     assert firehose_jobs.saved_cursor(spark, work.run()) == 40
+    opened = firehose_jobs.folders_reaching_into(Location(spark, work / "posts"), 30, 50)
+    assert [Path(folder).name[:9] for folder in opened] == ["seq_40_40"]
