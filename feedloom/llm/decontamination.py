@@ -32,7 +32,8 @@ class LeakRules:
     and it reaches ``min_coverage`` of the way along that passage's vector, which a single rare word
     does not. It is a leak if its surroundings hold ``min_overlap`` of the item's words in order, and
     at least ``min_words`` or all of them. ``paraphrase_overlap`` suffices if the answer is there too.
-    An item without an answer is a text to complete, whose answer is its last ``closing_words``.
+    An item without an answer is a text to complete, whose answer is its last ``closing_words``. Of a
+    long item, ``excerpt_words`` in order from around one passage are a leak as well.
 
     A benchmark of more than ``shard_chars`` characters is searched in several shards, so the
     memory of no process grows with it.
@@ -46,6 +47,7 @@ class LeakRules:
     min_words: int = 12
     paraphrase_overlap: float = 0.4
     closing_words: int = 8
+    excerpt_words: int = 32
     shard_chars: int = 8_000_000
 
 
@@ -83,7 +85,15 @@ class Benchmark:
         answered = answer.tobytes() in text[low : high + rules.passage_words + len(answer)].tobytes()
         overlap = shared / len(wanted)
         copied = overlap >= rules.min_overlap and shared >= min(rules.min_words, len(wanted))
-        return (overlap, answered) if copied or answered and overlap >= rules.paraphrase_overlap else None
+        paraphrased = answered and overlap >= rules.paraphrase_overlap
+        return (overlap, answered) if copied or paraphrased or self._is_excerpt(wanted, before, text, start) else None
+
+    def _is_excerpt(self, item: np.ndarray, item_start: int, text: np.ndarray, text_start: int) -> bool:
+        def around(terms: np.ndarray, start: int) -> list[int]:
+            margin = self.rules.passage_words // 2
+            return terms[max(start - margin, 0) : start + 3 * margin].tolist()
+
+        return common_subsequence(around(item, item_start), around(text, text_start)) >= self.rules.excerpt_words
 
 
 class Search:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from feedloom.llm import (
     byte_pairs,
+    chat,
     decontamination,
     jaccard,
     language,
     personal_data,
     quality,
     spans,
+    syncmers,
     token_counts,
     toxicity,
     vocabularies,
@@ -75,6 +77,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_components(docs, shingle_words=3, threshold=0.9)
 
 
+def byte_pair_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token ids."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return byte_pairs.encode(docs, byte_pair_vocabulary(tokenizer_dir)).select("doc_id", "n_tokens", "token_ids")
+
+
 def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -86,6 +94,18 @@ def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     )
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training example per assistant turn, with its loss mask."""
+    examples = chat.expand_targets(read_corpus_table(spark, data_dir, "conversations"))
+    return examples.where("trainable").drop("trainable", "is_last")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's closed syncmers with their positions."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return syncmers.fingerprint_documents(docs).select("doc_id", "fingerprint")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of what its form shows, and all spans."""
 

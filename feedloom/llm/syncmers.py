@@ -19,7 +19,7 @@ from feedloom.functions.columns import let
 
 # Words between ASCII white space, long ones in parts. From U+2E80 to U+9FFF, where the scripts use
 # no spaces, each character is a word.
-WORDS = r"[^\s⺀-鿿]{1,32}+|[⺀-鿿]"
+WORDS = r"[^\s\x{2E80}-\x{9FFF}]{1,32}+|[\x{2E80}-\x{9FFF}]"
 CHARACTERS = r"(?s)."
 
 _SECOND_TEXT = 1 << 31

@@ -98,7 +98,7 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
-    """The terms most surely tied to toxic examples, or the commonest terms if none stands out."""
+    """The terms most surely tied to toxic examples, or their commonest terms if none stands out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         for batch in tasks.sliced(batches):
@@ -113,7 +113,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
     error = F.sqrt(sum(1 / cell for cell in cells))
     sure_log_odds = F.log(cells[0] * cells[3] / (cells[1] * cells[2])) - _STANDARD_ERRORS * error
     counts = tasks.map_partitions(examples.select("text", "label"), count, "term bigint, toxic double, clean double")
-    counts = counts.groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    counts = counts.groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")).where(toxic > 0)
     telling = counts.where(sure_log_odds >= _LEAST_LOG_ODDS).orderBy(sure_log_odds.desc(), "term")
     terms = telling.limit(max_terms).toArrow()["term"]
     if not len(terms):

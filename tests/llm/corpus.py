@@ -7,7 +7,7 @@ SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu".split()
 WORDS = ["".join(parts) for length in (1, 2, 3) for parts in product(SYLLABLES, repeat=length)]
 _ZIPF = list(accumulate(1 / rank for rank in range(1, len(WORDS) + 1)))
 
-ODD_TEXTS = [None, "", " \n\t ", "x", "12 34", "Ünï ÇÖDÉ 😀 中文字符  \xa0", "a\x00b\\", "same text", "same text"]
+ODD_TEXTS = [None, "", " \n\t ", "x", "12 34", "Ünï ÇÖDÉ 😀 中文 \x85\xa0", "a\x00b\\", "same text", "same text"]
 
 
 def prose(words: int, seed: int) -> str:

@@ -14,6 +14,8 @@ from feedloom.llm import byte_pairs, queries
 from feedloom.llm.splitting import SPLIT_PATTERN, split_words
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
+TRICKY_CHARACTERS = "'stremvldA1²é中😀.\N{COMBINING ACUTE ACCENT} \n\t\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}"
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -27,7 +29,7 @@ def expected_ids(vocabulary):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.text("'stremvldA1²é中😀.́  \n\t\x1c\x85\xa0　", max_size=25), max_size=5))
+@given(st.lists(st.text(TRICKY_CHARACTERS, max_size=25), max_size=5))
 def test_words_are_the_matches_of_the_split_pattern(texts):
     words, offsets = split_words(pa.array(texts, pa.string()))
     found = [words[start:stop].to_pylist() for start, stop in zip(offsets, offsets[1:])]

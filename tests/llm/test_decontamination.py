@@ -66,11 +66,12 @@ def test_a_loose_paraphrase_is_a_leak_only_together_with_the_answer(spark):
 
 def test_odd_rows_a_very_long_text_and_a_sharded_benchmark(spark):
     items = [prose(40, 1), None, "", "?!", prose(40, 2), prose(40, 2), prose(400, 3)]
-    texts = [*ODD_TEXTS, f"{prose(250_000, 9)} {items[0]}", f"{items[6]} {items[4]} {items[4]}"]
+    excerpt = inserted(prose(200, 8), " ".join(items[6].split()[100:150]), 8)
+    texts = [*ODD_TEXTS, f"{prose(250_000, 9)} {items[0]}", f"{items[6]} {items[4]} {items[4]}", excerpt]
     docs, sought = documents(spark, texts, leaks="old", _leaks="mine"), benchmark(spark, items)
     found = find_leaks(docs.union(docs.where("doc_id = 10")), sought.union(sought), rules=LeakRules(shard_chars=1500))
     assert [(row._leaks, [leak.item_id for leak in row.leaks]) for row in by_id(found.drop("text"))] == [
-        ("mine", own) for own in [*[[]] * len(ODD_TEXTS), [0], [4, 5, 6], [4, 5, 6]]
+        ("mine", own) for own in [*[[]] * len(ODD_TEXTS), [0], [4, 5, 6], [4, 5, 6], [6]]
     ]
 
 
