@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 EpochUnit = Literal["seconds", "millis"]
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+DAY_MS = 86_400_000
 
 _LOCAL_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"

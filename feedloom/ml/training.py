@@ -11,7 +11,7 @@ from feedloom.ml.logistic import fit_per_key
 from feedloom.ml.models import DirectionModels, save_models
 from feedloom.ml.preparation import label_counts, stratified_split
 from feedloom.operators.frames import parse_first_ticker
-from feedloom.operators.ticks import of_product, priced
+from feedloom.operators.ticks import in_one_log, of_product, priced
 from feedloom.schemas import TICK
 from feedloom.sources.locations import Location, materialize
 from feedloom.sources.topics import open_topic
@@ -70,7 +70,7 @@ def train_from_topic(
 def topic_ticks(spark: SparkSession, topic: str, product: str | None = None) -> DataFrame:
     """The ticks in a topic's update frames up to its current end, parsed once and written down."""
     ticks = parse_first_ticker(open_topic(spark, topic).scan(), require_update=True)
-    return materialize(of_product(ticks, product).select("seq", "product_id", "price"))
+    return in_one_log(materialize(of_product(ticks, product).select("segment", "seq", "product_id", "price")))
 
 
 def train_and_evaluate(ticks: DataFrame) -> Training:

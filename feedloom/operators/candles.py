@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import floor_to
 from feedloom.functions.times import millis
+from feedloom.plans import sizing
 
 ONE_MINUTE = timedelta(minutes=1)
 PRICES = ("open", "high", "low", "close")
@@ -91,11 +92,12 @@ def fill_gaps(
     step = millis(bar)
     following = F.lead("bar_start_ms").over(Window.partitionBy(*keys).orderBy("bar_start_ms"))
     rows = bars.withColumn("gap_end", F.coalesce(following - step, "bar_start_ms"))
-    # A long gap is cut into runs first, so that a stray time never makes one huge array.
+    # A long gap is cut into runs that are dealt out, so that a stray time burdens no array or task.
     run = step * _BARS_PER_RUN
     runs = f"explode(sequence(bar_start_ms, gap_end, {run}L))"
     starts = f"explode(sequence(run, least(run + {run - step}L, gap_end), {step}L))"
-    rows = rows.withColumn("run", F.expr(runs)).withColumn("start", F.expr(starts))
+    rows = rows.withColumn("run", F.expr(runs)).repartition(sizing.shuffle_partitions(bars), *keys, "run")
+    rows = rows.withColumn("start", F.expr(starts))
     prices = (f"IF(start = bar_start_ms, {name}, NULL) AS {name}" for name in PRICES)
     return rows.selectExpr(*keys, "start AS bar_start_ms", *prices)
 

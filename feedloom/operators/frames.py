@@ -25,6 +25,7 @@ def first_tickers(messages: DataFrame, members: Sequence[str]) -> DataFrame:
     event = F.get("frame.events", 0)
     ticker = F.get(event["tickers"], 0)
     return frames.select(
+        *(["segment"] if "segment" in messages.columns else []),
         F.col("msg_id").alias("seq"),
         "received_at",
         F.col("frame.timestamp").alias("frame_time"),
@@ -131,11 +132,12 @@ def check_frames(messages: DataFrame) -> DataFrame:
     return frames.withColumn("reason", reason)
 
 
-def flatten_updates(messages: DataFrame) -> DataFrame:
+def flatten_updates(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One archive row for every ticker of every update in the valid frames of the ticker channel."""
     frames = check_frames(messages).where("frame.channel = 'ticker' AND reason IS NULL")
     events = frames.select(
         "msg_id",
+        *keep,
         F.col("frame.timestamp").alias("parent_timestamp"),
         F.col("frame.sequence_num").try_cast("bigint").alias("parent_sequence_num"),
         F.posexplode("frame.events").alias("event_pos", "event"),
@@ -153,6 +155,7 @@ def flatten_updates(messages: DataFrame) -> DataFrame:
         *(member(name, kind) for name, kind in TICKER_FIELDS.items()),
         "parent_timestamp",
         "parent_sequence_num",
+        *keep,
     )
 
 

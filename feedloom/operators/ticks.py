@@ -63,6 +63,15 @@ def list_products(ticks: DataFrame) -> DataFrame:
     return ordered.number_sorted(products, "sort_no", [], ["product_id"])
 
 
+def in_one_log(ticks: DataFrame) -> DataFrame:
+    """Ticks of a topic without their ``segment``, renumbered if ``seq`` alone does not give their order."""
+    spans = ticks.groupBy("segment").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
+    if spans.withColumn("before", F.lag("high").over(Window.orderBy("segment"))).where("low <= before").isEmpty():
+        return ticks.drop("segment")
+    numbered = ordered.number_sorted(ticks, "place", [], ["segment", "seq"])
+    return numbered.withColumn("seq", F.col("place")).drop("segment", "place")
+
+
 def with_stream_clock(ticks: DataFrame) -> DataFrame:
     """Add ``clock``: the greatest time of any product that has arrived up to each tick."""
     return ordered.running_max(ticks, "clock", F.col("ts"))

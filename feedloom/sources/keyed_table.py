@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedloom.functions.times import DAY_MS
 from feedloom.plans import sizing
 from feedloom.sources.locations import Entries, Location
 
-DAY_MS = 86_400_000
 _PARTS_PER_FOLD = 4
 
 # The partition of a row, given the number of buckets that its table was created with.

@@ -6,12 +6,15 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+_PARALLEL_RENAMES = 8
+
 
 class Location:
     """A file or folder that every executor can reach."""
@@ -107,6 +110,17 @@ class Location:
             write(staged.path)
             return self.adopt(staged, name)
 
+    def publish_by(self, writer: DataFrameWriter, column: str, name: str, prefix: str = "") -> None:
+        """Create the entry ``name`` in one subfolder per value of ``column``, wherever it does not exist."""
+        with self.staging() as staged:
+            writer.partitionBy(column).parquet(staged.path)
+
+            def deliver(part: str) -> bool:
+                return (self / (prefix + part.removeprefix(f"{column}="))).adopt(staged / part, name)
+
+            with ThreadPoolExecutor(_PARALLEL_RENAMES) as renames:
+                list(renames.map(deliver, staged.names()))
+
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A new hidden path in this folder. What is still there afterwards is removed."""

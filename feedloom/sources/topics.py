@@ -9,7 +9,6 @@ import re
 import time
 import uuid
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from typing import Literal, get_args
 from urllib.parse import parse_qsl, urlsplit
 
@@ -26,7 +25,6 @@ _UNSAFE_IN_NAME = "[^A-Za-z0-9-]"
 _READABLE_LENGTH, _DIGEST_LENGTH = 64, 16
 # What both brokers and file systems accept, unless it could be mistaken for a name with a digest.
 _PLAIN_NAME = f"[A-Za-z0-9][A-Za-z0-9._-]{{0,199}}(?<!-[0-9a-f]{{{_DIGEST_LENGTH}}})"
-_PARALLEL_RENAMES = 8
 _REDELIVERY_HORIZON = "1 hour"
 # Files that another tool dropped into a topic carry no segment; their age stands in for it.
 _SEGMENT_OR_FILE_TIME = "coalesce(segment, unix_micros(_metadata.file_modification_time))"
@@ -74,15 +72,8 @@ class FolderTopic:
     def fan_out(self, messages: DataFrame, name: str) -> None:
         """Append each message to the topic below this folder that its ``topic`` column names."""
         routed = _as_segment(messages).withColumn("folder", _safe_names(F.col("topic")))
-        with self.folder.staging() as staged:
-            ordered = _gathered_by_folder(routed).sortWithinPartitions("folder", "msg_id")
-            ordered.write.partitionBy("folder").parquet(staged.path)
-
-            def deliver(part: str) -> bool:
-                return (self.folder / part.removeprefix("folder=")).adopt(staged / part, name)
-
-            with ThreadPoolExecutor(_PARALLEL_RENAMES) as renames:
-                list(renames.map(deliver, staged.names()))
+        ordered = _gathered_by_folder(routed).sortWithinPartitions("folder", "msg_id")
+        self.folder.publish_by(ordered.write, "folder", name)
 
     def address_of(self, topic: str) -> str:
         """Where :meth:`fan_out` puts the topic of that name: under just that name if it is plain."""

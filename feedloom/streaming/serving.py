@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.functions.times import EPOCH, millis
+from feedloom.functions.times import DAY_MS, EPOCH, millis
 from feedloom.operators import board, candles, lookups, stores
 from feedloom.schemas import LOOKUP_REQUEST
-from feedloom.sources.keyed_table import DAY_MS, KeyedTable
+from feedloom.sources.keyed_table import KeyedTable
 from feedloom.sources.locations import Location
 from feedloom.streaming.run import Batch, Run, append_files, cached
 
@@ -68,7 +68,7 @@ def answer_lookups(
 
     def on_batch(asked: DataFrame, batch: Batch) -> None:
         with cached(asked):
-            near_posts = posts.read_keys(lookups.post_requests(asked))
+            near_posts = posts.read_keys(lookups.post_requests(asked).drop("request_id"))
             near_accounts = accounts.read()
             if asked.where("kind = 'username'").isEmpty():
                 near_accounts = accounts.read_keys(asked.where("kind = 'account_id'").selectExpr("account_id AS id"))

@@ -6,7 +6,6 @@ from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.json_text import WRITE_OPTIONS

@@ -195,7 +195,7 @@ def test_training_finds_a_real_pattern_on_held_out_samples_and_none_in_noise(spa
     frames = [frame(ticker(product, str(price))) for product, walk in walks.items() for price in walk]
     topic, model_path = str(tmp_path / "topic"), str(tmp_path / "models")
     open_topic(spark, topic).append(messages(spark, frames))
-    trained = training.train_from_topic(spark, topic, model_path, reports=f"{tmp_path}/reports")
+    trained = training.train_from_topic(spark, topic, model_path)
 
     totals = trained.report.where("report_row = 'macro avg'")
     assert values(totals, "support") == [300, 300]
@@ -204,11 +204,11 @@ def test_training_finds_a_real_pattern_on_held_out_samples_and_none_in_noise(spa
         "noise": pytest.approx(0.5, abs=0.1),
     }
     assert values(trained.census.where("NOT has_enough_data"), "product_id", "samples") == [("new", 2)]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/reports/holdout"), trained.report)
+    assert_same_rows(spark.read.parquet(f"{model_path}/reports/000001/holdout"), trained.report)
+    assert_same_rows(spark.read.parquet(f"{model_path}/reports/000001/census"), trained.census)
     fresh = series(spark, random_walk(30, 6), "zigzag")
     reloaded = DirectionModels.load(spark, model_path)
     assert_same_rows(reloaded.predict(fresh), DirectionModels(trained.models).predict(fresh))
-    assert {path.name for path in tmp_path.glob("*/reports/000001/*")} == {"census", "holdout"}
 
 
 def test_the_holdout_report_covers_a_fifth_of_each_trained_product(spark, data_dir):

@@ -8,10 +8,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedloom.ml.models import save_models
-from feedloom.ml.training import score_table
+from feedloom.ml.training import score_table, topic_ticks
 from feedloom.operators import stores
 from feedloom.queries.workspace import Workspace
-from feedloom.sources.locations import Location
 from feedloom.sources.topics import open_topic
 from feedloom.streaming import archive, averages, learning, market, transport
 from feedloom.streaming.run import Run
@@ -84,6 +83,10 @@ def test_partitioned_ticks_are_scored_like_one_file(spark, inputs):
     assert_same_rows(scored, expected)
 
 
+def test_training_takes_the_ticks_of_two_appends_in_topic_order(spark, inputs):
+    assert values(topic_ticks(spark, inputs / "scattered frames"), "price", order="seq") == PRICES
+
+
 def test_serving_goes_on_from_its_saved_prices_after_a_restart(spark, inputs):
     work = Workspace(spark)
     for start, stop in [(0, 4), (4, 30)]:

@@ -211,6 +211,13 @@ def test_two_captures_add_up_and_replay_exactly(spark, tmp_path, ticker_topic, d
     assert len(set(values(replayed, "msg_id"))) == 6
 
 
+def test_the_parquet_archive_has_a_partition_per_utc_day_of_arrival(spark, tmp_path):
+    before_midnight = 17 * 3600 - 1
+    open_topic(spark, f"{tmp_path}/live").append(messages(spark, [frame(ticker())] * 2, before_midnight))
+    archive.capture_to_parquet(spark, f"{tmp_path}/live", f"{tmp_path}/kept", Run(f"{tmp_path}/job")).awaitTermination()
+    assert values(spark.read.parquet(f"{tmp_path}/kept"), "string(day)", order="msg_id") == ["2025-03-09", "2025-03-10"]
+
+
 def test_an_interrupted_insert_is_completed_without_doubling(spark, database_url):
     table = DatabaseTable(spark, f"{database_url};create=true", "numbers")
     table.create_if_absent({"id": "bigint"})

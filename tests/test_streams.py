@@ -298,7 +298,8 @@ def test_every_backlog_is_cut_into_bounded_batches(spark, monkeypatch):
     outputs = {"archive": archive.capture_to_parquet, "copy": transport_jobs.relay_frames, "rsi": market.publish_rsi}
     for job in [start(spark, work / "ticker", work / name, work.run(name)) for name, start in outputs.items()]:
         job.awaitTermination()
-    assert [len(Location(spark, work / name).names()) for name in outputs] == [3, 3, 3]
+    batches = [Location(spark, work / name).names() for name in ("archive/day=2025-03-09", "copy", "rsi")]
+    assert list(map(len, batches)) == [3, 3, 3]
 
 
 def test_the_watermark_drops_a_late_tick_of_a_later_batch_and_leaves_the_last_windows_open(spark):
