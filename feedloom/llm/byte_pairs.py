@@ -198,7 +198,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
     """Add the ``token_ids`` of each whole text and their number, ``n_tokens``.
 
     There are no special tokens, so their spellings are ordinary text. A null text is empty and has
-    no ids. Of two pairs with the same rank, the left one merges first.
+    no ids. Of two pairs with the same rank, the left one merges first. Repeated rows get equal ids.
+    An empty table stays empty, and an input column with the name of an added one is replaced.
     """
     codec = _codec(docs, vocabulary)
 

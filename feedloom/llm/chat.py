@@ -79,7 +79,7 @@ def expand_targets(
 
     Null roles and texts are empty, and no text is cut. Null turn numbers come last, ties are ordered
     by role and text, repeated rows are repeated turns, and rows with a null conversation id form one
-    conversation. Other columns are ignored.
+    conversation. Other columns are ignored whatever their names, and an empty table gives no example.
 
     An example is a single value, so a conversation has to fit in one. Its examples grow with the
     square of its length, though, and beyond ``examples_per_task`` they are dealt out to other tasks.

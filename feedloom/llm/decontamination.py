@@ -165,6 +165,7 @@ def find_leaks(
     punctuation do not matter. Null and wordless texts are clean, and such items match nothing, as
     does an empty benchmark. Repeated items count once, repeated documents each get their result,
     and a null item id is reported as null.
+    An empty table stays empty, and an input column with the name of an added one is replaced.
     """
     items = benchmark.select(
         F.col(item_id_col).alias("item_id"),

@@ -151,7 +151,8 @@ def jaccard_components(
 
     Ids are integers. Null and blank texts have no shingles and link with nothing. So do rows with a
     null id, whose component is null. A repeated row gets its result again but counts once. Rows
-    with one id and different texts are compared separately. Other columns are ignored.
+    with one id and different texts are compared separately. Texts count whole however long they are,
+    other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -186,7 +187,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each component of ``jaccard_components``.
 
-    Of rows that repeat an id, the one with the least text stays. Rows without an id all stay.
+    Of rows that repeat an id, the one with the least text stays. Rows without an id or without
+    words all stay, and the columns are returned as they came.
     """
     classes = jaccard_components(docs, id_col, text_col, shingle_words, threshold).dropna(subset=["component_id"])
     first, rank = spare_name("_is_first", docs), spare_name("_rank", docs)

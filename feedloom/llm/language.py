@@ -172,7 +172,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     Every byte of a text counts, however long it is. Equal code lengths go to the language that is
     first in the alphabet. A text that is null or has no letter, and any text if the model knows no
-    language, is ``und`` with score 0 and null bits.
+    language, is ``und`` with score 0 and null bits. Repeated rows get the same result.
+    An empty table stays empty, and an input column with the name of an added one is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -206,6 +206,7 @@ def find_personal_data(
     They are ordered by start, and ties by kind as in ``KINDS``. Spans of different kinds may
     overlap. A discovered identifier is reported wherever it occurs. Null and empty texts have no
     spans. Only the text is read, so equal texts and repeated rows get equal spans whatever their ids.
+    An empty table stays empty, and an input column with the name of an added one is replaced.
 
     Texts without a digit or an at sign are never shuffled, and the rest only if the discovered spans
     are too many to broadcast.

@@ -104,6 +104,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text")
     That is the table which lowers the score most, or the first of several equal ones. A null text
     is scored as the empty text, whose features are all 0. Values beyond those seen in training, as
     in very long texts, fall in the outermost bins. Repeated rows score alike.
+    An empty table stays empty, and an input column with the name of an added one is replaced.
     """
 
     def score(texts: pa.Array) -> tasks.Columns:

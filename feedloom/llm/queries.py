@@ -50,7 +50,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         F.concat_ws(",", "leaks.item_id").alias("items"),
         F.coalesce(clearest["overlap"], F.lit(0.0)).alias("overlap"),
-        F.coalesce(clearest["cosine"], F.lit(0.0)).alias("cosine"),
+        F.coalesce(F.round(clearest["cosine"], 2), F.lit(0.0)).alias("cosine"),
         F.coalesce(clearest["answer_found"], F.lit(False)).alias("answer_found"),
     )
 

@@ -143,7 +143,9 @@ def match(first: Column, second: Column, drift: int = 16) -> Column:
 def fingerprint_documents(docs: DataFrame, text_col: str = "text", syncmers: Syncmers = Syncmers()) -> DataFrame:
     """Add each text's ``anchors`` and their ``fingerprint``, without a shuffle.
 
-    Equal texts, and so repeated rows, get equal fingerprints. ``Syncmers.anchors`` tells the rest.
+    Equal texts, and so repeated rows, get equal fingerprints. A null text is empty, and a long one is
+    anchored throughout; ``Syncmers.anchors`` tells how short texts and ties are treated.
+    An empty table stays empty, and an input column with the name of an added one is replaced.
     """
     anchored = docs.withColumn("anchors", syncmers.anchors(F.col(text_col).cast("string")))
     return anchored.withColumn("fingerprint", fingerprint(F.col("anchors")))

@@ -76,6 +76,8 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str], text_col: str = "text")
 
     A word that the vocabulary cannot spell is one unknown token. Neither texts nor words have a
     greatest length. Null and blank texts count 0. The longest match is unique, so there are no ties.
+    Repeated rows are each counted, an empty table stays empty, and an input column with the name of
+    an added one is replaced.
     """
     counter = docs.sparkSession.sparkContext.broadcast(PieceCounter(pieces))
 

@@ -208,6 +208,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     ``cosine``. Ties go to the example that is first in the index, whose order depends on texts and
     labels only. A text that shares no term with any example, such as a null or empty one, has no
     evidence and the score of a vote without a toxic voice. Repeated rows score alike.
+    An empty table stays empty, and an input column with the name of an added one is replaced.
     """
     margin = model.slope * _toxic_vote(F.col("evidence")) + model.intercept
     judged = _with_evidence(docs, tasks.whole_text(text_col), model, model.neighbours)
