@@ -1,9 +1,8 @@
 """From raw documents to training tokens, in five stages built on ``feedloom.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept.
-All but the last return the columns they were given. Rows with null or repeated values, empty and
-very long texts and empty tables are treated as each operator describes, and further columns pass
-through whatever their names.
+All but the last return the columns they were given. In every stage, texts count whole however long
+they are, an empty table stays empty, and further columns pass through whatever their names.
 """
 
 from collections.abc import Callable
@@ -24,24 +23,37 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages named in ``lang``, and drop texts without letters or a clear language."""
+    """Learn the languages named in ``lang``, and drop texts without letters or a clear language.
+
+    So null and empty texts go, as does one on which two languages tie. A row with a null ``lang``
+    teaches nothing but is judged like any other, and repeated rows stay or go together.
+    """
     identified = language.identify_language(_wrapped(docs), language.fit_languages(docs))
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of texts linked by a similarity of 0.8 in five-word shingles."""
+    """Keep the first of each group of texts linked by a similarity of 0.8 in five-word shingles.
+
+    The first has the smallest id. A repeated row stays once; rows with a null id or no words all stay.
+    """
     return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of the table ``benchmark``.
+
+    Null and empty texts stay, null and empty items drop nothing, and repeated rows stay or go together.
+    """
     checked = decontamination.find_leaks(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return checked.where(~F.col("contaminated")).select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in the texts, and bring ``n_chars`` of those that change up to date."""
+    """Mask personal data in the texts, and bring ``n_chars`` of those that change up to date.
+
+    No row goes, and null and empty texts stay as they are. Overlapping spans share the first one's mask.
+    """
     redacted = personal_data.redact(personal_data.find_personal_data(_wrapped(docs)))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -51,7 +63,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's byte-pair ``token_ids`` and ``n_tokens``."""
+    """Add each text's byte-pair ``token_ids`` and ``n_tokens``, in place of columns of those names.
+
+    No row goes. Null and empty texts have no ids.
+    """
     return byte_pairs.encode(docs, byte_pair_vocabulary())
 
 
