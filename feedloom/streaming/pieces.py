@@ -123,7 +123,7 @@ def _plan(announced: DataFrame, before: Plan, most_rows: int) -> Plan:
         starts = [stretch.low]
         if rows > most_rows:
             own = announced.where(F.col("segment").between(stretch.first_segment, stretch.last_segment))
-            starts = ranges.range_starts(own, "position", math.ceil(rows / max(int(_FILL * most_rows), 0.5)))
+            starts = ranges.range_starts(own, "position", math.ceil(rows / (_FILL * most_rows)))
         pieces += [stretch._replace(low=low, high=stop - 1) for low, stop in pairwise([*starts, stretch.high + 1])]
     last_landed = max((extent.high for extent in landed), default=before.last_landed)
     # Files without rows still make a batch, so that a job's outputs exist once it has run.
