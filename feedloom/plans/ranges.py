@@ -13,10 +13,17 @@ _MOST_QUANTILES = 1024
 
 
 def range_starts(rows: DataFrame, column: str, count: int) -> list[int]:
-    """Ascending values of the column that open up to ``count`` ranges. The first is its least value."""
+    """Ascending values that open up to ``count`` ranges of the column. The first is its least value."""
+    return _starts(*rows.agg(F.min(column), _quantiles(column, count)).first())
+
+
+def _quantiles(column: str, count: int) -> Column:
     shares = _constants((part / count for part in range(count)), "double")
-    least, cuts = rows.agg(F.min(column), F.percentile_approx(column, shares, max(20 * count, 1000))).first()
-    return [] if least is None else sorted({least, *cuts[1:]})
+    return F.percentile_approx(column, shares, max(20 * count, 1000))
+
+
+def _starts(least: int | None, quantiles: Sequence[int]) -> list[int]:
+    return [] if least is None else sorted({least, *(cut for cut in quantiles[1:] if cut > least)})
 
 
 def range_number(value: Column, starts: Sequence[int]) -> Column:
@@ -37,12 +44,13 @@ def block_number(rows: DataFrame, column: str, block_rows: int) -> Column | None
     It is None if the rows make one block. The cuts are quantiles, and where a thousand of those
     are too few, the range between two of them is divided evenly.
     """
-    count, greatest = rows.agg(F.count(column), F.max(column)).first()
+    summary = F.count(column), F.min(column), F.max(column), _quantiles(column, _MOST_QUANTILES)
+    count, least, greatest, quantiles = rows.agg(*summary).first()
     blocks = math.ceil(count / block_rows)
     if blocks < 2:
         return None
     parts = math.ceil(blocks / _MOST_QUANTILES)
-    starts = range_starts(rows, column, math.ceil(blocks / parts))
+    starts = _starts(least, quantiles[:: max(_MOST_QUANTILES // blocks, 1)])
     spans = [max((stop - start) // parts, 1) for start, stop in pairwise([*starts, greatest])]
 
     def divided(number: Column) -> Column:
