@@ -8,12 +8,15 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 _PARALLEL_RENAMES = 8
+# The folders that ``materialize`` has made within the current step of a ``Succession``.
+_made: ContextVar[list[Location]] = ContextVar("made")
 
 
 class Location:
@@ -193,6 +196,29 @@ def _shared_root(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder, which outlives any executor."""
-    path = f"{scratch(rows.sparkSession, 'rows').path}/table"
+    folder = scratch(rows.sparkSession, "rows")
+    _made.get([]).append(folder)
+    path = f"{folder.path}/table"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Succession:
+    """Stored tables of which each replaces the one before, as in the passes of an iteration."""
+
+    def __init__(self) -> None:
+        self._current: list[Location] = []
+
+    def advance(self, compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Materialize ``compute(*arguments)``, then remove its intermediate tables and the previous result."""
+        made: list[Location] = []
+        outer = _made.set(made)
+        try:
+            result = materialize(compute(*arguments))
+        finally:
+            _made.reset(outer)
+        for folder in (*self._current, *made[:-1]):
+            folder._files.delete(folder._handle, True)
+        self._current = made[-1:]
+        _made.get([]).extend(self._current)
+        return result

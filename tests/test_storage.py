@@ -14,7 +14,7 @@ from feedloom.schemas import ARCHIVE_FIELDS
 from feedloom.sources import topics
 from feedloom.sources.database import DatabaseTable
 from feedloom.sources.keyed_table import KeyedTable, by_hash
-from feedloom.sources.locations import Entries, Location, scratch
+from feedloom.sources.locations import Entries, Location, Succession, materialize, scratch
 from feedloom.sources.topics import open_topic
 from feedloom.streaming import archive, market
 from feedloom.streaming.run import Run
@@ -41,6 +41,19 @@ def test_scratch_folders_lie_in_the_sessions_shared_folder(spark):
     assert folder.path.startswith(shared)
 
 
+def test_a_succession_keeps_only_its_latest_table_and_leaves_its_input(spark):
+    first, steps, made = materialize(spark.range(1)), Succession(), []
+
+    def step(rows):
+        made.append(materialize(rows.selectExpr("id + 1 AS id")))
+        return made[-1]
+
+    second = steps.advance(step, first)
+    third = steps.advance(step, second)
+    assert values(third.union(first), "id") == [2, 0]
+    assert not any(Location(spark, table.inputFiles()[0]).exists() for table in (*made, second))
+
+
 def test_fan_out_keeps_lookalike_and_hostile_names_apart(spark, tmp_path):
     # Made-up product names that would collide, escape or overflow if used as folder names.
     names = ["a-b", "A-B", "a/b", "a-b ", "../up", "_hidden", "Ö😀=*", "x" * 300]
