@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm import byte_pairs, decontamination, jaccard, language, personal_data
 from feedloom.llm.queries import byte_pair_vocabulary, read_corpus_table
-from feedloom.sources.locations import materialize
+from feedloom.sources.locations import Succession
 
 MIN_LANGUAGE_SCORE = 0.6
 
@@ -81,7 +81,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads its predecessor's result from the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Succession()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.advance(stage, spark, docs, sf_dir)
     return docs
