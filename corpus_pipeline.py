@@ -15,6 +15,8 @@ from feedloom.llm.queries import byte_pair_vocabulary, read_corpus_table
 from feedloom.sources.locations import Succession
 
 MIN_LANGUAGE_SCORE = 0.6
+# A text whose shortest code is longer than the text itself is in none of the learned languages.
+MAX_BITS_PER_BYTE = 8.0
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -29,7 +31,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     teaches nothing but is judged like any other, and repeated rows stay or go together.
     """
     identified = language.identify_language(_wrapped(docs), language.fit_languages(docs))
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") <= MAX_BITS_PER_BYTE)
+    return identified.where(is_clear).select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
