@@ -20,9 +20,10 @@ def corpus_dir(spark, tmp_path_factory):
 def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     clean, long = prose(200, 1), prose(100_000, 2)
     texts = [clean, long, None, "", "123 !", edited(clean, 2, 1), inserted(prose(200, 3), prose(40, 77), 1)]
-    docs = documents(spark, [*texts, "ba ce a@b.example di"], lang="xx", score="mine", spans="mine", row="mine")
+    texts += [f"{prose(30, 4)} a@b.example", "текст на другом языке"]
+    docs = documents(spark, texts, lang="xx", score="mine", spans="mine", row="mine")
     docs = docs.union(docs.where("doc_id = 0")).withColumn("n_chars", F.length("text").cast("bigint"))
-    docs = docs.withColumn("lang", F.when(F.col("doc_id") != 7, F.col("lang")))
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < 7, F.col("lang")))
     columns, kept = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -31,7 +32,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert kept == [[0, 0, 1, 5, 6, 7], [0, 1, 6, 7], [0, 1, 7], [0, 1, 7], [0, 1, 7]]
 
     spellings = {rank: token for token, rank in queries.byte_pair_vocabulary().ranks.items()}
-    for row, text in zip(by_id(docs), [clean, long, "ba ce [EMAIL] di"]):
+    for row, text in zip(by_id(docs), [clean, long, f"{prose(30, 4)} [EMAIL]"]):
         assert b"".join(map(spellings.get, row.token_ids)).decode() == row.text == text
         assert (row.n_chars, row.score, row.spans, row.row) == (len(text), "mine", "mine", "mine")
 
