@@ -21,7 +21,8 @@ from feedloom.llm import latent, tasks, words
 from feedloom.llm.ragged import Ragged
 from feedloom.sources.locations import materialize
 
-_QUERIES_PER_BLOCK = 512
+# Both sides of the search are taken in blocks whose product stays in the processor's cache.
+_PASSAGES_PER_BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ class Search:
 
     def __init__(self, benchmark: Benchmark, space: latent.LatentSpace):
         self._benchmark, self._space = benchmark, space
-        vectors = space.project(benchmark.passages)
+        vectors = space.project(space.terms.matrix(benchmark.passages))
         self._norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
         self._rulers = vectors / self._norms[:, None] ** 2
 
@@ -110,20 +111,25 @@ class Search:
         rules = self._benchmark.rules
         halves, owners = latent.cut_passages(texts, rules.passage_words // 2)
         starts = halves.offsets[:-1] - texts.offsets[owners]
-        vectors = self._space.project(halves)
-        # Projection is linear, so the overlapping passages are the sums of neighbouring halves.
-        last = np.flatnonzero(np.diff(owners))
-        alone = vectors[last]
-        vectors[:-1] += vectors[1:]
-        vectors[last] = alone
-        for first in range(0, len(self._rulers), _QUERIES_PER_BLOCK):
-            coverage = vectors @ self._rulers[first : first + _QUERIES_PER_BLOCK].T
+        matrix, continued = self._space.terms.matrix(halves), np.append(np.diff(owners) == 0, False)
+        for first in range(0, halves.rows, _PASSAGES_PER_BLOCK):
+            stop = min(first + _PASSAGES_PER_BLOCK, halves.rows)
+            # Projection is linear, so the overlapping passages are the sums of neighbouring halves.
+            parts = self._space.project(matrix.take(np.arange(first, stop + 1) % halves.rows))
+            vectors = parts[1:] * continued[first:stop, None].astype(np.float32)
+            vectors += parts[:-1]
+            for row, passage, cosine in self._close_pairs(vectors):
+                yield int(owners[first + row]), int(starts[first + row]), passage, cosine
+
+    def _close_pairs(self, vectors: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        rules = self._benchmark.rules
+        for first in range(0, len(self._rulers), _PASSAGES_PER_BLOCK):
+            coverage = vectors @ self._rulers[first : first + _PASSAGES_PER_BLOCK].T
             rows, columns = np.divmod(np.flatnonzero(coverage >= rules.min_coverage), coverage.shape[1])
             sought = first + columns
             cosines = coverage[rows, columns] * self._norms[sought] / np.linalg.norm(vectors[rows], axis=1)
             close = cosines >= rules.min_cosine
-            found = (owners[rows], starts[rows], sought, np.minimum(cosines, 1))
-            yield from zip(*(column[close].tolist() for column in found))
+            yield from zip(*(column[close].tolist() for column in (rows, sought, np.minimum(cosines, 1))))
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """The best confirmed candidate of each item in each text."""

@@ -91,8 +91,9 @@ class LatentSpace:
     terms: Terms
     term_vectors: np.ndarray
 
-    def project(self, passages: Ragged) -> np.ndarray:
-        return multiply(self.terms.matrix(passages), self.term_vectors)
+    def project(self, matrix: Ragged) -> np.ndarray:
+        """The latent vectors of rows of ``terms.matrix``."""
+        return multiply(matrix, self.term_vectors)
 
 
 def fit_space(

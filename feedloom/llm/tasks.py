@@ -22,6 +22,7 @@ from feedloom.sources.locations import scratch
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 _STRIPE_VALUES = 1 << 14
 _TASKS_PER_SUM = 1024
 
@@ -31,6 +32,16 @@ _supplied = weakref.WeakSet()
 _supplying = threading.Lock()
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Make sure that workers have the code, and get small batches unless the session has set their size.
+
+    Spark's own batches hold tens of megabytes of text, for which every task allocates several buffers anew.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _supply_library(spark)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need not be installed there."""
     package = Path(feedloom.__file__).parent
@@ -85,7 +96,7 @@ def with_fields(
 
     Only that column travels to Python, so Spark still prunes the others.
     """
-    _supply_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     layout = to_arrow_schema(schema)
 
@@ -105,7 +116,7 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows with the columns ``fields``."""
-    _supply_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     layout = to_arrow_schema(schema)
     return rows.mapInArrow(lambda batches: (_batch(made, layout) for made in compute(batches)), schema)

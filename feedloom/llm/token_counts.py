@@ -96,4 +96,4 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str], text_col: str = "text")
         return [uses.reduce(np.take(column, uses.values)) for column in measures.T]
 
     fields = "n_words bigint, n_tokens bigint, n_unknown bigint"
-    return tasks.with_fields(docs, tasks.whole_text(text_col), count, fields, 8 * tasks.SLICE_BYTES)
+    return tasks.with_fields(docs, tasks.whole_text(text_col), count, fields, 4 * tasks.SLICE_BYTES)
