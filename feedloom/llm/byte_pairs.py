@@ -24,8 +24,7 @@ from feedloom.llm.ragged import Ragged, offsets_of, spans
 from feedloom.llm.splitting import split_words
 
 _REMEMBERED_BYTES = 1 << 23
-_TEXT_BYTES_AT_ONCE = 1 << 21
-_MERGED_BYTES_AT_ONCE = 1 << 18
+_MERGED_BYTES_AT_ONCE = 1 << 17
 _DECODED_TOKENS_AT_ONCE = 1 << 18
 # Each step of the recursion rewrites a word's rows, so its cost is the square of the word's length.
 _LONGEST_RECURSION = 256
@@ -208,7 +207,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
         return ids.to_arrow(), ids.lengths
 
     fields = "token_ids array<int>, n_tokens bigint"
-    return tasks.with_fields(docs, tasks.whole_text(text_col), compute, fields, _TEXT_BYTES_AT_ONCE)
+    return tasks.with_fields(docs, tasks.whole_text(text_col), compute, fields)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -236,4 +235,4 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text")
         return _packed(ids), ids.lengths, codec.decode(ids)
 
     fields = "packed_ids binary, n_tokens bigint, decoded binary"
-    return tasks.with_fields(docs, tasks.whole_text(text_col), compute, fields, _TEXT_BYTES_AT_ONCE)
+    return tasks.with_fields(docs, tasks.whole_text(text_col), compute, fields)

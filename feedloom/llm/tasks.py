@@ -101,6 +101,8 @@ def with_fields(
     layout = to_arrow_schema(schema)
 
     def derive(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A worker serves one operator after another, and would keep the peak memory of each.
+        pa.default_memory_pool().release_unused()
         for values in batches:
             for part in slices(values, slice_bytes):
                 yield _batch(compute(values[part]), layout).to_struct_array()
