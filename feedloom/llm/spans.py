@@ -3,6 +3,7 @@
 Positions count code points from 0, and the end is exclusive.
 """
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -82,7 +83,8 @@ def masked(text: Column, spans: Column) -> Column:
 
     def mask_one(so_far: Column, one: Column) -> Column:
         rest, position = so_far["rest"], so_far["position"]
-        piece = F.concat(F.left(rest, one["start"] - position), F.lit("["), F.upper(one["kind"]), F.lit("]"))
+        kind = F.translate(one["kind"], string.ascii_lowercase, string.ascii_uppercase)
+        piece = F.concat(F.left(rest, one["start"] - position), F.lit("["), kind, F.lit("]"))
         reached = F.greatest(position, one["end"])
         done = F.concat_ws("", so_far["done"], F.when(one["start"] >= position, piece))
         return state(done, F.substr(rest, reached - position + 1), reached)
