@@ -80,7 +80,7 @@ class KeyedTable:
         return self._read(partitions, lambda rows: rows)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows that match one of ``keys`` in all its columns, which must determine the partition.
+        """The rows that match one of ``keys``, whose columns must be key columns that fix the partition.
 
         Only the partitions of these keys are opened, and only the matching rows are resolved.
         """

@@ -170,7 +170,7 @@ def test_small_merges_rewrite_neither_other_partitions_nor_a_large_part(spark, c
         table.merge(writes(spark, range(5, 6), seq))
     assert len(first_files) == 3
     assert len(set(table.read().inputFiles()) ^ first_files) == 1
-    near = table.read_keys(writes(spark, range(5, 6), 0))
+    near = table.read_keys(writes(spark, range(5, 6), 0).select("key"))
     assert (len(near.inputFiles()), values(near, "seq")) == (2, [4])
 
     table.compact()
