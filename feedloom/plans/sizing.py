@@ -17,7 +17,7 @@ DEFAULTS = {
     "spark.feedloom.widePartitions": 256,
 }
 
-_PAYLOAD_BYTES_PER_TASK = 256 << 10
+_PAYLOAD_BYTES_PER_TASK = 100 << 10
 _LEAST_SPLIT_BYTES = 4 << 20
 
 
