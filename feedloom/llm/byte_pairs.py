@@ -24,8 +24,8 @@ from feedloom.llm.ragged import Ragged, offsets_of, spans
 from feedloom.llm.splitting import split_words
 
 _REMEMBERED_BYTES = 1 << 23
-_MERGED_BYTES_AT_ONCE = 1 << 17
-_DECODED_TOKENS_AT_ONCE = 1 << 18
+_MERGED_BYTES_AT_ONCE = 1 << 16
+_DECODED_TOKENS_AT_ONCE = 1 << 17
 # Each step of the recursion rewrites a word's rows, so its cost is the square of the word's length.
 _LONGEST_RECURSION = 256
 
@@ -155,12 +155,17 @@ class _Codec:
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget_words()
         (words, offsets), known = split_words(texts), self._tokens
-        # Words are numbered as they first appear, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = self._merge(numbered.dictionary[known.rows :])
-        self._words = numbered.dictionary
+        coded = words.dictionary_encode()
+        # Looking the known words up among these, rather than these among them, keeps the hash table small.
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unseen = coded.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = known.rows + np.arange(len(unseen))
+        new = self._merge(unseen)
+        self._words = pa.concat_arrays([self._words, unseen])
         self._tokens = Ragged(np.append(known.values, new.values), offsets_of(np.append(known.lengths, new.lengths)))
-        return Ragged(numbered.indices.to_numpy()[known.rows :], offsets).expand(self._tokens)
+        return Ragged(numbers[coded.indices.to_numpy()], offsets).expand(self._tokens)
 
     def decode(self, ids: Ragged) -> list[bytes | None]:
         owners, parts, known = ids.owners.astype(np.int32), [[] for _ in range(ids.rows)], np.zeros(ids.rows, int)
