@@ -19,8 +19,8 @@ from feedloom.llm import words
 from feedloom.llm.ragged import Ragged, offsets_of, opens_run, spans
 
 COUNTERS = 1 << 20
-# In place of a fragment's number, this marks the list of the earlier groups that a set belongs to.
-EARLIER_GROUPS = -1
+# In place of a fragment's number, this marks the list of a set's core and its earlier groups.
+MET_BEFORE = -1
 _DENSE_CELLS = 1 << 22
 
 
@@ -142,7 +142,7 @@ def link_tile(segments: Iterable[Segment], threshold: Fraction) -> Iterator[tupl
 
     Segments arrive ordered by fragment and digest. Each linked set yields its digest and first id,
     the smallest id that it reaches within the tile, and the number of documents it links with here.
-    A pair that shares an earlier group is left to that group.
+    A pair that shares a core or an earlier group is counted there instead.
     """
     fragments = (
         [next(repeats) for _, repeats in groupby(fragment, attrgetter("digest"))]

@@ -6,10 +6,12 @@ need counting: sets that link agree completely in some fragment of a fine cut (D
 
 1. Equal sets are merged, so any number of copies costs as much as one.
 2. Sets that share a fine segment are gathered in groups. Only hashes of segments are shuffled.
-3. A group is divided into blocks, and each pair of blocks is a tile, so no group burdens one task.
-4. A tile receives its sets' segments fragment by fragment and sums their partial overlaps. It emits
+3. The sets close to the centre of a large group all link (``cores``), which needs no counting.
+4. A group is divided into blocks, and each pair of blocks is a tile, so no group burdens one task.
+   Two blocks of one core make no tile, so lightly edited copies cost linear time, however many.
+5. A tile receives its sets' segments fragment by fragment and sums their partial overlaps. It emits
    a spanning forest and link counts, never its pairs.
-5. The forests are joined into components.
+6. The forests and cores are joined into components.
 """
 
 from collections.abc import Iterator
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.columns import spare_name
-from feedloom.llm import fragments, tasks
+from feedloom.llm import cores, fragments, tasks
 from feedloom.llm.components import smallest_reachable
 from feedloom.plans import sizing
 from feedloom.plans.joins import join_facts, join_spread
@@ -72,20 +74,48 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
     return join_spread(led, merged, ["leader"], ["id"]).select("id", "group")
 
 
-def _memberships(sets: DataFrame, distinct_sets: DataFrame, block_sets: int) -> DataFrame:
-    """The distinct sets that have a candidate, with their ``groups`` and how each is divided."""
-    groups = _candidate_groups(sets).withColumnRenamed("id", "first_id")
-    members = materialize(groups.join(distinct_sets, "first_id").distinct())
-    shingles_per_block = F.least(F.count("*"), F.lit(block_sets)) * F.max("size")
-    shapes = members.groupBy("group").agg(
-        F.count("*").alias("sets"),
-        F.ceil(F.count("*") / block_sets).alias("blocks"),
+def _central_sets(texts: DataFrame, members: DataFrame, width: int, threshold: Fraction, block_sets: int) -> DataFrame:
+    """``digest`` and ``core`` of the sets in the cores of all groups that fill more than one block."""
+
+    def shingled(values: pa.Array) -> tasks.Columns:
+        sets = fragments.shingle_sets(values, width)
+        return fragments.digests(sets), sets._replace(values=sets.values.view(np.int64)).to_arrow()
+
+    large = members.groupBy("group").agg(F.count("*").alias("sets")).where(F.col("sets") > block_sets)
+    crowded = join_spread(members, large, ["group"], ["digest"]).groupBy(F.col("first_id").alias("id"), "digest")
+    crowded = materialize(crowded.agg(F.collect_list(F.struct("group", "sets")).alias("groups")))
+    rows = join_facts(texts, crowded, ["id"], ["id"])
+    rows = tasks.with_fields(rows, F.col("text"), shingled, "own_digest binary, shingles array<bigint>")
+    rows = materialize(rows.where("own_digest = digest").select("digest", "shingles", "groups"))
+    return cores.find_cores(rows.select("digest", "shingles", F.inline("groups")), threshold)
+
+
+def _memberships(members: DataFrame, block_sets: int) -> DataFrame:
+    """The distinct sets that have a candidate outside their core, with their ``groups`` and how each is divided.
+
+    The first ``open_blocks`` of a group meet all its blocks. The others hold its largest core, if that
+    fills more than one block, and meet only the open ones.
+    """
+    parts = members.groupBy("group", "core").agg(F.count("*").alias("sets"), F.max("size").alias("size"))
+    main = F.max(F.when(F.col("core").isNotNull() & (F.col("sets") > block_sets), F.struct("sets", "core")))
+    settled = F.coalesce(main["sets"], F.lit(0))
+    open_blocks = F.ceil((F.sum("sets") - settled) / block_sets)
+    shingles_per_block = F.least(F.sum("sets"), F.lit(block_sets)) * F.max("size")
+    shapes = parts.groupBy("group").agg(
+        F.sum("sets").alias("all_sets"),
+        main["core"].alias("main_core"),
+        open_blocks.alias("open_blocks"),
+        (open_blocks + F.ceil(settled / block_sets)).alias("blocks"),
         F.greatest(F.ceil(shingles_per_block / _SHINGLES_PER_FRAGMENT), F.lit(_LEAST_FRAGMENTS)).alias("cuts"),
     )
+    is_settled, dealt, opened = F.col("core") == F.col("main_core"), F.xxhash64("digest"), F.col("open_blocks")
+    block = F.when(is_settled, opened + F.pmod(dealt, F.col("blocks") - opened)).otherwise(F.pmod(dealt, opened))
+    partners = F.when(is_settled, opened).otherwise(F.col("blocks"))
+    place = F.struct("group", block.alias("block"), partners.alias("partners"), "cuts")
     return (
-        join_spread(members, shapes.where("sets > 1"), ["group"], ["digest"])
-        .groupBy(*distinct_sets.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("group", "blocks", "cuts"))).alias("groups"))
+        join_spread(members, shapes.where("all_sets > 1 AND open_blocks > 0"), ["group"], ["digest"])
+        .groupBy("digest", "size", "first_id", "copies", "core")
+        .agg(F.sort_array(F.collect_list(place)).alias("groups"))
     )
 
 
@@ -103,21 +133,21 @@ def _segments(texts: DataFrame, memberships: DataFrame, width: int) -> DataFrame
                 yield list(zip(*rows))
 
     members = join_facts(texts.withColumnRenamed("id", "first_id"), memberships, ["first_id"], ["first_id"])
-    fields = "group long, blocks long, fragment int, digest binary, first_id long, copies long, size long"
+    fields = "group long, block long, partners long, fragment int, digest binary, first_id long, copies long, size long"
     segments = tasks.map_partitions(members, cut, f"{fields}, shingles binary")
-    segments = segments.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-    segments = segments.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    segments = segments.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tiled = segments.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
     return tiled.select(*fragments.Segment._fields)
 
 
 def _member_segments(member: dict, shingles: np.ndarray) -> Iterator[tuple]:
     facts = member["digest"], member["first_id"], member["copies"], member["size"]
-    names = np.array([group["group"] for group in member["groups"]], np.int64)
-    for place, group in enumerate(member["groups"]):
-        parts = [names[:place], *fragments.cut(shingles, group["cuts"])]
-        for fragment, part in enumerate(parts, fragments.EARLIER_GROUPS):
-            yield group["group"], group["blocks"], fragment, *facts, part.tobytes()
+    met = [] if member["core"] is None else [member["core"]]
+    for group in member["groups"]:
+        parts = [np.unique(np.array(met, np.int64)), *fragments.cut(shingles, group["cuts"])]
+        for fragment, part in enumerate(parts, fragments.MET_BEFORE):
+            yield group["group"], group["block"], group["partners"], fragment, *facts, part.tobytes()
+        met.append(group["group"])
 
 
 def _link_tiles(segments: DataFrame, threshold: Fraction) -> DataFrame:
@@ -164,8 +194,12 @@ def jaccard_components(
     copies = F.min("id").alias("first_id"), F.count_distinct("id").alias("copies")
     distinct_sets = materialize(sets.groupBy("digest", "size").agg(*copies))
 
-    memberships = materialize(_memberships(sets, distinct_sets, block_sets))
-    forests = materialize(_link_tiles(_segments(texts, memberships, shingle_words), exact))
+    groups = _candidate_groups(sets).withColumnRenamed("id", "first_id")
+    members = materialize(groups.join(distinct_sets, "first_id").distinct())
+    central = materialize(_central_sets(texts, members, shingle_words, exact, block_sets))
+    memberships = materialize(_memberships(members.join(central, "digest", "left"), block_sets))
+    counted = _link_tiles(_segments(texts, memberships, shingle_words), exact)
+    forests = materialize(counted.unionByName(cores.core_links(distinct_sets.join(central, "digest"))))
     roots = smallest_reachable(forests, "first_id", "reached").withColumnRenamed("node", "first_id")
     linked = (
         distinct_sets.join(forests.groupBy("digest").agg(F.sum("links").alias("links")), "digest", "left")

@@ -3,14 +3,14 @@
 import random
 import re
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedloom.llm import fragments, jaccard, queries
+from feedloom.llm import cores, fragments, jaccard, queries
 from feedloom.llm.components import smallest_reachable
 from feedloom.llm.ragged import Ragged, offsets_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
@@ -60,6 +60,23 @@ def test_classes_and_link_counts_are_those_of_all_pairs(spark, configure, width,
     assert list(map(tuple, by_id(found))) == all_pairs(dict(enumerate(texts)), width, Fraction(threshold))
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+def test_a_set_is_central_exactly_if_it_would_link_with_one_that_differs_as_much_elsewhere(threshold):
+    for centre, lacking, added in product(range(30, 90), range(15), range(15)):
+        central = cores.is_central(centre - lacking, centre - lacking + added, centre, threshold)
+        assert central == (Fraction(centre - 2 * lacking, centre + 2 * added) >= threshold)
+
+
+def test_lightly_edited_copies_are_compared_only_with_the_texts_outside_their_core(spark, monkeypatch):
+    tiled, link_tiles = [], jaccard._link_tiles
+    monkeypatch.setattr(jaccard, "_link_tiles", lambda rows, limit: tiled.append(rows) or link_tiles(rows, limit))
+    copies = [edited(prose(200, 1), 1, seed) for seed in range(400)]
+    texts = [*(edited(prose(200, 1), 4, seed) for seed in range(400, 406)), *copies, *copies[:9]]
+    found = jaccard.jaccard_components(documents(spark, texts), block_sets=8)
+    assert list(map(tuple, by_id(found))) == all_pairs(dict(enumerate(texts)), 5, Fraction(4, 5))
+    assert {row.left for row in tiled[0].select("left").distinct().collect()} == {0}
+
+
 def test_one_document_per_group_stays_with_repeated_rows_null_ids_and_very_long_texts(spark):
     long = prose(150_000, 1)
     rows = [(7, long), (3, edited(long, 500, 1)), (5, "twice"), (5, "twice"), (6, "twice"), (None, "twice")]
