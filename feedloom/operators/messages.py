@@ -13,6 +13,8 @@ from feedloom.plans.ordered import number_rows, position_block
 from feedloom.schemas import ARCHIVE_FIELDS, ddl, texts
 
 EPOCH_MEMBER = "time_epoch_ms"
+# A message with its payload takes about as much room as this many ticks.
+_MESSAGE_WEIGHT = 8
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -63,14 +65,15 @@ def with_topic_offsets(messages: DataFrame, earlier: DataFrame | None = None) ->
     ``earlier`` tells how many ``messages`` each topic had before these. It leads each topic as one
     row that counts for them all.
     """
-    rows = messages.withColumn("_range", position_block(messages, "msg_id"))
+    block = position_block(messages, "msg_id", _MESSAGE_WEIGHT)
+    rows = messages.withColumn("_range", block.number)
     if earlier is None:
         rows = rows.withColumn("messages", F.lit(None).cast("bigint"))
     else:
         rows = rows.unionByName(earlier.withColumn("_range", F.lit(-1)), allowMissingColumns=True)
     step = F.coalesce("messages", F.lit(1))
-    counted = number_rows(rows, "_count", ["topic"], ["msg_id"], F.col("_range"), step).where("messages IS NULL")
-    return counted.select(*messages.columns, (F.col("_count") - 1).alias("topic_offset"))
+    counted = number_rows(rows, "_count", ["topic"], ["msg_id"], block._replace(number=F.col("_range")), step)
+    return counted.where("messages IS NULL").select(*messages.columns, (F.col("_count") - 1).alias("topic_offset"))
 
 
 def route_by_product(messages: DataFrame, fallback: str = "unknown-ticker") -> DataFrame:

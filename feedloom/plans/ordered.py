@@ -6,8 +6,10 @@ summary of each block on to the blocks after it. The results equal those of the
 On a wide cluster the blocks are grouped once more, so that not even their summaries meet in one task.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,18 +20,31 @@ from feedloom.sources.locations import materialize
 _BLOCKS_PER_GROUP = 4096
 
 
-def position_block(rows: DataFrame, position: str) -> Column:
-    """The number of the block that each row falls in. Blocks hold similar numbers of rows."""
-    block = _blocks(rows, position)
-    return F.lit(0) if block is None else block
+class Blocks(NamedTuple):
+    """The ``number`` of each row's block, how many blocks there are, and the tasks that they need."""
 
+    number: Column
+    length: int = 1
+    tasks: int | None = None
 
-def _blocks(rows: DataFrame, position: str, widen: int = 1) -> Column | None:
+
+def position_block(rows: DataFrame, position: str, weight: int = 1) -> Blocks:
+    """The block that each row falls in. Blocks hold similar numbers of rows.
+
+    A row counts as ``weight`` narrow ones, so wide rows get shorter blocks and more tasks.
+    """
+    return _blocks(rows, position, weight) or Blocks(F.lit(0))
+
+
+def _blocks(rows: DataFrame, position: str, weight: int = 1) -> Blocks | None:
     """Cut at quantiles of the positions. Rows of fewer bytes than a block has rows are not even counted."""
-    block_rows = sizing.size(rows, "blockRows") * widen
+    block_rows = max(sizing.size(rows, "blockRows") // weight, 1)
     if sizing.estimated_bytes(rows.select(position)) <= block_rows:
         return None
-    return ranges.block_number(rows, position, block_rows)
+    if (cut := ranges.block_number(rows, position, block_rows)) is None:
+        return None
+    number, length = cut
+    return Blocks(number, length, sizing.tasks_for(rows, length * block_rows * weight))
 
 
 def with_history(
@@ -49,18 +64,18 @@ def with_history(
     Most rows find their history inside their own block. The first rows of a block do not, so they
     are computed in a coarser pass that sees only the first and last ``depth`` rows of each block.
     """
-    # A deep history gets longer blocks, to keep the edges a small part of them.
-    block = _blocks(rows, position, widen=1 + depth // 32)
-    passes = [] if block is None else [block]
+    finest = _blocks(rows, position)
+    passes, tasks = ([finest], finest.tasks) if finest else ([], None)
     if passes and sizing.is_wide(rows):
-        passes.append(F.expr(f"_block div {_BLOCKS_PER_GROUP}"))
+        groups = math.ceil(finest.length / _BLOCKS_PER_GROUP)
+        passes.append(Blocks(F.expr(f"_block div {_BLOCKS_PER_GROUP}"), groups, tasks))
     has_history = F.col("_place") > depth
     # A row is due until a pass has computed it. After that it only serves as history.
     rows = rows.withColumn("_due", F.lit(True))
     finished = []
     for block in passes:
-        window = Window.partitionBy(key, "_block").orderBy(position)
-        rows = rows.withColumn("_block", block)
+        window = Window.partitionBy(key, "_block", "_task").orderBy(position)
+        rows = _dealt_by_block(rows, key, block)
         rows = rows.withColumn("_place", F.row_number().over(window))
         finished.append(compute(rows, window).where(has_history))
         rows = (
@@ -70,9 +85,20 @@ def with_history(
             .drop("_at_end")
         )
     window = Window.partitionBy(key).orderBy(position)
+    rows = sizing.deal(rows, tasks, key)
     rest = compute(rows.withColumn("_place", F.row_number().over(window)), window)
     finished.append(rest if keep_warmup else rest.where(has_history))
-    return reduce(DataFrame.unionByName, finished).where("_due").drop("_due", "_block", "_place")
+    return reduce(DataFrame.unionByName, finished).where("_due").drop("_due", "_block", "_task", "_place")
+
+
+def _dealt_by_block(rows: DataFrame, key: str, block: Blocks) -> DataFrame:
+    """Add ``_block`` and ``_task``. Blocks take the tasks in turn, so those of a hot key do not pile up in one."""
+    rows = rows.withColumn("_block", block.number)
+    if not block.tasks:
+        return rows.withColumn("_task", F.lit(0))
+    each = max(block.tasks // block.length, 1)
+    task = F.col("_block") * each + F.pmod(F.xxhash64(key), F.lit(each))
+    return rows.withColumn("_task", F.pmod(task, F.lit(block.tasks)).cast("int")).repartitionById(block.tasks, "_task")
 
 
 def with_lags(rows: DataFrame, window: WindowSpec, name: str, count: int) -> DataFrame:
@@ -91,7 +117,7 @@ def number_rows(
     name: str,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
+    block: Blocks | Column,
     step: Column | None = None,
     total: str | None = None,
     limit: int | None = None,
@@ -103,7 +129,8 @@ def number_rows(
     rows up to that number are returned, and later blocks are dropped early.
     """
     step = F.lit(1) if step is None else step
-    rows = rows.withColumn("_block", block)
+    block = block if isinstance(block, Blocks) else Blocks(block)
+    rows = rows.withColumn("_block", block.number)
     blocks = _block_summaries(rows, keys, F.sum, step).fillna({"_earlier": 0})
     if total:
         totals = blocks.groupBy(*keys).agg(F.max(F.col("_earlier") + F.col("_own")).alias(total))
@@ -112,7 +139,7 @@ def number_rows(
         blocks = materialize(blocks.where(F.col("_earlier") < limit))
         if sizing.fits_broadcast(blocks):
             rows = rows.join(F.broadcast(blocks), [*keys, "_block"], "left_semi")
-    rows, so_far = _join_summaries(rows, blocks, keys, order)
+    rows, so_far = _join_summaries(rows, blocks, keys, order, block.tasks)
     rows = rows.withColumn(name, F.col("_earlier") + F.sum(step).over(so_far))
     if limit is not None:
         rows = rows.where(F.col(name) <= limit)
@@ -133,8 +160,9 @@ def number_sorted(
 
 def running_max(rows: DataFrame, name: str, value: Column, position: str = "seq") -> DataFrame:
     """Add the greatest ``value`` among all rows up to and including each one."""
-    rows = rows.withColumn("_block", position_block(rows, position))
-    rows, so_far = _join_summaries(rows, _block_summaries(rows, [], F.max, value), [], [position])
+    block = position_block(rows, position)
+    rows = rows.withColumn("_block", block.number)
+    rows, so_far = _join_summaries(rows, _block_summaries(rows, [], F.max, value), [], [position], block.tasks)
     greatest = F.greatest("_earlier", F.max(value).over(so_far))
     return rows.withColumn(name, greatest).drop("_block", "_own", "_earlier")
 
@@ -163,9 +191,9 @@ def _block_summaries(
 
 
 def _join_summaries(
-    rows: DataFrame, blocks: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame, blocks: DataFrame, keys: Sequence[str], order: Sequence[Column | str], tasks: int | None
 ) -> tuple[DataFrame, WindowSpec]:
     """The rows with their block's summary, and a running window that reuses the join's shuffle."""
     cell = [*keys, "_block"]
     so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.join(blocks.hint("shuffle_hash"), cell), so_far
+    return sizing.deal(rows, tasks, *cell).join(blocks.hint("shuffle_hash"), cell), so_far

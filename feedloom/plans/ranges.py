@@ -38,8 +38,8 @@ def range_number(value: Column, starts: Sequence[int]) -> Column:
     return F.aggregate(_constants(steps, "int"), F.lit(0), advance)
 
 
-def block_number(rows: DataFrame, column: str, block_rows: int) -> Column | None:
-    """A number that never falls along the column and changes about every ``block_rows`` rows.
+def block_number(rows: DataFrame, column: str, block_rows: int) -> tuple[Column, int] | None:
+    """A number that never falls along the column and changes about every ``block_rows`` rows, and its bound.
 
     It is None if the rows make one block. The cuts are quantiles, and where a thousand of those
     are too few, the range between two of them is divided evenly.
@@ -59,7 +59,7 @@ def block_number(rows: DataFrame, column: str, block_rows: int) -> Column | None
         return number.cast("bigint") * parts + F.least(part, F.lit(parts - 1))
 
     number = range_number(F.col(column), starts)
-    return let(number, divided) if parts > 1 else number
+    return (let(number, divided) if parts > 1 else number), len(starts) * parts
 
 
 def _constants(values: Iterable[float], kind: str = "bigint") -> Column:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 DEFAULTS = {
     # Rows, of all keys together, in one block of a series.
@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.feedloom.shardRows": 100_000,
     # Hash partitions of a new keyed table, which keeps that number for good.
     "spark.feedloom.storeBuckets": 8,
+    # Narrow rows, such as ticks, that a task sorts or groups on average.
+    "spark.feedloom.taskRows": 1 << 19,
     # Shuffle partitions beyond which partial results are gathered in two stages instead of one.
     "spark.feedloom.widePartitions": 256,
 }
@@ -39,6 +41,17 @@ def is_wide(rows: DataFrame) -> bool:
     return shuffle_partitions(rows) > size(rows, "widePartitions")
 
 
+def tasks_for(rows: DataFrame, count: int) -> int | None:
+    """How many tasks share ``count`` narrow rows; None if they are few enough for one."""
+    needed = math.ceil(count / size(rows, "taskRows"))
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+
+
+def deal(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Shuffle rows by keys for a step whose tasks would grow with the input under the session's partitions."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def fits_broadcast(narrow_rows: DataFrame) -> bool:
     """Count rows of a few small columns, and tell whether every executor can be sent them all."""
     return narrow_rows.count() <= size(narrow_rows, "broadcastRows")

@@ -1,6 +1,7 @@
 """Jobs that carry messages from topic to topic. Those that feed series jobs keep the log's order."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators import messages
 from feedloom.schemas import MESSAGE_FIELDS, RAW_MESSAGE, ddl
-from feedloom.sources.topics import open_topic
+from feedloom.sources.topics import KafkaTopic, open_topic
 from feedloom.streaming.run import Batch, Run, append_files, cached, print_lines
 from feedloom.streaming.series import Handover
 
@@ -57,11 +58,14 @@ def consume_topics(
     ``topic_offset`` counts the messages delivered earlier from the same topic, and ``piece_no`` the
     pieces, whose size the run's ``batch_rows`` bounds.
     """
-    addresses = [open_topic(spark, source).address_of(name) for name in dict.fromkeys(names)] or [source]
+    topics = open_topic(spark, source)
+    addresses = [topics.address_of(name) for name in dict.fromkeys(names)] or [source]
     delivered = Handover(spark, run, "delivered")
+    # Files are counted without reading their payloads, whereas a broker would send those again.
+    held = cached if isinstance(topics, KafkaTopic) else nullcontext
 
     def on_batch(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.fillna({"topic": ""})) as piece:
+        with held(rows.fillna({"topic": ""})) as piece:
             counts = piece.groupBy("topic").agg(F.count("*").alias("messages"))
             earlier = delivered.take(batch, counts.schema)
             numbered = messages.with_topic_offsets(piece, earlier)

@@ -150,6 +150,18 @@ def test_named_topics_are_consumed_in_bounded_pieces_with_gapless_offsets(spark)
     assert max(pieces.values()) <= 6
 
 
+def test_a_busy_topic_is_delivered_by_many_tasks_however_few_partitions_the_session_has(spark, configure):
+    configure({"spark.feedloom.blockRows": 800, "spark.feedloom.taskRows": 800, "spark.sql.shuffle.partitions": 2})
+    work = Workspace(spark)
+    sent = messages(spark, [frame(ticker(price=str(n))) for n in range(3000)]).selectExpr("*", "'A' AS topic")
+    open_topic(spark, work / "topics").fan_out(sent, "all")
+    transport.consume_topics(spark, work / "topics", work / "out", work.run(batch_rows=2000)).awaitTermination()
+    delivered = work.rows("out", transport.DELIVERED_MESSAGE)
+    assert values(delivered, "topic_offset", "payload", order="msg_id") == values(sent, "msg_id", "payload")
+    assert set(values(delivered, "piece_no")) == {0, 1}
+    assert max(Counter(values(delivered, "input_file_name()")).values()) <= 500
+
+
 def test_live_prices_follow_a_replay_of_several_files_whose_positions_they_share(spark, tmp_path):
     work = Workspace(spark)
     for name, prices in [("a", [1, 2]), ("b", range(3, 40)), ("c", [40])]:
