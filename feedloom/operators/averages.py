@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import floor_to
 from feedloom.functions.times import millis
+from feedloom.plans import sizing
 
 WINDOW_SUMS = "product_id string, window_end bigint, total double, ticks bigint"
+# Long enough that few shares reach into two stretches.
+_SIZES_PER_STRETCH = 32
 
 
 @dataclass(frozen=True)
@@ -34,13 +37,21 @@ FIVE_SECONDS = Windows()
 
 def moving_average(ticks: DataFrame, windows: Windows = FIVE_SECONDS) -> DataFrame:
     """One row per product and window with a tick; ``window_end`` is in epoch milliseconds."""
-    return means(add_up(window_shares(ticks, windows)), windows)
+    tasks = tasks_for(ticks)
+    return means(add_up(window_shares(ticks, windows, tasks=tasks), windows, tasks), windows)
+
+
+def tasks_for(ticks: DataFrame) -> int | None:
+    """The tasks that the windows of these ticks need. Fewer bytes than a task has rows are not even counted."""
+    if sizing.estimated_bytes(ticks) <= sizing.size(ticks, "taskRows"):
+        return None
+    return sizing.tasks_for(ticks, ticks.count())
 
 
 def window_shares(
-    ticks: DataFrame, windows: Windows, closed_until: Column | None = None
+    ticks: DataFrame, windows: Windows, closed_until: Column | None = None, tasks: int | None = None
 ) -> DataFrame:
-    """What the ticks add to each window, as rows of ``WINDOW_SUMS`` still to be added up.
+    """What the ticks add, as ``total`` and ``ticks``, to each window from ``first_end`` to ``last_end``.
 
     A tick adds nothing to windows that end at or before its ``closed_until``. Ticks with the same
     windows are summed before they are copied to each of them.
@@ -48,17 +59,34 @@ def window_shares(
     size, slide = millis(windows.size), millis(windows.slide)
     start = floor_to(F.unix_millis("ts"), slide)
     open_after = start if closed_until is None else F.greatest(start, floor_to(closed_until, slide))
-    slices = ticks.groupBy(
-        "product_id", (open_after + slide).alias("first_end"), (start + size).alias("last_end")
-    ).agg(F.sum("price").alias("total"), F.count("*").alias("ticks"))
-    ends = f"explode(sequence(first_end, last_end, {slide}L)) AS window_end"
-    return slices.where("first_end <= last_end").selectExpr("product_id", ends, "total", "ticks")
+    # Each input partition has sums of its own, so that a burst within one slide is not left to one task.
+    part = {"part": F.spark_partition_id()} if tasks else {}
+    ends = (open_after + slide).alias("first_end"), (start + size).alias("last_end")
+    spans = ticks.select("product_id", *ends, "price").withColumns(part)
+    keys = ("product_id", "first_end", "last_end", *part)
+    sums = F.sum("price").alias("total"), F.count("*").alias("ticks")
+    return sizing.deal(spans, tasks, *keys).groupBy(*keys).agg(*sums).where("first_end <= last_end").drop("part")
+
 
+def as_shares(sums: DataFrame) -> DataFrame:
+    """Rows of ``WINDOW_SUMS`` as shares of one window each, so that more can be added to them."""
+    return sums.selectExpr("product_id", "window_end AS first_end", "window_end AS last_end", "total", "ticks")
 
-def add_up(shares: DataFrame) -> DataFrame:
-    """One row of ``WINDOW_SUMS`` per product and window."""
-    return shares.groupBy("product_id", "window_end").agg(
-        F.sum("total").alias("total"), F.sum("ticks").alias("ticks")
+
+def add_up(shares: DataFrame, windows: Windows, tasks: int | None = None) -> DataFrame:
+    """One row of ``WINDOW_SUMS`` per product and window.
+
+    A share travels to the one or two stretches of time that it reaches, and is copied to its windows there.
+    """
+    slide, length = millis(windows.slide), millis(windows.size) * _SIZES_PER_STRETCH
+    reached = F.sequence(floor_to(F.col("first_end"), length), floor_to(F.col("last_end"), length), F.lit(length))
+    stretches = sizing.deal(shares.withColumn("stretch", F.explode(reached)), tasks, "product_id", "stretch")
+    ends = f"sequence(greatest(first_end, stretch), least(last_end, stretch + {length - slide}L), {slide}L)"
+    return (
+        stretches.withColumn("window_end", F.explode(F.expr(ends)))
+        .groupBy("product_id", "stretch", "window_end")
+        .agg(F.sum("total").alias("total"), F.sum("ticks").alias("ticks"))
+        .drop("stretch")
     )
 
 

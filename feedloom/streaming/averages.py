@@ -44,11 +44,12 @@ def publish_moving_average(
         closed_before = F.lit(_closed_until(earlier)).cast("bigint")
         with cached(_ticks(frames)) as ticks:
             closed = F.greatest(closed_before, F.unix_millis("clock") - grace)
-            shares = averages.window_shares(with_stream_clock(ticks), windows, closed)
+            tasks = averages.tasks_for(ticks)
+            shares = averages.window_shares(with_stream_clock(ticks), windows, closed, tasks)
             if earlier is not None:
-                shares = shares.unionByName(earlier.where("ticks > 0"))
+                shares = shares.unionByName(averages.as_shares(earlier.where("ticks > 0")))
             closed_now = ticks.agg(F.max("ts").alias("clock")).select(closed).first()[0]
-            with cached(averages.add_up(shares)) as sums:
+            with cached(averages.add_up(shares, windows, tasks)) as sums:
                 is_closed = F.col("window_end") <= F.lit(closed_now)
                 _publish(averages.means(sums.where(is_closed), windows), windows, output, batch.name)
                 state.leave(batch.name, sums.where(~is_closed).union(_clock_row(spark, closed_now)))

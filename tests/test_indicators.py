@@ -186,3 +186,16 @@ def test_a_return_spans_empty_minutes_and_belongs_to_the_hour_of_its_later_close
         (0, 1, pytest.approx(math.log(2))),
         (7_200_000, 2, pytest.approx(math.log(4))),
     ]
+
+
+@pytest.mark.parametrize("length", [8000, 24_000])
+def test_the_tasks_of_a_moving_average_do_not_grow_with_the_history(spark, configure, length):
+    configure({"spark.feedloom.taskRows": 1000, "spark.sql.shuffle.partitions": 2})
+    first, last = -500, length - 501
+    seconds = spark.createDataFrame([("A", n) for n in range(first, last + 1)], "product_id string, n bigint")
+    history = seconds.selectExpr("product_id", "timestamp_seconds(n) AS ts", "double(n) AS price")
+    found = values(averages.moving_average(history), "window_end", "ma5s", "spark_partition_id()")
+    expected = [(end * 1000, (max(end - 5, first) + min(end - 1, last)) / 2) for end in range(first + 1, last + 6)]
+    assert sorted(row[:2] for row in found) == expected
+    tasks = [row[2] for row in found]
+    assert max(map(tasks.count, set(tasks))) <= 2500
