@@ -2,16 +2,21 @@
 
 Every step needs the weights of the step before, so this is the one computation that cannot be
 split within a product. Everything around it is: the samples are built in parallel blocks, and a
-task only streams them, sorted and a batch at a time, through a few multiplications each.
+task only streams them, sorted and a batch at a time, through a few multiplications each. A long
+history is learned block after block, so no task sorts more than one block of it.
 """
 
-from functools import partial
+import math
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.ml import kernels
 from feedloom.ml.features import FEATURES, LAGS
+from feedloom.plans import ranges, sizing
+from feedloom.sources.locations import materialize
 
 LEARNING_RATE = 0.01
 WEIGHTS = "product_id string, weights array<double>"
@@ -24,7 +29,37 @@ def learn(
 
     Some rows also note the ``weights`` reached; :func:`final_weights` picks the last. Products begin
     at zero unless they have a row in ``start``, which comes out again without a prediction.
+
+    Many samples are stored in the shared folder, as are the predictions for each of their blocks.
     """
+    blocks = _in_blocks(samples)
+    if len(blocks) == 1:
+        return _learn_block(blocks[0], rate, start)
+    parts = []
+    for block in blocks:
+        # Unlike ``seq``, the step tells the last weights even if a position is repeated.
+        learned = materialize(_learn_block(block, rate, start).withColumn("_step", F.monotonically_increasing_id()))
+        parts.append(learned.where("prediction IS NOT NULL") if parts else learned)
+        noted = learned.where("weights IS NOT NULL")
+        start = noted.groupBy("product_id").agg(F.max_by("weights", "_step").alias("weights"))
+    return reduce(DataFrame.union, parts).drop("_step")
+
+
+def _in_blocks(samples: DataFrame) -> list[DataFrame]:
+    """The samples in consecutive ranges of positions, with about a block's rows each."""
+    block_rows = sizing.size(samples, "blockRows")
+    if sizing.estimated_bytes(samples.select("seq")) <= block_rows:
+        return [samples]
+    stored, seq = materialize(samples), F.col("seq")
+    count = math.ceil(stored.count() / block_rows)
+    cuts = ranges.range_starts(stored, "seq", count)[1:] if count > 1 else []
+    if not cuts:
+        return [stored]
+    between = ((seq >= low) & (seq < high) for low, high in pairwise(cuts))
+    return [stored.where(inside) for inside in (seq.isNull() | (seq < cuts[0]), *between, seq >= cuts[-1])]
+
+
+def _learn_block(samples: DataFrame, rate: float, start: DataFrame | None) -> DataFrame:
     # Empty rather than null: Arrow takes quadratic time to write a long run of null lists.
     rows = samples.withColumn("weights", F.array().cast("array<double>"))
     if start is not None:

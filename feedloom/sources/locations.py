@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 _PARALLEL_RENAMES = 8
-# The folders that ``materialize`` has made within the current step of a ``Succession``.
+# The folders that ``materialize`` has made within the current step of a ``Succession`` or ``temporary_tables``.
 _made: ContextVar[list[Location]] = ContextVar("made")
 
 
@@ -203,6 +203,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Afterwards remove the tables that :func:`materialize` made meanwhile."""
+    made: list[Location] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in made:
+            folder._files.delete(folder._handle, True)
+
+
 class Succession:
     """Stored tables of which each replaces the one before, as in the passes of an iteration."""
 

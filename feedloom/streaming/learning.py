@@ -10,6 +10,7 @@ from feedloom.ml.models import DirectionModels, prediction_line
 from feedloom.operators.frames import parse_first_ticker
 from feedloom.operators.messages import to_messages
 from feedloom.operators.ticks import hopping_windows, of_product
+from feedloom.sources.locations import temporary_tables
 from feedloom.sources.topics import open_topic
 from feedloom.streaming.run import Batch, Run, cached
 from feedloom.streaming.series import Handover, SeriesHistory
@@ -107,6 +108,7 @@ def learn_perceptron(
     def on_batch(frames: DataFrame, batch: Batch) -> None:
         start = weights.take(batch, perceptron.WEIGHTS)
         with (
+            temporary_tables(),
             history.before(_updates(frames, product, timed=True), batch) as series,
             cached(perceptron.learn(current_move_samples(series, threshold), rate, start=start)) as learned,
         ):

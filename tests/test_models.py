@@ -11,7 +11,10 @@ from feedloom.ml.features import FEATURES
 from feedloom.ml.models import DirectionModels, prediction_line, save_models
 from feedloom.operators import ticks
 from feedloom.queries import models, models_sql, samples_sql
+from feedloom.sources import locations
 from feedloom.sources.topics import open_topic
+from feedloom.streaming import learning
+from feedloom.streaming.run import Run
 from tests.building import frame, messages, random_walk, series, ticker, timed_series, values
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
@@ -289,6 +292,40 @@ def test_perceptron_predictions_equal_a_plain_loop(spark, configure, data_dir, q
     assert_same_rows(query(spark, data_dir), [tuple(map(row.get, columns)) for row in samples])
 
 
+def test_a_long_history_is_learned_in_blocks_with_the_same_predictions_and_weights(spark, configure):
+    early = series(spark, random_walk(40, 2), "early")
+    samples = features.current_move_samples(series(spark, random_walk(2000, 1)).union(early))
+    samples = samples.union(samples.where("seq % 3 = 0"))
+    start = spark.createDataFrame([("A", [0.5] * 6), ("idle", [1.0] * 6)], perceptron.WEIGHTS)
+
+    def outcome(learned):
+        weights = values(perceptron.final_weights(learned), "product_id", "weights", order="product_id")
+        return learned.columns, Counter(values(learned, "product_id", "seq", "prediction")), weights
+
+    in_one_pass = outcome(perceptron.learn(samples, start=start))
+    configure({"spark.feedloom.blockRows": 700})
+    in_blocks = perceptron.learn(samples, start=start)
+    assert outcome(in_blocks) == in_one_pass
+    assert max(Counter(values(in_blocks, "spark_partition_id()")).values()) <= 700
+
+
+def test_a_stream_learns_large_batches_in_blocks_and_keeps_none_of_them(spark, configure, monkeypatch, tmp_path):
+    frames = [frame(ticker(price=str(price)), second=n) for n, price in enumerate(random_walk(300, 3))]
+    open_topic(spark, f"{tmp_path}/ticker").append(messages(spark, frames))
+
+    def published(name):
+        run = Run(f"{tmp_path}/{name}-job")
+        learning.learn_perceptron(spark, f"{tmp_path}/ticker", f"{tmp_path}/{name}", run).awaitTermination()
+        return values(open_topic(spark, f"{tmp_path}/{name}").scan(), "payload", order="msg_id")
+
+    in_one_pass = published("whole")
+    configure({"spark.feedloom.blockRows": 150})
+    monkeypatch.setattr(locations, "_shared_root", lambda _: f"{tmp_path}/shared")
+    assert len(in_one_pass) == 295
+    assert published("blocks") == in_one_pass
+    assert not list((tmp_path / "shared").iterdir())
+
+
 def test_the_forecast_report_equals_a_plain_loop(spark, data_dir):
     samples, weights = plain_perceptron(run_sql(data_dir, models_sql.NEXT_RETURN_SAMPLES).to_pylist())
     misses = defaultdict(list)
