@@ -1,11 +1,13 @@
 """The split plans give what the plain ones give, and spread a hot key."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feedloom.operators import indicators
 from feedloom.plans import joins, ordered, selection
 from feedloom.queries import frames, history, samples, social
 from tests.building import values
@@ -144,6 +146,23 @@ def test_a_key_with_two_thirds_of_the_rows_is_spread_however_positions_are_space
         assert largest_share(spread) < 0.25
 
 
+@pytest.mark.parametrize(("length", "wide"), [(8000, False), (24_000, True)])
+def test_the_tasks_of_a_deep_history_do_not_grow_with_the_series(spark, configure, length, wide):
+    ticks = spark.range(length).selectExpr("id * 7 AS seq", "IF(id % 50 = 0, 'B', 'A') AS product_id", "sin(id) price")
+    expected = values(indicators.rsi(ticks, 32), "seq", "rsi14", order="seq")
+    configure(
+        {
+            "spark.feedloom.blockRows": 1000,
+            "spark.feedloom.taskRows": 1000,
+            "spark.feedloom.widePartitions": 0 if wide else 99,
+            "spark.sql.shuffle.partitions": 2,
+        }
+    )
+    found = values(indicators.rsi(ticks, 32), "seq", "rsi14", "spark_partition_id()")
+    assert sorted(row[:2] for row in found) == expected
+    assert max(Counter(row[2] for row in found).values()) <= 1100
+
+
 def test_scans_read_only_what_a_query_needs(spark, configure, data_dir):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     assert "ts:timestamp" not in plan_of(samples.delta_features(spark, data_dir))
