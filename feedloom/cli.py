@@ -115,7 +115,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _parameters(target: Callable) -> list[inspect.Parameter]:
-    return [p for p in inspect.signature(target).parameters.values() if p.name != "spark"]
+    """The parameters that become options. Keyword-only ones are for callers in Python."""
+    return [p for p in inspect.signature(target).parameters.values() if p.name != "spark" and p.kind != p.KEYWORD_ONLY]
 
 
 def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:

Cut both kinds of window in stream_count_windows from one stream

Symptom: stream_count_windows ran one stream per kind of window, so it listed, read, cached and shuffled every tick twice.
Evidence: On 4 million ticks it read 16.5 million rows, shuffled 121 MB and took 80 CPU seconds.
Fix: emit_count_windows takes further kinds of window in `also` and cuts them all from one reading of the ticks and one saved history.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1453 -> 1046 s, shuffle 3.73 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 7.84 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 344 -> 235 MB; at 6 GB of input CPU 8011 -> 5574 s, shuffle 33.30 -> 20.81 GB, spill 0.00 -> 0.00 GB, read 68.43 -> 64.08 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1265 -> 976 s, shuffle 3.75 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 7.71 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 310 -> 235 MB.

@@ -62,12 +62,9 @@ def stream_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding windows that the models score and the tumbling ones that they retrain on."""
     work, source = Workspace(spark), table_path(data_dir, "ticks")
     slides = {LAGS + 1: 1, BATCH_TICKS: BATCH_TICKS}
-    jobs = [
-        market.emit_count_windows(spark, source, work / f"of-{size}", work.run(f"of-{size}"), size, slide)
-        for size, slide in slides.items()
-    ]
-    for job in jobs:
-        job.awaitTermination()
+    first, *others = (market.CountWindows(work / f"of-{size}", size, slide) for size, slide in slides.items())
+    job = market.emit_count_windows(spark, source, first.output, work.run(), first.size, first.slide, also=others)
+    job.awaitTermination()
     sliding, tumbling = (
         work.rows(f"of-{size}", market.COUNT_WINDOW).selectExpr(f"{size} AS window_size", "*")
         for size in slides

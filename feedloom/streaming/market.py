@@ -1,6 +1,8 @@
 """Jobs that turn the ticker topic into indicators, signals and the tables of a market board."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,19 +111,37 @@ def _charted_ticks(frames: DataFrame) -> DataFrame:
     return parsed.select("seq", "product_id", "ts", "price")
 
 
+class CountWindows(NamedTuple):
+    """A folder that gets windows of ``size`` ticks, one every ``slide`` ticks."""
+
+    output: str
+    size: int
+    slide: int
+
+    def of(self, series: DataFrame) -> DataFrame:
+        if self.slide == 1:
+            return ticks.sliding_windows(series, self.size)
+        return ticks.hopping_windows(series, self.size, self.slide)
+
+
 def emit_count_windows(
-    spark: SparkSession, source: str, output: str, run: Run, size: int, slide: int
+    spark: SparkSession, source: str, output: str, run: Run, size: int, slide: int, *, also: Sequence[CountWindows] = ()
 ) -> StreamingQuery:
     """Write a tick table's full windows of size prices per product, one every slide ticks."""
-    if size < 2:
+    kinds = [CountWindows(output, size, slide), *also]
+    if any(kind.size < 2 for kind in kinds):
         raise ValueError("a window must hold at least two ticks")
-    hopping = slide != 1
-    history = SeriesHistory(spark, run, size - 1, numbered=hopping)
+    if len({kind.output for kind in kinds}) < len(kinds):
+        raise ValueError("each kind of window needs an output of its own")
+    # All kinds are cut from one reading of the ticks, behind the history that the longest needs.
+    longest = max(kind.size for kind in kinds)
+    history = SeriesHistory(spark, run, longest - 1, numbered=any(kind.slide != 1 for kind in kinds))
 
     def on_batch(rows: DataFrame, batch: Batch) -> None:
         with history.before(ticks.priced(rows).drop("ts"), batch) as series:
-            windows = ticks.hopping_windows(series, size, slide) if hopping else ticks.sliding_windows(series, size)
-            append_files(windows.select("product_id", "seq", "prices"), output, batch)
+            for kind in kinds:
+                windows = kind.of(history.shortened(series, kind.size - 1))
+                append_files(windows.select("product_id", "seq", "prices"), kind.output, batch)
 
     return run.table_in_order(spark, source, TICK, "seq", on_batch)
 

@@ -79,6 +79,13 @@ class SeriesHistory:
             yield series
             self._tails.leave(batch.name, _tail(series, self._depth, self._numbered).select(new.columns))
 
+    def shortened(self, series: DataFrame, depth: int) -> DataFrame:
+        """A series from :meth:`before` with only ``depth`` ticks of history, for an operator that needs fewer."""
+        if depth >= self._depth:
+            return series
+        oldest = _BEFORE_ANY_POSITION + self._depth - depth
+        return series.where(F.col("seq").isNull() | (F.col("seq") >= oldest))
+
 
 def _tail(series: DataFrame, depth: int, numbered: bool) -> DataFrame:
     # Partitions of a broker may repeat a position, and more than ``depth`` rows would be reported again.

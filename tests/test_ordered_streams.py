@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from feedloom.ml.models import save_models
 from feedloom.ml.training import score_table, topic_ticks
 from feedloom.operators import stores
+from feedloom.queries import live
 from feedloom.queries.workspace import Workspace
+from feedloom.schemas import TICK
 from feedloom.sources.topics import open_topic
-from feedloom.streaming import archive, averages, learning, market, transport
+from feedloom.streaming import archive, averages, learning, market, pieces, transport
 from feedloom.streaming.run import Run
 from tests.building import frame, messages, random_walk, series, ticker, values
 from tests.comparing import assert_same_rows
@@ -77,6 +79,43 @@ def test_a_scattered_backlog_in_bounded_batches_gives_what_one_sorted_batch_give
     comparisons[case].result()
 
 
+def test_both_kinds_of_count_window_come_from_one_reading_of_the_ticks(spark, small_dir, monkeypatch):
+    read, pieces_read = pieces.Plan.read, []
+
+    def noted(plan, piece, *arguments):
+        pieces_read.append(piece)
+        return read(plan, piece, *arguments)
+
+    monkeypatch.setattr(pieces.Plan, "read", noted)
+    assert not live.stream_count_windows(spark, small_dir).isEmpty()
+    assert len(pieces_read) == 1
+
+
+def test_count_windows_that_share_a_job_equal_those_of_separate_jobs(spark):
+    work = Workspace(spark)
+    source = work / "ticks"
+    # Made up for the test: missing positions, products and prices, a lone tick and ticks that come twice.
+    odd = [(None, "A", None, 1.0), (90, None, None, 2.0), (91, "A", None, None), (92, "C", None, 0.0)]
+    rows = [(seq, "AAB"[seq % 3], None, price) for seq, price in enumerate(PRICES[:60])]
+    spark.createDataFrame([*rows, *rows[4::13], *odd], TICK).write.parquet(source)
+    shapes = [(3, 1), (4, 3), (9, 9)]
+
+    def start(name, first, *others):
+        run = work.run(name, batch_rows=30)
+        return market.emit_count_windows(spark, source, first.output, run, first.size, first.slide, also=others)
+
+    shared = [market.CountWindows(work / f"shared-{size}", size, slide) for size, slide in shapes]
+    alone = [kind._replace(output=work / f"alone-{kind.size}") for kind in shared]
+    for job in [start("shared", *shared), *(start(f"alone-{kind.size}", kind) for kind in alone)]:
+        job.awaitTermination()
+    for size, _ in shapes:
+        found, expected = (work.rows(f"{way}-{size}", market.COUNT_WINDOW) for way in ("shared", "alone"))
+        assert not expected.isEmpty()
+        assert_same_rows(found, expected)
+    with pytest.raises(ValueError, match="an output of its own"):
+        start("twice", shared[0], shared[0])
+
+
 def test_partitioned_ticks_are_scored_like_one_file(spark, inputs):
     scored, expected = (score_table(spark, inputs / name, inputs / "model") for name in ("scattered ticks", "ticks"))
     assert expected.count() == len(PRICES) - 10
