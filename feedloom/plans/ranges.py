@@ -4,12 +4,14 @@ import math
 from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedloom.functions.columns import let
 
 _MOST_QUANTILES = 1024
+# So many values of a block enter the quantiles that its size is right within a few percent.
+_MARKS_PER_BLOCK = 4096
 
 
 def range_starts(rows: DataFrame, column: str, count: int) -> list[int]:
@@ -44,13 +46,12 @@ def block_number(rows: DataFrame, column: str, block_rows: int) -> tuple[Column,
     It is None if the rows make one block. The cuts are quantiles, and where a thousand of those
     are too few, the range between two of them is divided evenly.
     """
-    summary = F.count(column), F.min(column), F.max(column), _quantiles(column, _MOST_QUANTILES)
-    count, least, greatest, quantiles = rows.agg(*summary).first()
-    blocks = math.ceil(count / block_rows)
+    count, least, greatest, quantiles = _summary(rows, column, max(block_rows // _MARKS_PER_BLOCK, 1))
+    blocks = math.ceil((count or 0) / block_rows)
     if blocks < 2:
         return None
     parts = math.ceil(blocks / _MOST_QUANTILES)
-    starts = _starts(least, quantiles[:: max(_MOST_QUANTILES // blocks, 1)])
+    starts = _starts(least, (quantiles or [])[:: max(_MOST_QUANTILES // blocks, 1)])
     spans = [max((stop - start) // parts, 1) for start, stop in pairwise([*starts, greatest])]
 
     def divided(number: Column) -> Column:
@@ -62,6 +63,19 @@ def block_number(rows: DataFrame, column: str, block_rows: int) -> tuple[Column,
     return (let(number, divided) if parts > 1 else number), len(starts) * parts
 
 
+def _summary(rows: DataFrame, column: str, stride: int) -> Row:
+    """The column's exact count, least and greatest value, and the quantiles of about one value in ``stride``.
+
+    A sketch is slow to fill, and one task merges them all. So it gets only the values that a hash marks,
+    and the rest are counted as one group.
+    """
+    mark = F.when(F.pmod(F.xxhash64(column), F.lit(stride)) == 0, F.col(column))
+    groups = rows.groupBy(mark.alias("mark")).agg(
+        F.count(column).alias("rows"), F.min(column).alias("low"), F.max(column).alias("high")
+    )
+    return groups.agg(F.sum("rows"), F.min("low"), F.max("high"), _quantiles("mark", _MOST_QUANTILES)).first()
+
+
 def _constants(values: Iterable[float], kind: str = "bigint") -> Column:
     """An array that Spark folds into one literal, built without a call per element."""
     return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{kind}>")

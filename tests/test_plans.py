@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedloom.operators import indicators
-from feedloom.plans import joins, ordered, selection
+from feedloom.plans import joins, ordered, ranges, selection
 from feedloom.queries import frames, history, samples, social
 from tests.building import values
 from tests.comparing import assert_same_rows
@@ -146,6 +146,31 @@ def test_a_key_with_two_thirds_of_the_rows_is_spread_however_positions_are_space
         assert largest_share(spread) < 0.25
 
 
+def test_blocks_are_even_although_few_positions_enter_the_quantiles(spark, monkeypatch):
+    quantiles = ranges._quantiles
+
+    def of_few(column, count):
+        return F.when(F.count(column) < 25_000, quantiles(column, count)).otherwise(F.raise_error("too many values"))
+
+    monkeypatch.setattr(ranges, "_quantiles", of_few)
+    rows = spark.range(500_000).selectExpr("id * id AS seq")
+    number, length = ranges.block_number(rows, "seq", 125_000)
+    sizes = values(rows.groupBy(number).count(), "count")
+    assert len(sizes) == length == 4
+    assert max(sizes) < 1.05 * 125_000
+
+
+def test_blocks_go_by_the_exact_count_of_repeated_missing_or_no_positions(spark):
+    def cut(count, position):
+        return ranges.block_number(spark.range(count).selectExpr(f"bigint({position}) AS seq"), "seq", 100_000)
+
+    assert cut(0, "id") is None
+    assert cut(200_000, "NULL") is None
+    assert cut(200_000, "IF(id % 2 = 0, id, NULL)") is None
+    assert cut(100_001, "id")[1] == 2
+    assert cut(200_000, "7")[1] == 1
+
+
 @pytest.mark.parametrize(("length", "wide"), [(8000, False), (24_000, True)])
 def test_the_tasks_of_a_deep_history_do_not_grow_with_the_series(spark, configure, length, wide):
     ticks = spark.range(length).selectExpr("id * 7 AS seq", "IF(id % 50 = 0, 'B', 'A') AS product_id", "sin(id) price")
