@@ -27,6 +27,11 @@ class Blocks(NamedTuple):
     length: int = 1
     tasks: int | None = None
 
+    @property
+    def cells(self) -> int:
+        """How many tasks share the keys of one block."""
+        return max((self.tasks or 1) // self.length, 1)
+
 
 def position_block(rows: DataFrame, position: str, weight: int = 1) -> Blocks:
     """The block that each row falls in. Blocks hold similar numbers of rows.
@@ -68,13 +73,13 @@ def with_history(
     passes, tasks = ([finest], finest.tasks) if finest else ([], None)
     if passes and sizing.is_wide(rows):
         groups = math.ceil(finest.length / _BLOCKS_PER_GROUP)
-        passes.append(Blocks(F.expr(f"_block div {_BLOCKS_PER_GROUP}"), groups, tasks))
+        passes.append(Blocks(F.expr(f"_cell div {finest.cells * _BLOCKS_PER_GROUP}"), groups, tasks))
     has_history = F.col("_place") > depth
     # A row is due until a pass has computed it. After that it only serves as history.
     rows = rows.withColumn("_due", F.lit(True))
     finished = []
     for block in passes:
-        window = Window.partitionBy(key, "_block", "_task").orderBy(position)
+        window = Window.partitionBy(key, "_cell").orderBy(position)
         rows = _dealt_by_block(rows, key, block)
         rows = rows.withColumn("_place", F.row_number().over(window))
         finished.append(compute(rows, window).where(has_history))
@@ -88,17 +93,17 @@ def with_history(
     rows = sizing.deal(rows, tasks, key)
     rest = compute(rows.withColumn("_place", F.row_number().over(window)), window)
     finished.append(rest if keep_warmup else rest.where(has_history))
-    return reduce(DataFrame.unionByName, finished).where("_due").drop("_due", "_block", "_task", "_place")
+    return reduce(DataFrame.unionByName, finished).where("_due").drop("_due", "_cell", "_place")
 
 
 def _dealt_by_block(rows: DataFrame, key: str, block: Blocks) -> DataFrame:
-    """Add ``_block`` and ``_task``. Blocks take the tasks in turn, so those of a hot key do not pile up in one."""
-    rows = rows.withColumn("_block", block.number)
-    if not block.tasks:
-        return rows.withColumn("_task", F.lit(0))
-    each = max(block.tasks // block.length, 1)
-    task = F.col("_block") * each + F.pmod(F.xxhash64(key), F.lit(each))
-    return rows.withColumn("_task", F.pmod(task, F.lit(block.tasks)).cast("int")).repartitionById(block.tasks, "_task")
+    """Add ``_cell``, one number for a row's block and its key's share of it.
+
+    Cells take the tasks in turn, so those of a hot key do not pile up in one.
+    """
+    cell = block.number * block.cells + F.pmod(F.xxhash64(key), F.lit(block.cells))
+    rows = rows.withColumn("_cell", cell.cast("int"))
+    return rows.repartitionById(block.tasks, "_cell") if block.tasks else rows
 
 
 def with_lags(rows: DataFrame, window: WindowSpec, name: str, count: int) -> DataFrame:

@@ -12,6 +12,8 @@ from feedloom.functions.columns import let
 _MOST_QUANTILES = 1024
 # So many values of a block enter the quantiles that its size is right within a few percent.
 _MARKS_PER_BLOCK = 4096
+# Each step doubles the branches, and the JVM does not compile a method that has grown too long.
+_BRANCHED_STEPS = 5
 
 
 def range_starts(rows: DataFrame, column: str, count: int) -> list[int]:
@@ -29,15 +31,25 @@ def _starts(least: int | None, quantiles: Sequence[int]) -> list[int]:
 
 
 def range_number(value: Column, starts: Sequence[int]) -> Column:
-    """The index of the last start at or below the value, by binary search; 0 if there is none."""
+    """The index of the last start at or below the value, by binary search; 0 if there is none.
+
+    The first steps are plain branches, which Spark compiles. Only further ones run in a lambda, which it interprets.
+    """
     if len(starts) < 2:
         return F.lit(0)
 
+    def branch(low: int, steps: Sequence[int]) -> Column:
+        if not steps:
+            return F.lit(low)
+        high, below = low + steps[0], branch(low, steps[1:])
+        return F.when(value >= starts[high], branch(high, steps[1:])).otherwise(below) if high < len(starts) else below
+
     def advance(low: Column, step: Column) -> Column:
         return F.when(F.get(_constants(starts), low + step) <= value, low + step).otherwise(low)
 
-    steps = (1 << bit for bit in reversed(range((len(starts) - 1).bit_length())))
-    return F.aggregate(_constants(steps, "int"), F.lit(0), advance)
+    steps = [1 << bit for bit in reversed(range((len(starts) - 1).bit_length()))]
+    rough, further = branch(0, steps[:_BRANCHED_STEPS]), steps[_BRANCHED_STEPS:]
+    return F.aggregate(_constants(further, "int"), rough, advance) if further else rough
 
 
 def block_number(rows: DataFrame, column: str, block_rows: int) -> tuple[Column, int] | None:

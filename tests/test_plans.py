@@ -1,6 +1,8 @@
 """The split plans give what the plain ones give, and spread a hot key."""
 
 import random
+import re
+from bisect import bisect_right
 from collections import Counter
 
 import pytest
@@ -146,6 +148,41 @@ def test_a_key_with_two_thirds_of_the_rows_is_spread_however_positions_are_space
         assert largest_share(spread) < 0.25
 
 
+@pytest.mark.parametrize("count", [1, 2, 11, 32, 33, 1000])
+def test_range_numbers_equal_a_plain_search(spark, count):
+    starts = [n**3 for n in range(-(count // 2), count - count // 2)]
+    positions = [-(2**63), 2**63 - 1, *(start + offset for start in starts for offset in (-1, 0, 1))]
+    rows = spark.createDataFrame([(seq,) for seq in [None, *positions]], "seq long")
+    found = values(rows.withColumn("n", ranges.range_number(F.col("seq"), starts)), "seq", "n")
+    assert dict(found) == {None: 0} | {seq: max(bisect_right(starts, seq) - 1, 0) for seq in positions}
+
+
+def test_labelled_ticks_are_shuffled_once_with_one_compiled_number_for_their_block(spark, configure, data_dir):
+    configure({"spark.feedloom.blockRows": 5000, "spark.feedloom.taskRows": 2000})
+    labelled = samples.next_move_labels(spark, data_dir)
+    labelled.collect()
+    final_plan = plan_of(labelled).split("== Initial Plan ==")[0]
+    (shuffled,) = re.findall(r"ReusedExchange \[(.*?)\]", final_plan)
+    assert len(shuffled.split(",")) == len(["seq", "product_id", "price", "_cell"])
+    assert final_plan.count("FileScan") == 1
+    assert "lambda" not in final_plan
+
+
+@pytest.mark.parametrize(("task_rows", "wide"), [(4, False), (4, True), (1000, True)])
+def test_history_in_cells_keeps_null_keys_null_positions_and_copies(spark, configure, task_rows, wide):
+    # Made up for the test: a null key, a null position and rows that come twice.
+    rows = [(seq, [None, "A", "A", "B"][seq % 4], seq * seq) for seq in range(200)]
+    odd = spark.createDataFrame([(None, "A", -1), *rows, *rows[::9]], "seq long, product_id string, price long")
+    sizes = {"blockRows": 10, "taskRows": task_rows, "widePartitions": 0 if wide else 99}
+    configure({f"spark.feedloom.{name}": size for name, size in sizes.items()})
+
+    def compute(rows, window):
+        return rows.withColumn("before", F.lag("price", 2).over(window))
+
+    assert_same_rows(ordered.with_history(odd, 2, compute, keep_warmup=True), compute(odd, plain_window()))
+    assert ordered.with_history(odd.where("price < -1"), 2, compute).isEmpty()
+
+
 def test_blocks_are_even_although_few_positions_enter_the_quantiles(spark, monkeypatch):
     quantiles = ranges._quantiles
 
