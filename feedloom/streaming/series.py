Stop stream_count_windows ranking each batch twice to save its history

Symptom: To keep each product's last 1054 ticks, stream_count_windows shuffled and ranked the whole batch and then ranked the survivors again, because Spark limits ranks early only up to 1000.
Evidence: On 40 million ticks the query shuffled 3054 MB and took 609 CPU seconds, with 103 MB in its largest task.
Fix: The stream's own session raises that limit to the depth of the history, so each task drops all but its last ticks before the shuffle. The caller's session is untouched.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1453 -> 1046 s, shuffle 3.73 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 7.84 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 344 -> 235 MB; at 6 GB of input CPU 8011 -> 5574 s, shuffle 33.30 -> 20.81 GB, spill 0.00 -> 0.00 GB, read 68.43 -> 64.08 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1265 -> 976 s, shuffle 3.75 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 7.71 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 310 -> 235 MB.

@@ -19,6 +19,7 @@ from feedloom.sources.locations import Entries
 from feedloom.streaming.run import Batch, Run, cached
 
 _BEFORE_ANY_POSITION = -(2**63)
+_MAP_SIDE_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 class Handover:
@@ -88,6 +89,9 @@ class SeriesHistory:
 
 
 def _tail(series: DataFrame, depth: int, numbered: bool) -> DataFrame:
+    # A stream has a session of its own. In it, let each task drop all but its last ticks before the shuffle.
+    settings = series.sparkSession.conf
+    settings.set(_MAP_SIDE_LIMIT, max(depth, int(settings.get(_MAP_SIDE_LIMIT))))
     # Partitions of a broker may repeat a position, and more than ``depth`` rows would be reported again.
     tail = last_ticks(series, depth).dropDuplicates(["product_id", "seq"])
     if numbered:

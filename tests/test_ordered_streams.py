@@ -16,6 +16,7 @@ from feedloom.schemas import TICK
 from feedloom.sources.topics import open_topic
 from feedloom.streaming import archive, averages, learning, market, pieces, transport
 from feedloom.streaming.run import Run
+from feedloom.streaming.series import Handover
 from tests.building import frame, messages, random_walk, series, ticker, values
 from tests.comparing import assert_same_rows
 from tests.concurrently import check_cases
@@ -116,6 +117,23 @@ def test_count_windows_that_share_a_job_equal_those_of_separate_jobs(spark):
         start("twice", shared[0], shared[0])
 
 
+def test_a_deep_history_is_thinned_out_instead_of_ranked_twice(spark, monkeypatch):
+    work, leave, plans = Workspace(spark), Handover.leave, []
+
+    def noted(handover, version, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        leave(handover, version, rows)
+
+    monkeypatch.setattr(Handover, "leave", noted)
+    series(spark, range(3000)).write.parquet(work / "ticks")
+    run = work.run(batch_rows=2000)
+    market.emit_count_windows(spark, work / "ticks", work / "out", run, 1200, 1200).awaitTermination()
+    windows = values(work.rows("out", market.COUNT_WINDOW), "prices", order="seq")
+    assert windows == [list(range(1200)), list(range(1200, 2400))]
+    assert ["WindowGroupLimit" in plan for plan in plans] == [True, True]
+    assert spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold") == "1000"
+
+
 def test_partitioned_ticks_are_scored_like_one_file(spark, inputs):
     scored, expected = (score_table(spark, inputs / name, inputs / "model") for name in ("scattered ticks", "ticks"))
     assert expected.count() == len(PRICES) - 10
